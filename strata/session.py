@@ -46,9 +46,8 @@ def build_session(master: str = "local[*]", app_name: str = "strata",
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write under: ``spark.checkpoint.dir``, else the warehouse."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
