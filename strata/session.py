@@ -17,7 +17,7 @@ import contextlib
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job on this library benefits from.  AQE re-plans joins and
 # coalesces partitions at runtime and splits skewed join partitions; the
@@ -38,6 +38,7 @@ def build_session(master: str = "local[*]", app_name: str = "strata",
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -79,3 +80,17 @@ def session_conf(spark: SparkSession, **settings: str) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:
+    """Compute ``df`` once and cut its lineage, so later changes to its sources do not alter it.
+
+    Uses a reliable checkpoint in the session's checkpoint folder when one is
+    set, otherwise writes the rows below the work root and reads them back.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = new_run_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
