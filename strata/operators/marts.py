@@ -73,3 +73,17 @@ def upsert_by_key(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
                           f"target has {target.schema.simpleString()}")
     kept = target.join(changes.select(key), key, "left_anti")
     return kept.unionByName(changes)
+
+
+def date_spine(spark, start, end) -> DataFrame:
+    """One row per day from ``start`` (inclusive) to ``end`` (exclusive), column ``date_day``."""
+    days = (end - start).days
+    return spark.range(max(days, 0)).select(
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day"))
+
+
+def daily_counts_on_spine(fact: DataFrame, date: str, spine: DataFrame) -> DataFrame:
+    """Rows of ``fact`` per day of ``spine``, 0 for days without rows."""
+    counts = fact.groupBy(F.col(date).alias("date_day")).agg(F.count(F.lit(1)).alias("num_orders"))
+    return spine.join(counts, "date_day", "left").select(
+        "date_day", F.coalesce("num_orders", F.lit(0)).cast("bigint").alias("num_orders"))

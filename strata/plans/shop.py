@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.marts import (FACT_COLUMNS, daily_totals, order_fact, order_metrics,
-                                    upsert_by_key)
+from strata.operators.marts import (FACT_COLUMNS, daily_counts_on_spine, daily_totals, date_spine,
+                                    order_fact, order_metrics, upsert_by_key)
 from strata.operators.quality import (ContractViolation, check_accepted_values, check_between,
                                       check_group_total, check_freshness, check_not_null,
                                       check_parity, check_relationship, check_unique,
@@ -206,6 +206,21 @@ def order_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_metrics(fact, approximate=True)
 
 
+def orders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per calendar day from the first to the last order date, 0 on days without orders.
+
+    A date spine (one row per day) makes gaps explicit for charts and period
+    comparisons; its bounds come from the fact itself.
+    """
+    fact = build_fact(read_table(spark, data_dir, "raw_orders"),
+                      read_table(spark, data_dir, "raw_payments"))
+    first, last = fact.agg(F.min("order_date"), F.max("order_date")).first()
+    if first is None:
+        return spark.createDataFrame([], "date_day date, num_orders bigint")
+    spine = date_spine(spark, first, last + dt.timedelta(days=1))
+    return daily_counts_on_spine(fact, "order_date", spine)
+
+
 # --- tests -------------------------------------------------------------------------------
 
 def raw_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -565,3 +580,12 @@ SELECT o.id AS order_id, o.order_date, o.status, o.last_updated_dt AS order_upda
 FROM raw_orders o JOIN raw_payments p ON p.order_id = o.id
 WHERE o.order_date >= DATE '2024-01-01' AND o.order_date < DATE '2024-02-01'
 """
+
+ORDERS_PER_DAY_SQL = "WITH " + _FACT_SQL + """,
+spine AS (
+  SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS date_day
+  FROM fact
+)
+SELECT s.date_day, count(f.id) AS num_orders FROM spine s LEFT JOIN fact f ON f.order_date = s.date_day
+GROUP BY s.date_day
+"""

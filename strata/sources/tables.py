@@ -44,3 +44,15 @@ def read_result(spark: SparkSession, path: str) -> DataFrame:
 def read_partition(spark: SparkSession, path: str, column: str, value) -> DataFrame:
     """Read one partition of a partitioned result table, listing only that partition's folder."""
     return spark.read.option("basePath", path).parquet(f"{path}/{column}={value}")
+
+
+def view_sql(spark: SparkSession, views: dict[str, DataFrame], sql: str,
+             args: dict | None = None) -> DataFrame:
+    """Register frames as temporary views and run parameterised SQL over them.
+
+    Named parameters (``:name``) are bound from ``args`` by Spark, never pasted
+    into the text.
+    """
+    for name, frame in views.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args or {})

@@ -141,3 +141,30 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str,
     return (stream.writeStream.outputMode("append").format("parquet")
             .option("path", path).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def kafka_json_sink(stream: DataFrame, servers: str, topic: str, checkpoint: str,
+                    options: dict | None = None) -> StreamingQuery:
+    """Write each row as a JSON message (event time cut to whole seconds) to a Kafka topic."""
+    rows = stream
+    if "event_timestamp" in stream.columns:
+        rows = stream.withColumn("event_timestamp", format_seconds("event_timestamp"))
+    writer = (rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
+              .writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("topic", topic).option("checkpointLocation", checkpoint))
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    return writer.start()
+
+
+def jdbc_batch_writer(url: str, table: str, properties: dict | None = None):
+    """A ``foreachBatch`` function appending each micro-batch to a database table.
+
+    The batch id is written with the rows, so rows of a replayed batch can be
+    recognised and removed downstream; errors propagate and stop the query.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id))
+         .write.jdbc(url, table, mode="append", properties=properties or {}))
+
+    return write

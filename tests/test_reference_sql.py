@@ -60,6 +60,7 @@ CASES = [
     (shop.fact_orders_contract, shop.FACT_ORDERS_CONTRACT_SQL),
     (shop.fact_orders_test_suite, shop.FACT_ORDERS_TEST_SUITE_SQL),
     (shop.orders_payments_bucket_join, shop.ORDERS_PAYMENTS_BUCKET_JOIN_SQL),
+    (shop.orders_per_day, shop.ORDERS_PER_DAY_SQL),
     (stocks.stock_row_count_audit, stocks.STOCK_ROW_COUNT_AUDIT_SQL),
 ]
 
