@@ -33,6 +33,6 @@ def utc_date_of_event_time(text: Column | str) -> Column:
 
 
 def format_seconds(ts: Column | str) -> Column:
-    """Format an instant as ``yyyy-MM-dd HH:mm:ss`` text (session time zone)."""
+    """Format an instant as UTC ``yyyy-MM-dd HH:mm:ss`` text, whatever the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
