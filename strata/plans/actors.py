@@ -147,6 +147,30 @@ def actors_scd_increment(spark: SparkSession, data_dir: str, year: int = 2021,
     return read_partition(spark, scd_path, "current_year", year).select(*SCD_COLUMNS)
 
 
+def actors_backfill(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
+    """Every yearly snapshot of the cumulative actors table, built in one pass.
+
+    One shuffle gathers each actor's per-year facts (bounded by the number of
+    years); a spine of years is exploded and each snapshot's films are the
+    concatenation of the years up to it.  Written partitioned by year.
+    """
+    years = actor_years(actor_films(spark, data_dir))
+    spine = history_spine(years, "actorid", "year", year, ["actor", "films", "quality_class"],
+                          period_name="current_year")
+    latest = latest_of("upto")
+    out = spine.select(
+        "actorid",
+        F.array_min(F.transform("upto", lambda e: e["actor"])).alias("actor"),
+        F.flatten(F.transform("upto", lambda e: e["films"])).cast(FILM_TYPE).alias("films"),
+        latest["quality_class"].alias("quality_class"),
+        (latest["year"] == F.col("current_year")).alias("is_active"),
+        F.col("current_year").cast("int").alias("current_year"),
+    )
+    path = new_run_folder(spark, "actors_backfill") + "/actors"
+    write_table(out, path, partition_by=["current_year"])
+    return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered under their names.
 
 _CLASS_OF_RATING = ("CASE WHEN {r} > 8 THEN 'star' WHEN {r} > 7 THEN 'good' "
@@ -203,3 +227,19 @@ SELECT r.actorid, n.actor, any_value(quality_class) AS quality_class, any_value(
 FROM runs r JOIN names n ON n.actorid = r.actorid
 GROUP BY r.actorid, n.actor, run
 """
+
+ACTORS_BACKFILL_SQL = "WITH " + _ACTOR_YEARS_SQL + """,
+firsts AS (SELECT actorid, min(year) AS first_year FROM years GROUP BY actorid),
+spine AS (
+  SELECT actorid, CAST(unnest(generate_series(first_year, 2021)) AS INTEGER) AS current_year FROM firsts
+)
+SELECT s.actorid, min(c.actor) AS actor,
+  list({'film': c.film, 'votes': c.votes, 'rating': c.rating, 'filmid': c.filmid} ORDER BY c.year, c.filmid)
+    AS films,
+  (SELECT y.quality_class FROM years y WHERE y.actorid = s.actorid AND y.year <= s.current_year
+   ORDER BY y.year DESC LIMIT 1) AS quality_class,
+  max(c.year) = s.current_year AS is_active,
+  s.current_year
+FROM spine s JOIN credits c ON c.actorid = s.actorid AND c.year <= s.current_year
+GROUP BY s.actorid, s.current_year
+"""

@@ -82,6 +82,34 @@ def team_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _joined_sorted(values) -> F.Column:
+    return F.array_join(F.array_sort(F.collect_set(values)), ",")
+
+
+def player_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ``player`` vertex per player with name, games played, total points and teams."""
+    kept = dedupe_box_scores(game_details(spark, data_dir).select(
+        "game_id", "player_id", "player_name", "team_abbreviation", "pts"))
+    per_player = kept.groupBy("player_id").agg(
+        F.min("player_name").alias("player_name"), F.count(F.lit(1)).alias("number_of_games"),
+        F.sum("pts").alias("total_points"), _joined_sorted("team_abbreviation").alias("teams"))
+    return build_vertices(per_player, "player_id", "player", {
+        "player_name": F.col("player_name"), "number_of_games": F.col("number_of_games"),
+        "total_points": F.col("total_points"), "teams": F.col("teams")})
+
+
+def game_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ``game`` vertex per game with its number of players, total points and teams."""
+    kept = dedupe_box_scores(game_details(spark, data_dir).select(
+        "game_id", "player_id", "team_abbreviation", "pts"))
+    per_game = kept.groupBy("game_id").agg(
+        F.count(F.lit(1)).alias("num_players"), F.sum("pts").alias("total_points"),
+        _joined_sorted("team_abbreviation").alias("teams"))
+    return build_vertices(per_game, "game_id", "game", {
+        "num_players": F.col("num_players"), "total_points": F.col("total_points"),
+        "teams": F.col("teams")})
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered under their names.
 
 _KEPT_BOX_SCORES_SQL = """
@@ -124,3 +152,18 @@ FROM (
     ORDER BY nickname, city, arena NULLS LAST, abbreviation, yearfounded) AS rn
   FROM teams) WHERE rn = 1
 """
+
+PLAYER_VERTICES_SQL = "WITH " + _KEPT_BOX_SCORES_SQL + """
+SELECT player_id AS identifier, 'player' AS type,
+  MAP {'player_name': min(player_name), 'number_of_games': CAST(count(*) AS VARCHAR),
+       'total_points': CAST(sum(pts) AS VARCHAR),
+       'teams': array_to_string(list_sort(list_distinct(list(team_abbreviation))), ',')} AS properties
+FROM kept GROUP BY player_id
+"""
+
+GAME_VERTICES_SQL = "WITH " + _KEPT_BOX_SCORES_SQL + """
+SELECT game_id AS identifier, 'game' AS type,
+  MAP {'num_players': CAST(count(*) AS VARCHAR), 'total_points': CAST(sum(pts) AS VARCHAR),
+       'teams': array_to_string(list_sort(list_distinct(list(team_abbreviation))), ',')} AS properties
+FROM kept GROUP BY game_id
+"""
