@@ -20,7 +20,7 @@ from strata.functions.history import quality_class
 from strata.operators.cumulative import cumulate_step, history_spine, latest_of
 from strata.operators.scd import scd2_backfill, scd2_increment
 from strata.session import new_run_folder
-from strata.sources.tables import read_partition, read_table, write_table
+from strata.sources.tables import read_partition, read_table, write_partition, write_table
 
 FILM_TYPE = T.ArrayType(T.StructType([
     T.StructField("film", T.StringType()), T.StructField("votes", T.IntegerType()),
@@ -79,7 +79,7 @@ def cumulate_actors(spark: SparkSession, films: DataFrame, last: int, folder: st
                                  history_col="films", new_items_col="new_items",
                                  class_col="quality_class", new_class_col="new_class",
                                  keep_min=["actor"])
-        write_table(snapshot.select(*SNAPSHOT_COLUMNS), path, partition_by=["current_year"])
+        write_partition(snapshot.select(*SNAPSHOT_COLUMNS), path, "current_year", year)
         previous = read_partition(spark, path, "current_year", year).select(*SNAPSHOT_COLUMNS)
     return path
 
@@ -143,7 +143,7 @@ def actors_scd_increment(spark: SparkSession, data_dir: str, year: int = 2021,
                               ["quality_class", "is_active"], "start_date", "end_date",
                               "current_year", n)
         named = step.join(snapshot.select("actorid", "actor"), "actorid", "left")
-        write_table(named.select(*SCD_COLUMNS), scd_path, partition_by=["current_year"])
+        write_partition(named.select(*SCD_COLUMNS), scd_path, "current_year", n)
     return read_partition(spark, scd_path, "current_year", year).select(*SCD_COLUMNS)
 
 

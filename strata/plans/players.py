@@ -20,7 +20,7 @@ from strata.operators.cumulative import (bounded_prepend, cumulate_step, history
                                          largest_non_null, latest_of)
 from strata.operators.scd import scd2_backfill, scd2_increment
 from strata.session import new_run_folder
-from strata.sources.tables import read_partition, read_table, write_table
+from strata.sources.tables import read_partition, read_table, write_partition, write_table
 
 ATTRIBUTES = ["height", "college", "country", "draft_year", "draft_round", "draft_number"]
 SEASON_FIELDS = ["season", "pts", "ast", "reb", "weight"]
@@ -75,7 +75,7 @@ def cumulate_players(spark: SparkSession, seasons: DataFrame, last: int, path: s
                                  history_col="seasons", new_items_col="new_items",
                                  class_col="scoring_class", new_class_col="new_class",
                                  keep_first=ATTRIBUTES, since_col="years_since_last_active")
-        write_table(snapshot.select(*SNAPSHOT_COLUMNS), path, partition_by=["current_season"])
+        write_partition(snapshot.select(*SNAPSHOT_COLUMNS), path, "current_season", season)
         previous = read_partition(spark, path, "current_season", season).select(*SNAPSHOT_COLUMNS)
 
 
@@ -184,7 +184,7 @@ def players_scd_increment(spark: SparkSession, data_dir: str, season: int = 2022
         step = scd2_increment(history.drop("current_season"), snapshot, "player_name",
                               ["scoring_class", "is_active"], "start_season", "end_season",
                               "current_season", n)
-        write_table(step.select(*SCD_COLUMNS), scd_path, partition_by=["current_season"])
+        write_partition(step.select(*SCD_COLUMNS), scd_path, "current_season", n)
     return read_partition(spark, scd_path, "current_season", season).select(*SCD_COLUMNS)
 
 
@@ -267,7 +267,7 @@ def players_recent_three(spark: SparkSession, data_dir: str, season: int = 2022,
             "player_name", F.struct(*[F.col(c) for c in fields]).alias("item"))
         step = bounded_prepend(previous.drop("current_season"), current, "player_name",
                                "recent_seasons", "item", keep, "current_season", n)
-        write_table(step, path, partition_by=["current_season"])
+        write_partition(step, path, "current_season", n)
         previous = read_partition(spark, path, "current_season", n).select(*schema.fieldNames())
     return previous
 

@@ -37,6 +37,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.save(path)
 
 
+def write_partition(df: DataFrame, path: str, column: str, value) -> None:
+    """Replace one partition (``column = value``) of a partitioned table and nothing else.
+
+    The rows go straight into that partition's folder, which is cheaper than a
+    dynamic partition overwrite when a job produces exactly one partition.
+    """
+    df.drop(column).write.mode("overwrite").format("parquet").save(f"{path}/{column}={value}")
+
+
 def read_result(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
