@@ -20,7 +20,8 @@ from strata.functions.history import quality_class
 from strata.operators.cumulative import cumulate_step, history_spine, latest_of
 from strata.operators.scd import scd2_backfill, scd2_increment
 from strata.session import new_run_folder
-from strata.sources.tables import read_partition, read_table, write_partition, write_table
+from strata.sources.tables import (PeriodSnapshots, read_partition, read_table, write_partition,
+                                   write_table)
 
 FILM_TYPE = T.ArrayType(T.StructType([
     T.StructField("film", T.StringType()), T.StructField("votes", T.IntegerType()),
@@ -59,17 +60,21 @@ def actor_years(films: DataFrame) -> DataFrame:
     )
 
 
-def cumulate_actors(spark: SparkSession, films: DataFrame, last: int, folder: str) -> str:
-    """Write the cumulative actors table one year at a time up to ``last``; returns its path.
+def cumulate_actors(spark: SparkSession, films: DataFrame, last: int, folder: str,
+                    buckets: int | None = None) -> PeriodSnapshots:
+    """Write the cumulative actors table one year at a time up to ``last``.
 
     The per-year facts are written once, partitioned by year, so each step reads
-    the previous snapshot partition and one year partition only.
+    the previous snapshot and one year partition only.  ``buckets`` stores the
+    snapshots bucketed on actorid.
     """
-    years_path, path = f"{folder}/actor_years", f"{folder}/actors"
+    years_path = f"{folder}/actor_years"
     write_table(actor_years(films), years_path, partition_by=["year"])
     years = spark.read.parquet(years_path)
     first_row = years.agg(F.min("year")).first()[0]
     first = last if first_row is None else min(int(first_row), last)
+    snapshots = PeriodSnapshots(spark, folder, "actors", SNAPSHOT_SCHEMA, "current_year", "actorid",
+                                buckets)
     previous = spark.createDataFrame([], SNAPSHOT_SCHEMA)
     for year in range(first, last + 1):
         current = years.where(F.col("year") == year).select(
@@ -79,16 +84,17 @@ def cumulate_actors(spark: SparkSession, films: DataFrame, last: int, folder: st
                                  history_col="films", new_items_col="new_items",
                                  class_col="quality_class", new_class_col="new_class",
                                  keep_min=["actor"])
-        write_partition(snapshot.select(*SNAPSHOT_COLUMNS), path, "current_year", year)
-        previous = read_partition(spark, path, "current_year", year).select(*SNAPSHOT_COLUMNS)
-    return path
+        snapshots.write(snapshot, year)
+        previous = snapshots.read(year)
+    return snapshots
 
 
-def actors_cumulate_year(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
+def actors_cumulate_year(spark: SparkSession, data_dir: str, year: int = 2021,
+                         buckets: int | None = None) -> DataFrame:
     """The cumulative actors table as of ``year``, advanced one film year at a time."""
     folder = new_run_folder(spark, "actors_cumulate_year")
-    path = cumulate_actors(spark, actor_films(spark, data_dir), year, folder)
-    return read_partition(spark, path, "current_year", year).select(*SNAPSHOT_COLUMNS)
+    snapshots = cumulate_actors(spark, actor_films(spark, data_dir), year, folder, buckets)
+    return snapshots.read(year)
 
 
 def actor_states(films: DataFrame, last: int) -> DataFrame:

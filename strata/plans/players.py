@@ -20,7 +20,8 @@ from strata.operators.cumulative import (bounded_prepend, cumulate_step, history
                                          largest_non_null, latest_of)
 from strata.operators.scd import scd2_backfill, scd2_increment
 from strata.session import new_run_folder
-from strata.sources.tables import read_partition, read_table, write_partition, write_table
+from strata.sources.tables import (PeriodSnapshots, read_partition, read_table, write_partition,
+                                   write_table)
 
 ATTRIBUTES = ["height", "college", "country", "draft_year", "draft_round", "draft_number"]
 SEASON_FIELDS = ["season", "pts", "ast", "reb", "weight"]
@@ -57,12 +58,14 @@ def _first_period(df: DataFrame, column: str, default: int) -> int:
     return default if value is None else int(value)
 
 
-def cumulate_players(spark: SparkSession, seasons: DataFrame, last: int, path: str) -> None:
+def cumulate_players(seasons: DataFrame, last: int, snapshots: PeriodSnapshots) -> None:
     """Write the cumulative players table one season at a time up to ``last``.
 
-    Each step joins the previous snapshot (read back from its partition) with
-    that season's rows and writes the new snapshot as partition ``current_season``.
+    Each step joins the previous snapshot with that season's rows only and
+    writes the new snapshot as partition ``current_season``; the next step reads
+    it back, which also cuts the lineage.
     """
+    spark = seasons.sparkSession
     first = min(_first_period(seasons, "season", last), last)
     previous = spark.createDataFrame([], SNAPSHOT_SCHEMA)
     for season in range(first, last + 1):
@@ -75,15 +78,21 @@ def cumulate_players(spark: SparkSession, seasons: DataFrame, last: int, path: s
                                  history_col="seasons", new_items_col="new_items",
                                  class_col="scoring_class", new_class_col="new_class",
                                  keep_first=ATTRIBUTES, since_col="years_since_last_active")
-        write_partition(snapshot.select(*SNAPSHOT_COLUMNS), path, "current_season", season)
-        previous = read_partition(spark, path, "current_season", season).select(*SNAPSHOT_COLUMNS)
+        snapshots.write(snapshot, season)
+        previous = snapshots.read(season)
 
 
-def players_cumulate_season(spark: SparkSession, data_dir: str, season: int = 2022) -> DataFrame:
-    """The cumulative players table as of ``season``, advanced one season at a time."""
-    path = new_run_folder(spark, "players_cumulate_season") + "/players"
-    cumulate_players(spark, player_seasons(spark, data_dir), season, path)
-    return read_partition(spark, path, "current_season", season).select(*SNAPSHOT_COLUMNS)
+def players_cumulate_season(spark: SparkSession, data_dir: str, season: int = 2022,
+                            buckets: int | None = None) -> DataFrame:
+    """The cumulative players table as of ``season``, advanced one season at a time.
+
+    ``buckets`` stores the snapshots bucketed on the player name (for inputs
+    where a snapshot dwarfs one season of facts).
+    """
+    snapshots = PeriodSnapshots(spark, new_run_folder(spark, "players_cumulate_season"), "players",
+                                SNAPSHOT_SCHEMA, "current_season", "player_name", buckets)
+    cumulate_players(player_seasons(spark, data_dir), season, snapshots)
+    return snapshots.read(season)
 
 
 def players_snapshot(seasons: DataFrame, season: int) -> DataFrame:

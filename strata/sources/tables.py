@@ -12,6 +12,7 @@ only the partitions it produces and leaves every other period untouched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -65,3 +66,62 @@ def view_sql(spark: SparkSession, views: dict[str, DataFrame], sql: str,
     for name, frame in views.items():
         frame.createOrReplaceTempView(name)
     return spark.sql(sql, args=args or {})
+
+
+def create_bucketed_period_table(spark: SparkSession, table: str, location: str, schema: StructType,
+                                 period: str, key: str, buckets: int) -> str:
+    """Create a catalog table partitioned by ``period`` and hash-bucketed on ``key``.
+
+    Each period's snapshot is stored in ``buckets`` files by key, so a job that
+    joins the previous snapshot with new facts on ``key`` reads the snapshot
+    bucket by bucket and shuffles only the new facts; writing the join result
+    back keeps the bucketing for the next period.
+    """
+    database = table.split(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+              f"PARTITIONED BY ({period}) CLUSTERED BY ({key}) INTO {buckets} BUCKETS")
+    return table
+
+
+def insert_period(df: DataFrame, table: str) -> None:
+    """Replace the partitions present in ``df`` in a catalog table, leaving the others."""
+    from strata.session import session_conf
+
+    spark = df.sparkSession
+    with session_conf(spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
+        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+
+
+class PeriodSnapshots:
+    """Where a step-by-step job keeps its per-period snapshots.
+
+    By default each period is a folder ``<path>/<period>=<value>`` written
+    directly.  With ``buckets`` the snapshots live in a catalog table bucketed on
+    ``key``: joining the previous snapshot with new facts then shuffles only the
+    facts, which matters once a snapshot is far larger than one period of facts;
+    on small inputs the catalog bookkeeping costs more than it saves.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType,
+                 period: str, key: str, buckets: int | None = None):
+        self.spark, self.period, self.columns = spark, period, schema.fieldNames()
+        self.path = f"{folder}/{name}"
+        self.table = None
+        if buckets:
+            from strata.session import new_table_name
+
+            self.table = create_bucketed_period_table(
+                spark, f"{new_table_name(name)}.{name}", f"{folder}/warehouse", schema, period, key, buckets)
+
+    def write(self, df: DataFrame, value) -> None:
+        if self.table:
+            insert_period(df.where(F.col(self.period) == F.lit(value)), self.table)
+        else:
+            write_partition(df.select(*self.columns), self.path, self.period, value)
+
+    def read(self, value) -> DataFrame:
+        if self.table:
+            return self.spark.table(self.table).where(F.col(self.period) == F.lit(value)).select(*self.columns)
+        return read_partition(self.spark, self.path, self.period, value).select(*self.columns)

@@ -58,3 +58,30 @@ def test_one_per_key_keeps_the_largest_row_under_a_hot_key(spark):
     df = spark.createDataFrame(rows, "k int, pts double, tag string").repartition(16)
     out = {r.k: (r.pts, r.tag) for r in keep_one_per_key(df, ["k"], ["pts"]).collect()}
     assert out[1][0] == 96.0 and out[2] == (None, "x")
+
+
+def test_bucketed_snapshots_match_and_skip_the_snapshot_shuffle(spark, test_data_dir, scratch):
+    from strata.operators.cumulative import cumulate_step
+    from strata.sources.tables import PeriodSnapshots
+
+    data_dir = os.path.join(test_data_dir, "sf0.001")
+    plain = players.players_cumulate_season(spark, data_dir, 2000).collect()
+    bucketed = players.players_cumulate_season(spark, data_dir, 2000, buckets=4).collect()
+    assert sorted(map(repr, plain)) == sorted(map(repr, bucketed))
+
+    snapshots = PeriodSnapshots(spark, scratch, "players", players.SNAPSHOT_SCHEMA, "current_season",
+                                "player_name", buckets=4)
+    players.cumulate_players(players.player_seasons(spark, data_dir), 1998, snapshots)
+    current = players.player_seasons(spark, data_dir).where("season = 1999").select(
+        "player_name", *players.ATTRIBUTES, players.F.array(players._season_struct()).alias("new_items"),
+        players.scoring_class("pts").alias("new_class"))
+    step = cumulate_step(snapshots.read(1998), current, "player_name", "current_season", 1999,
+                         "seasons", "new_items", "scoring_class", "new_class",
+                         keep_first=players.ATTRIBUTES, since_col="years_since_last_active")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(step, "simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Bucketed: true" in plan
