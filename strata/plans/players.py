@@ -53,7 +53,7 @@ def _season_struct() -> F.Column:
 
 
 def _first_period(df: DataFrame, column: str, default: int) -> int:
-    """Smallest period present (a single aggregate answered from Parquet statistics)."""
+    """Smallest period present (one small single-column aggregate job)."""
     value = df.agg(F.min(column)).first()[0]
     return default if value is None else int(value)
 

@@ -7,17 +7,13 @@ disappeared block the day from being published.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.audit import (audit_change, backfill_audit_publish, row_count_audit,
-                                    write_audit_publish)
+from strata.operators.audit import audit_change, backfill_audit_publish, row_count_audit
 from strata.session import new_run_folder, new_table_name
 from strata.sources.tables import read_table, write_table
 
-PRICE_COLUMNS = ["ticker", "high", "low", "open", "close", "volume", "date"]
 AUDIT_LAG_DAYS = 7
 
 

@@ -2,9 +2,7 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.testing import assertDataFrameEqual
 
 from strata.functions.history import (longest_streak_above, max_adjacent_delta,

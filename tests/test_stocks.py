@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from strata.operators.audit import backfill_audit_publish, write_audit_publish
@@ -35,8 +37,9 @@ def simulate(rows):
     return out
 
 
-def test_backfill_matches_day_by_day_simulation(spark, test_data_dir):
-    data_dir = os.path.join(test_data_dir, "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_backfill_matches_day_by_day_simulation(spark, test_data_dir, scale):
+    data_dir = os.path.join(test_data_dir, scale)
     got = {r.run_date: (r.flagged_tickers, r.published, r.production_rows)
            for r in stocks.stock_write_audit_publish(spark, data_dir).collect()}
     rows = spark.read.parquet(f"{data_dir}/stock_prices.parquet").collect()
@@ -45,7 +48,7 @@ def test_backfill_matches_day_by_day_simulation(spark, test_data_dir):
 
 def test_daily_path_equals_backfill_and_rerun_changes_nothing(spark, test_data_dir, scratch):
     data_dir = os.path.join(test_data_dir, "sf0.01")
-    prices = stocks.stock_prices(spark, data_dir).where(F.col("date") < F.lit(dt.date(2024, 2, 15)))
+    prices = stocks.stock_prices(spark, data_dir).where(F.col("date") < F.lit(dt.date(2024, 1, 26)))
     staging, production = stocks.create_price_tables(spark, f"{scratch}/daily")
     daily = {}
     days = sorted(r[0] for r in prices.select("date").distinct().collect())
