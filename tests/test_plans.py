@@ -85,3 +85,12 @@ def test_bucketed_snapshots_match_and_skip_the_snapshot_shuffle(spark, test_data
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Bucketed: true" in plan
+
+
+def test_history_statistics_stay_in_the_jvm(spark, test_data_dir):
+    seasons = players.player_seasons(spark, os.path.join(test_data_dir, "sf0.001"))
+    snap = players.players_snapshot(seasons, 2022)
+    from strata.functions.history import longest_streak_above, max_adjacent_delta
+    v = players.F.transform("seasons", lambda s: s["pts"].cast("double"))
+    plan = plan_of(snap.select(longest_streak_above(v, 20), max_adjacent_delta(v)))
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
