@@ -47,12 +47,18 @@ def build_session(master: str = "local[*]", app_name: str = "strata",
     return builder.getOrCreate()
 
 
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's ``spark.checkpoint.dir`` (or the context's checkpoint folder), if any."""
+    try:
+        sc = spark.sparkContext
+        return sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext expose only the SQL conf
+        return spark.conf.get("spark.checkpoint.dir", None)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write under: ``spark.checkpoint.dir``, else the warehouse."""
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
@@ -91,7 +97,11 @@ def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:
     set, otherwise writes the rows below the work root and reads them back.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
+    try:
+        reliable = bool(spark.sparkContext.getCheckpointDir())
+    except Exception:  # no local SparkContext: fall back to a written table
+        reliable = False
+    if reliable:
         return df.checkpoint(eager=True)
     path = new_run_folder(spark, job)
     df.write.parquet(path)
