@@ -50,13 +50,19 @@ def file_stats(spark: SparkSession, path: str) -> DataFrame:
 
 
 def bucketed_write(df: DataFrame, table: str, path: str, key: str, buckets: int,
-                   partition_by: Sequence[str] = ()) -> str:
+                   partition_by: Sequence[str] = (), tasks_per_bucket: int | None = None) -> str:
     """Save ``df`` as catalog table ``table`` at ``path`` in ``buckets`` hash buckets on ``key``.
 
-    The rows are first hash-partitioned on ``key`` into ``buckets`` tasks, so each
-    task writes exactly one bucket (one file per bucket and partition).
+    Rows are hash-partitioned on ``key`` into ``buckets * tasks_per_bucket``
+    tasks.  Because that count is a multiple of ``buckets`` and uses the same
+    hash, every task holds rows of exactly one bucket and writes one file per
+    bucket and partition, while the write still runs on as many tasks as the
+    shuffle allows (``tasks_per_bucket`` defaults to shuffle partitions / buckets).
     """
-    writer = (df.repartition(buckets, F.col(key)).write.mode("overwrite")
+    spark = df.sparkSession
+    if tasks_per_bucket is None:
+        tasks_per_bucket = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
+    writer = (df.repartition(buckets * tasks_per_bucket, F.col(key)).write.mode("overwrite")
               .bucketBy(buckets, key).sortBy(key).option("path", path))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
