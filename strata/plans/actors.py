@@ -33,8 +33,13 @@ SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("is_active", T.BooleanType()), T.StructField("current_year", T.IntegerType()),
 ])
 SNAPSHOT_COLUMNS = SNAPSHOT_SCHEMA.fieldNames()
-SCD_COLUMNS = ["actorid", "actor", "quality_class", "is_active", "start_date", "end_date",
-               "current_year"]
+SCD_SCHEMA = T.StructType([
+    T.StructField("actorid", T.StringType()), T.StructField("actor", T.StringType()),
+    T.StructField("quality_class", T.StringType()), T.StructField("is_active", T.BooleanType()),
+    T.StructField("start_date", T.IntegerType()), T.StructField("end_date", T.IntegerType()),
+    T.StructField("current_year", T.IntegerType()),
+])
+SCD_COLUMNS = SCD_SCHEMA.fieldNames()
 
 
 def actor_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +65,25 @@ def actor_years(films: DataFrame) -> DataFrame:
     )
 
 
+def advance_actors(years: DataFrame, previous: DataFrame, year: int) -> DataFrame:
+    """One step of the cumulative actors table from the previous snapshot and one year's facts."""
+    current = years.where(F.col("year") == year).select(
+        "actorid", "actor", F.col("films").alias("new_items"),
+        F.col("quality_class").alias("new_class"))
+    return cumulate_step(previous, current, "actorid", "current_year", year,
+                         history_col="films", new_items_col="new_items",
+                         class_col="quality_class", new_class_col="new_class",
+                         keep_min=["actor"])
+
+
 def cumulate_actors(spark: SparkSession, films: DataFrame, last: int, folder: str,
                     buckets: int | None = None) -> PeriodSnapshots:
     """Write the cumulative actors table one year at a time up to ``last``.
 
     The per-year facts are written once, partitioned by year, so each step reads
     the previous snapshot and one year partition only.  ``buckets`` stores the
-    snapshots bucketed on actorid.
+    snapshots bucketed on actorid.  Each step replaces its own partition, so
+    rerunning a step after a failure gives the same table.
     """
     years_path = f"{folder}/actor_years"
     write_table(actor_years(films), years_path, partition_by=["year"])
@@ -77,14 +94,7 @@ def cumulate_actors(spark: SparkSession, films: DataFrame, last: int, folder: st
                                 buckets)
     previous = spark.createDataFrame([], SNAPSHOT_SCHEMA)
     for year in range(first, last + 1):
-        current = years.where(F.col("year") == year).select(
-            "actorid", "actor", F.col("films").alias("new_items"),
-            F.col("quality_class").alias("new_class"))
-        snapshot = cumulate_step(previous, current, "actorid", "current_year", year,
-                                 history_col="films", new_items_col="new_items",
-                                 class_col="quality_class", new_class_col="new_class",
-                                 keep_min=["actor"])
-        snapshots.write(snapshot, year)
+        snapshots.write(advance_actors(years, previous, year), year)
         previous = snapshots.read(year)
     return snapshots
 
@@ -143,7 +153,7 @@ def actors_scd_increment(spark: SparkSession, data_dir: str, year: int = 2021,
     states = spark.read.parquet(states_path)
     write_table(_scd_as_of(states, start), scd_path, partition_by=["current_year"])
     for n in range(start + 1, year + 1):
-        history = read_partition(spark, scd_path, "current_year", n - 1).drop("current_year")
+        history = read_partition(spark, scd_path, "current_year", n - 1, SCD_SCHEMA).drop("current_year")
         snapshot = states.where(F.col("current_year") == n)
         step = scd2_increment(history.drop("actor"), snapshot, "actorid",
                               ["quality_class", "is_active"], "start_date", "end_date",

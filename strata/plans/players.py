@@ -58,27 +58,39 @@ def _first_period(df: DataFrame, column: str, default: int) -> int:
     return default if value is None else int(value)
 
 
-def cumulate_players(seasons: DataFrame, last: int, snapshots: PeriodSnapshots) -> None:
+def advance_players(seasons: DataFrame, previous: DataFrame, season: int) -> DataFrame:
+    """One step of the cumulative players table: ``previous`` (the snapshot of the
+    season before, possibly empty) joined with that season's rows."""
+    current = seasons.where(F.col("season") == season).select(
+        "player_name", *ATTRIBUTES,
+        F.array(_season_struct()).alias("new_items"),
+        scoring_class("pts").alias("new_class"),
+    )
+    return cumulate_step(previous, current, "player_name", "current_season", season,
+                         history_col="seasons", new_items_col="new_items",
+                         class_col="scoring_class", new_class_col="new_class",
+                         keep_first=ATTRIBUTES, since_col="years_since_last_active")
+
+
+def cumulate_players(seasons: DataFrame, last: int, snapshots: PeriodSnapshots,
+                     resume_after: int | None = None) -> None:
     """Write the cumulative players table one season at a time up to ``last``.
 
     Each step joins the previous snapshot with that season's rows only and
     writes the new snapshot as partition ``current_season``; the next step reads
-    it back, which also cuts the lineage.
+    it back, which also cuts the lineage.  Steps are idempotent (a partition is
+    replaced, never appended to), so a run that stopped part-way continues with
+    ``resume_after`` set to the last season it completed.
     """
     spark = seasons.sparkSession
-    first = min(_first_period(seasons, "season", last), last)
-    previous = spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    if resume_after is None:
+        first = min(_first_period(seasons, "season", last), last)
+        previous = spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    else:
+        first = resume_after + 1
+        previous = snapshots.read(resume_after)
     for season in range(first, last + 1):
-        current = seasons.where(F.col("season") == season).select(
-            "player_name", *ATTRIBUTES,
-            F.array(_season_struct()).alias("new_items"),
-            scoring_class("pts").alias("new_class"),
-        )
-        snapshot = cumulate_step(previous, current, "player_name", "current_season", season,
-                                 history_col="seasons", new_items_col="new_items",
-                                 class_col="scoring_class", new_class_col="new_class",
-                                 keep_first=ATTRIBUTES, since_col="years_since_last_active")
-        snapshots.write(snapshot, season)
+        snapshots.write(advance_players(seasons, previous, season), season)
         previous = snapshots.read(season)
 
 
@@ -170,8 +182,12 @@ def players_scd_generation(spark: SparkSession, data_dir: str, season: int = 202
     return _scd_generation(season_states(player_seasons(spark, data_dir), season), season)
 
 
-SCD_COLUMNS = ["player_name", "scoring_class", "is_active", "start_season", "end_season",
-               "current_season"]
+SCD_SCHEMA = T.StructType([
+    T.StructField("player_name", T.StringType()), T.StructField("scoring_class", T.StringType()),
+    T.StructField("is_active", T.BooleanType()), T.StructField("start_season", T.IntegerType()),
+    T.StructField("end_season", T.IntegerType()), T.StructField("current_season", T.IntegerType()),
+])
+SCD_COLUMNS = SCD_SCHEMA.fieldNames()
 
 
 def players_scd_increment(spark: SparkSession, data_dir: str, season: int = 2022,
@@ -188,7 +204,7 @@ def players_scd_increment(spark: SparkSession, data_dir: str, season: int = 2022
     states = spark.read.parquet(states_path)
     write_table(_scd_generation(states, start), scd_path, partition_by=["current_season"])
     for n in range(start + 1, season + 1):
-        history = read_partition(spark, scd_path, "current_season", n - 1)
+        history = read_partition(spark, scd_path, "current_season", n - 1, SCD_SCHEMA)
         snapshot = states.where(F.col("current_season") == n)
         step = scd2_increment(history.drop("current_season"), snapshot, "player_name",
                               ["scoring_class", "is_active"], "start_season", "end_season",
@@ -277,7 +293,7 @@ def players_recent_three(spark: SparkSession, data_dir: str, season: int = 2022,
         step = bounded_prepend(previous.drop("current_season"), current, "player_name",
                                "recent_seasons", "item", keep, "current_season", n)
         write_partition(step, path, "current_season", n)
-        previous = read_partition(spark, path, "current_season", n).select(*schema.fieldNames())
+        previous = read_partition(spark, path, "current_season", n, schema).select(*schema.fieldNames())
     return previous
 
 

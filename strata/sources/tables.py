@@ -51,9 +51,14 @@ def read_result(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_partition(spark: SparkSession, path: str, column: str, value) -> DataFrame:
-    """Read one partition of a partitioned result table, listing only that partition's folder."""
-    return spark.read.option("basePath", path).parquet(f"{path}/{column}={value}")
+def read_partition(spark: SparkSession, path: str, column: str, value,
+                   schema: StructType | None = None) -> DataFrame:
+    """Read one partition of a partitioned result table, listing only that partition's folder.
+
+    With ``schema`` (including the partition column) no file footer is read to infer it.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.option("basePath", path).parquet(f"{path}/{column}={value}")
 
 
 def view_sql(spark: SparkSession, views: dict[str, DataFrame], sql: str,
@@ -106,7 +111,7 @@ class PeriodSnapshots:
 
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType,
                  period: str, key: str, buckets: int | None = None):
-        self.spark, self.period, self.columns = spark, period, schema.fieldNames()
+        self.spark, self.period, self.columns, self.schema = spark, period, schema.fieldNames(), schema
         self.path = f"{folder}/{name}"
         self.table = None
         if buckets:
@@ -124,4 +129,4 @@ class PeriodSnapshots:
     def read(self, value) -> DataFrame:
         if self.table:
             return self.spark.table(self.table).where(F.col(self.period) == F.lit(value)).select(*self.columns)
-        return read_partition(self.spark, self.path, self.period, value).select(*self.columns)
+        return read_partition(self.spark, self.path, self.period, value, self.schema).select(*self.columns)

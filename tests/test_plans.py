@@ -94,3 +94,18 @@ def test_history_statistics_stay_in_the_jvm(spark, test_data_dir):
     v = players.F.transform("seasons", lambda s: s["pts"].cast("double"))
     plan = plan_of(snap.select(longest_streak_above(v, 20), max_adjacent_delta(v)))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_cumulative_run_resumes_after_a_stop(spark, test_data_dir, scratch):
+    from strata.sources.tables import PeriodSnapshots
+
+    data_dir = os.path.join(test_data_dir, "sf0.001")
+    seasons = players.player_seasons(spark, data_dir)
+    whole = PeriodSnapshots(spark, f"{scratch}/whole", "players", players.SNAPSHOT_SCHEMA,
+                            "current_season", "player_name")
+    players.cumulate_players(seasons, 2003, whole)
+    parts = PeriodSnapshots(spark, f"{scratch}/parts", "players", players.SNAPSHOT_SCHEMA,
+                            "current_season", "player_name")
+    players.cumulate_players(seasons, 1999, parts)
+    players.cumulate_players(seasons, 2003, parts, resume_after=1999)
+    assert sorted(map(repr, whole.read(2003).collect())) == sorted(map(repr, parts.read(2003).collect()))
