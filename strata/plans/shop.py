@@ -87,7 +87,7 @@ def snapshot_customers_by_load(spark: SparkSession, raw_customers: DataFrame, fo
         state = snapshot_merge(history, load, "id", "last_updated_dt")
         path = f"{folder}/customer_snapshot/state={i:04d}"
         write_table(state, path)
-        history = spark.read.parquet(path)
+        history = spark.read.schema(state.schema).parquet(path)
     return history
 
 
