@@ -77,3 +77,35 @@ def test_late_rows_dropped_and_restart_resumes(spark, scratch):
     assert got[dt.datetime(2024, 3, 1, 0, 0)] == 1
     assert got[dt.datetime(2024, 3, 1, 0, 5)] == 1
     assert got[dt.datetime(2024, 3, 1, 0, 10)] == 1
+
+
+def test_stream_windows_and_sessions_equal_batch(spark, scratch):
+    from strata.operators.clickstream import sessionize, window_counts
+    from strata.streaming.clicks import stream_sessions
+
+    base = dt.datetime(2024, 3, 1)
+    rows = []
+    for i in range(300):
+        ts = base + dt.timedelta(seconds=(i * 37) % 5000 + (i % 3) * 400)
+        rows.append(_event(ts.strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z",
+                           host=f"h{i % 4}.example", ip=f"10.0.0.{i % 5}"))
+    # a far later event closes every earlier window and session
+    sentinel = _event("2024-03-02T00:00:00Z", host="sentinel.example", ip="9.9.9.9")
+    _raw(spark, rows + [sentinel]).coalesce(1).write.parquet(f"{scratch}/in/part0")
+
+    def stream(build, name):
+        clicks = parsed_clicks(click_source(spark, f"{scratch}/in/*", file_glob="*.parquet"), "15 seconds")
+        q = append_to_table(build(clicks), f"{scratch}/{name}", f"{scratch}/{name}_ckpt")
+        q.awaitTermination()
+        return spark.read.parquet(f"{scratch}/{name}").where(F.col("host") != "sentinel.example")
+
+    batch_rows = _raw(spark, rows).withColumn("event_timestamp", web.parse_event_time("event_time"))
+    streamed = stream(lambda c: windowed_counts(c, ["host"]), "windows")
+    batch = window_counts(batch_rows, "event_timestamp", ["host"])
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+    streamed = stream(lambda c: stream_sessions(c, ["ip", "host"]), "sessions")
+    batch = sessionize(batch_rows, ["ip", "host"], "event_timestamp", gap_seconds=300)
+    cols = ["ip", "host", "session_start", "session_end", "num_events"]
+    assert sorted(map(tuple, streamed.select(*cols).collect())) == \
+        sorted(map(tuple, batch.select(*cols).collect()))
