@@ -52,10 +52,12 @@ def staged_payments(raw_payments: DataFrame) -> DataFrame:
 
 
 def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged orders: the current row of every order id."""
     return staged_orders(read_table(spark, data_dir, "raw_orders"))
 
 
 def stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged payments: the current row of every payment id."""
     return staged_payments(read_table(spark, data_dir, "raw_payments"))
 
 
@@ -343,6 +345,7 @@ def fact_test_suite(fact: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def fact_orders_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order fact's declared tests as one report of test name, failures and pass flag."""
     fact = build_fact(read_table(spark, data_dir, "raw_orders"),
                       read_table(spark, data_dir, "raw_payments"))
     dim = customer_dimension(customer_versions(read_table(spark, data_dir, "raw_customers")),
