@@ -67,49 +67,42 @@ def sessionize(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int
 
     Returns ``keys``, ``session_start``, ``session_end`` and ``num_events``.
 
-    Rows are ordered per (keys, time chunk) rather than per keys, so one very
-    busy key is sorted by many tasks.  Only small per-chunk summaries are
-    ordered per key: they carry each chunk's last event time and the session a
-    chunk's first row belongs to across chunk boundaries.  The final count is an
-    aggregate with partial aggregation, so a long session of a hot key does not
-    land whole in one task either.
+    Rows are shuffled once, on (keys, time chunk), so one very busy key is
+    ordered by many tasks.  Within a chunk, rows are cut into segments at every
+    gap and only segment summaries (first, last, count) leave that stage.  The
+    segments of a key are then ordered per key: a key has at most one segment
+    per chunk plus one per session, and sessions are at least ``gap_seconds``
+    apart, so that number is bounded by the key's time span, not by its rows.
+    A segment starts a session when it begins more than the gap after the
+    previous segment ends; sessions are the union of their segments, and the
+    final aggregate reuses the per-key partitioning.
     """
     keys = list(keys)
     gap = gap_seconds * 1_000_000
     chunk_us = chunk_seconds * 1_000_000
-    rows = events.where(F.col(ts).isNotNull()).select(
-        *keys, F.unix_micros(F.col(ts)).alias("__t"))
+    rows = events.where(F.col(ts).isNotNull()).select(*keys, F.unix_micros(F.col(ts)).alias("__t"))
     rows = rows.withColumn("__chunk", F.floor(F.col("__t") / chunk_us))
 
     in_chunk = Window.partitionBy(*keys, "__chunk").orderBy("__t")
     prev = F.lag("__t").over(in_chunk)
-    flagged = rows.withColumn(
-        "__inner_start", F.when(prev.isNotNull() & (F.col("__t") - prev > gap), F.col("__t")))
-    flagged = flagged.withColumn(
-        "__running_start",
+    inner_start = F.when(prev.isNotNull() & (F.col("__t") - prev > gap), F.col("__t"))
+    flagged = rows.withColumn("__inner_start", inner_start).withColumn(
+        "__segment",
         F.max("__inner_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    chunks = flagged.groupBy(*keys, "__chunk").agg(
+    segments = flagged.groupBy(*keys, "__chunk", "__segment").agg(
         F.min("__t").alias("__first"), F.max("__t").alias("__last"),
-        F.max("__inner_start").alias("__last_inner"))
-    by_key = Window.partitionBy(*keys).orderBy("__chunk")
+        F.count(F.lit(1)).alias("__n"))
+
+    by_key = Window.partitionBy(*keys).orderBy("__first")
     prev_last = F.lag("__last").over(by_key)
-    first_starts = prev_last.isNull() | (F.col("__first") - prev_last > gap)
-    chunks = chunks.withColumn("__first_starts", first_starts)
-    chunks = chunks.withColumn(
-        "__chunk_last_start",
-        F.coalesce(F.col("__last_inner"), F.when(F.col("__first_starts"), F.col("__first"))))
-    carried = F.last("__chunk_last_start", ignorenulls=True).over(
-        by_key.rowsBetween(Window.unboundedPreceding, -1))
-    entry = chunks.select(
-        *keys, "__chunk",
-        F.when(F.col("__first_starts"), F.col("__first")).otherwise(carried).alias("__entry_start"))
-
-    located = flagged.join(entry, [*keys, "__chunk"]).select(
-        *keys, "__t", F.coalesce("__running_start", "__entry_start").alias("__session"))
+    starts = prev_last.isNull() | (F.col("__first") - prev_last > gap)
+    located = segments.withColumn(
+        "__session",
+        F.max(F.when(starts, F.col("__first"))).over(
+            by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     sessions = located.groupBy(*keys, "__session").agg(
-        F.min("__t").alias("__start"), F.max("__t").alias("__end"),
-        F.count(F.lit(1)).alias("num_events"))
+        F.min("__first").alias("__start"), F.max("__last").alias("__end"),
+        F.sum("__n").alias("num_events"))
     return sessions.select(
         *keys, F.timestamp_micros("__start").alias("session_start"),
         F.timestamp_micros("__end").alias("session_end"), "num_events")
