@@ -16,7 +16,7 @@ from strata.functions.ids import md5_prefix_id, url_path
 from strata.functions.time import parse_event_time, utc_date_of_event_time
 from strata.operators.clickstream import (RAW_EVENT_SCHEMA, daily_hit_arrays, first_days_hits,
                                           session_stats, sessionize, typed_events, window_counts)
-from strata.operators.experiments import Experiment, Variant, assign_variants, variant_conversions
+from strata.operators.experiments import Experiment, Variant, assign_variants
 from strata.session import new_run_folder
 from strata.sources.layout import clustered_write, file_stats, partitioned_write
 from strata.sources.tables import read_partition, read_table, write_table
@@ -98,11 +98,21 @@ def experiment_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per variant: assigned visitors, visitors who completed signup, conversion rate."""
-    events = web_events(spark, data_dir)
-    assigned = assign_variants(page_visitors(events, "/signup"), "ip", PRETTY_BUTTON)
-    converted = page_visitors(events, "/signup_success")
-    return variant_conversions(assigned, converted, "ip")
+    """Per variant: assigned visitors, visitors who completed signup, conversion rate.
+
+    One scan flags each address for both pages at once (a partial aggregate), so
+    the click table is read and shuffled once.
+    """
+    path = url_path("url")
+    flags = (web_events(spark, data_dir).select("ip", "url")
+             .where(F.col("ip").isNotNull() & path.isin("/signup", "/signup_success"))
+             .groupBy("ip").agg(F.bool_or(path == "/signup").alias("__saw"),
+                                F.bool_or(path == "/signup_success").alias("__converted")))
+    assigned = assign_variants(flags.where("__saw").select("ip", "__converted"), "ip", PRETTY_BUTTON)
+    return assigned.groupBy("variant").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("__converted")).alias("converters"),
+    ).withColumn("conversion_rate", (F.col("converters") / F.col("users")).cast("double"))
 
 
 # --- ordering ----------------------------------------------------------------------------

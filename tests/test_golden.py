@@ -162,3 +162,20 @@ def test_pair_edges_split_large_groups_exactly_once(spark):
     assert sum(v[0] for v in split.values()) == 40 * 39 // 2 + 3
     assert split[(2, 1, "same")] == (1, None, 1.0)
     assert split[(3, 2, "other")] == (2, 6.0, 2.0)
+
+
+def test_assignment_and_conversions_by_variant(spark):
+    from strata.operators.experiments import (Experiment, Variant, assign_variants,
+                                              variant_conversions)
+
+    experiment = Experiment("button", [Variant("a", 0, 4999), Variant("b", 5000, 9999, {"color": "red"})],
+                            {"color": "white", "size": "m"})
+    units = spark.createDataFrame([(f"10.0.0.{i}",) for i in range(50)], "ip string")
+    assigned = assign_variants(units, "ip", experiment).cache()
+    for r in assigned.collect():
+        assert (r.variant == "a") == (r.bucket < 5000)
+        assert r.color == ("red" if r.variant == "b" else "white") and r.size == "m"
+    converted = spark.createDataFrame([("10.0.0.1",), ("10.0.0.1",), ("10.0.0.2",), ("9.9.9.9",)], "ip string")
+    out = {r.variant: r for r in variant_conversions(assigned, converted, "ip").collect()}
+    assert sum(r.users for r in out.values()) == 50
+    assert sum(r.converters for r in out.values()) == 2
