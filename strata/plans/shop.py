@@ -149,9 +149,10 @@ def changed_order_ids(raw_orders: DataFrame, raw_payments: DataFrame, run_date:
     orders_today = raw_orders.where(F.col("last_updated_dt") == day).select("id")
     pay_today = raw_payments.where(F.col("last_updated_dt") == day)
     pay_orders = pay_today.select(F.col("order_id").alias("id"))
-    moved_from = (staged_payments(raw_payments.where(F.col("last_updated_dt") < day))
-                  .join(pay_today.select("id").distinct(), "id", "left_semi")
-                  .select(F.col("order_id").alias("id")))
+    # only the earlier rows of payments touched today are staged, not the whole history
+    earlier = (raw_payments.where(F.col("last_updated_dt") < day)
+               .join(pay_today.select("id").distinct(), "id", "left_semi"))
+    moved_from = staged_payments(earlier).select(F.col("order_id").alias("id"))
     return orders_today.unionByName(pay_orders).unionByName(moved_from).where(
         F.col("id").isNotNull()).distinct()
 
@@ -159,13 +160,20 @@ def changed_order_ids(raw_orders: DataFrame, raw_payments: DataFrame, run_date:
 def incremental_fact_update(target: DataFrame, raw_orders: DataFrame, raw_payments: DataFrame,
                             run_date: dt.date) -> DataFrame:
     """The order fact after ``run_date``: changed orders recomputed from all rows up to that
-    date and upserted by id into ``target``."""
+    date and upserted by id into ``target``.
+
+    Only rows of changed orders, and of payments that ever pointed at one, are
+    staged and shuffled; the unchanged bulk of both tables is only scanned and
+    filtered by semi-joins against the (small) set of changed keys.
+    """
     upto_orders = raw_orders.where(F.col("last_updated_dt") <= F.lit(run_date))
     upto_payments = raw_payments.where(F.col("last_updated_dt") <= F.lit(run_date))
     changed = changed_order_ids(upto_orders, upto_payments, run_date)
+    changed_orders = changed.select(F.col("id").alias("order_id"))
     orders = staged_orders(upto_orders.join(changed, "id", "left_semi"))
-    payments = staged_payments(upto_payments).join(
-        changed.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    touching = upto_payments.join(changed_orders, "order_id", "left_semi").select("id").distinct()
+    payments = (staged_payments(upto_payments.join(touching, "id", "left_semi"))
+                .join(changed_orders, "order_id", "left_semi"))
     recomputed = order_fact(orders, payments).select(*FACT_COLUMNS)
     return upsert_by_key(target, recomputed, "id")
 
