@@ -109,3 +109,18 @@ def test_stream_windows_and_sessions_equal_batch(spark, scratch):
     cols = ["ip", "host", "session_start", "session_end", "num_events"]
     assert sorted(map(tuple, streamed.select(*cols).collect())) == \
         sorted(map(tuple, batch.select(*cols).collect()))
+
+
+def test_stream_window_jobs_agree_with_backfills(spark, test_data_dir):
+    data_dir = os.path.join(test_data_dir, "sf0.01")
+    for stream_job, batch_job, keys in [
+        (streams.host_hits_5min_stream, web.host_hits_5min_backfill, ["host"]),
+        (streams.host_referrer_hits_5min_stream, web.host_referrer_hits_5min_backfill, ["host", "referrer"]),
+    ]:
+        batch = {tuple(r[:-1]): r[-1] for r in batch_job(spark, data_dir).collect()}
+        streamed = {tuple(r[:-1]): r[-1] for r in stream_job(spark, data_dir).collect()}
+        for key, hits in streamed.items():
+            assert 0 < hits <= batch[key]
+        latest = max(k[0] for k in batch)
+        closed = {k for k in batch if k[0] + dt.timedelta(minutes=5) <= latest - dt.timedelta(seconds=15)}
+        assert closed <= set(streamed)
