@@ -389,6 +389,21 @@ def staging_test_suite(stg_orders: DataFrame, stg_payments: DataFrame, dim: Data
     return out.withColumn("passed", F.col("failures") == 0)
 
 
+def dimension_test_suite(dim: DataFrame) -> DataFrame:
+    """Declared tests of the customer dimension: required columns and a unique id among
+    current versions, as (model, test_name, failures, passed)."""
+    current = dim.where(F.col("valid_to").isNull())
+    row_tests = rule_report(current, {
+        f"not_null_{c}": F.col(c).isNull()
+        for c in ["id", "first_name", "last_name", "country_name", "last_updated_dt"]
+    }, name="test_name")
+    unique = (check_unique(current.where(F.col("id").isNotNull()), ["id"])
+              .agg(F.count(F.lit(1)).alias("failures"))
+              .select(F.lit("unique_current_id").alias("test_name"), "failures"))
+    return (row_tests.unionByName(unique).select(F.lit("dim_customers").alias("model"), "*")
+            .withColumn("passed", F.col("failures") == 0))
+
+
 def shop_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse end to end and run its tests; returns the daily aggregate.
 
@@ -410,7 +425,8 @@ def shop_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = spark.read.parquet(f"{folder}/fact_orders")
     write_table(daily_totals(fact), f"{folder}/agg_orders_daily")
     tests = (fact_test_suite(fact, dim).select(F.lit("fact_orders").alias("model"), "*")
-             .unionByName(staging_test_suite(stg_orders, stg_payments, dim)))
+             .unionByName(staging_test_suite(stg_orders, stg_payments, dim))
+             .unionByName(dimension_test_suite(dim)))
     write_table(tests, f"{folder}/test_results")
     return spark.read.parquet(f"{folder}/agg_orders_daily")
 

@@ -85,3 +85,18 @@ def test_incremental_rerun_changes_nothing(spark, test_data_dir):
     once = shop.fact_orders_incremental(spark, data_dir).cache()
     twice = shop.incremental_fact_update(once, raw_o, raw_p, dt.date(2024, 6, 30))
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_warehouse_records_every_test(spark, test_data_dir):
+    data_dir = os.path.join(test_data_dir, "odd")
+    agg = shop.shop_warehouse_build(spark, data_dir)
+    assert agg.count() > 0
+    runs = os.path.join(spark.sparkContext.getConf().get("spark.checkpoint.dir"), "strata-runs")
+    folder = max((os.path.join(runs, d) for d in os.listdir(runs) if d.startswith("shop_warehouse")),
+                 key=os.path.getmtime)
+    results = {(r.model, r.test_name): r for r in spark.read.parquet(f"{folder}/test_results").collect()}
+    assert ("fact_orders", "not_null_payment_methods") in results
+    assert ("stg_orders", "accepted_values_status") in results
+    assert ("dim_customers", "unique_current_id") in results
+    assert results[("dim_customers", "unique_current_id")].passed
+    assert not results[("stg_orders", "accepted_values_status")].passed
