@@ -100,24 +100,31 @@ def snapshot_merge(history: DataFrame | None, load: DataFrame, key: str, updated
     (repeats, reloads of an earlier load) are ignored, and keys absent from the
     load keep their open version.  A load may hold several versions of a key;
     they are applied in ``updated_at`` order.
+
+    Only the current versions of keys present in the load are re-dated; every
+    other row of the history passes through unchanged.  The history is split
+    by semi- and anti-joins on the load's keys, so a small load against a large
+    history shuffles the load, not the history.
     """
     cols = load.columns
     versions = load.dropDuplicates([key, updated_at])
-    if history is None:
-        candidates = versions
-        closed = None
-    else:
-        closed = history.where(F.col(valid_to).isNotNull())
-        current = history.where(F.col(valid_to).isNull())
-        newest = current.select(key, F.col(valid_from).alias("__open_from"))
-        fresh = (versions.join(newest, on=key, how="left")
-                 .where(F.col("__open_from").isNull() | (F.col(updated_at) > F.col("__open_from")))
-                 .select(*cols))
-        candidates = current.select(*cols).unionByName(fresh)
     w = Window.partitionBy(key).orderBy(updated_at)
-    reopened = candidates.select(
-        *cols,
-        F.col(updated_at).alias(valid_from),
-        F.lead(updated_at).over(w).alias(valid_to),
-    )
-    return reopened if closed is None else closed.select(*reopened.columns).unionByName(reopened)
+
+    def redate(rows: DataFrame) -> DataFrame:
+        return rows.select(*cols, F.col(updated_at).alias(valid_from),
+                           F.lead(updated_at).over(w).alias(valid_to))
+
+    if history is None:
+        return redate(versions)
+    load_keys = versions.select(key).distinct()
+    closed = history.where(F.col(valid_to).isNotNull())
+    current = history.where(F.col(valid_to).isNull())
+    touched = current.join(load_keys, key, "left_semi")
+    untouched = current.join(load_keys, key, "left_anti")
+    newest = touched.select(key, F.col(valid_from).alias("__open_from"))
+    fresh = (versions.join(newest, on=key, how="left")
+             .where(F.col("__open_from").isNull() | (F.col(updated_at) > F.col("__open_from")))
+             .select(*cols))
+    redated = redate(touched.select(*cols).unionByName(fresh))
+    out_cols = redated.columns
+    return closed.select(*out_cols).unionByName(untouched.select(*out_cols)).unionByName(redated)
