@@ -33,6 +33,29 @@ RECOMMENDED_CONF = {
 }
 
 
+def sized_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20,
+               max_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    The initial shuffle width aims at ``target_partition_bytes`` of input per
+    partition (never fewer than two per core), so sorts and aggregates of the
+    largest stages fit in task memory and spill rarely; AQE then coalesces
+    small stages towards the same advisory size and splits skewed join
+    partitions.  Streaming jobs fix their state partitions at first start, so
+    size them before the first run.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    partitions = min(partitions, max_partitions)
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "strata",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""

@@ -48,3 +48,13 @@ def test_date_spine_fills_gaps(spark):
     rows = [tuple(r) for r in daily_counts_on_spine(fact, "d", spine).orderBy("date_day").collect()]
     assert rows == [(dt.date(2024, 2, 27), 1), (dt.date(2024, 2, 28), 0), (dt.date(2024, 2, 29), 2),
                     (dt.date(2024, 3, 1), 0)]
+
+
+def test_sized_conf_scales_with_input():
+    from strata.session import sized_conf
+
+    small = sized_conf(10 << 20, total_cores=8)
+    large = sized_conf(100 << 40, total_cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100_000
+    assert sized_conf(1 << 40, 64)["spark.sql.shuffle.partitions"] == "4096"
