@@ -34,7 +34,7 @@ def brute_force_sessions(rows, gap_seconds):
 def test_sessions_match_brute_force(spark, chunk_seconds):
     rng = random.Random(7)
     base = dt.datetime(2024, 3, 1)
-    rows = []
+    rows = []  # made-up clicks: invented addresses and hosts
     # a hot key with bursts, exact 5-minute gaps, equal times and chunk-crossing sessions
     t = base
     for i in range(400):

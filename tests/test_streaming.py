@@ -17,6 +17,7 @@ def _raw(spark, rows):
 
 
 def _event(ts, host="h.example", ip="1.1.1.1", headers='{"x-forwarded-for": "1.1.1.1"}'):
+    # a made-up click row for the tests (addresses and hosts are invented)
     return ("/", None, "ua", host, ip, headers, ts, None, None)
 
 
