@@ -49,17 +49,18 @@ def pair_edges(df: DataFrame, group: str, member: str, side: str, measure: str,
 
     Naming every pair of a group is the output itself, so the self-join cannot
     be avoided; what is avoided is one task per group.  Groups larger than
-    ``rows_per_task`` are found with a partial aggregate (at most
-    rows / ``rows_per_task`` of them, so the list is small by construction and is
-    broadcast), and each such group is split into ``ceil(size / rows_per_task)``
-    slices: a member joins on the slice given by its hash, while the other side
-    of the group is copied to every slice.  Each pair still meets exactly once.
+    ``rows_per_task`` are found with a partial aggregate (there are at most
+    rows / ``rows_per_task`` of them; Spark broadcasts that list when its measured
+    size allows and shuffles it otherwise), and each such group is split into
+    ``ceil(size / rows_per_task)`` slices: a member joins on the slice given by its
+    hash, while the other side of the group is copied to every slice.  Each pair
+    still meets exactly once.
     """
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("__size"))
     hot = (sizes.where(F.col("__size") > rows_per_task)
            .select(group, F.ceil(F.col("__size") / rows_per_task).cast("int").alias("__slices")))
     rows = (df.select(group, member, side, measure)
-            .join(F.broadcast(hot), group, "left")
+            .join(hot, group, "left")
             .withColumn("__slices", F.coalesce("__slices", F.lit(1))))
     a = rows.select(F.col(group).alias("g"),
                     F.pmod(F.xxhash64(member), F.col("__slices").cast("long")).alias("slice"),
