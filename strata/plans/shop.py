@@ -243,12 +243,16 @@ def raw_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NULLs in the required columns of the current customer dimension rows."""
-    dim = customer_dimension(customer_versions(read_table(spark, data_dir, "raw_customers")),
+    """NULLs in the required columns of the current customer dimension rows.
+
+    The current dimension rows are the latest version of each id, so they are
+    taken with a keep-latest aggregate rather than by dating every version.
+    """
+    current = latest_per_key(read_table(spark, data_dir, "raw_customers"), ["id"], "last_updated_dt")
+    dim = customer_dimension(current.withColumn("valid_from", F.col("last_updated_dt")),
                              read_table(spark, data_dir, "country_codes"))
-    current = dim.where(F.col("valid_to").isNull())
-    return check_not_null(current, "id", ["id", "first_name", "last_name", "country_name",
-                                          "last_updated_dt"])
+    return check_not_null(dim, "id", ["id", "first_name", "last_name", "country_name",
+                                      "last_updated_dt"])
 
 
 def accepted_values_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,12 +357,15 @@ def fact_test_suite(fact: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def fact_orders_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order fact's declared tests as one report of test name, failures and pass flag."""
+    """The order fact's declared tests as one report of test name, failures and pass flag.
+
+    The relationship test needs only the dimension's ids, which are the ids of
+    the customer extracts, so the versions themselves are not built.
+    """
     fact = build_fact(read_table(spark, data_dir, "raw_orders"),
                       read_table(spark, data_dir, "raw_payments"))
-    dim = customer_dimension(customer_versions(read_table(spark, data_dir, "raw_customers")),
-                             read_table(spark, data_dir, "country_codes"))
-    return fact_test_suite(fact, dim)
+    customer_ids = read_table(spark, data_dir, "raw_customers").select("id")
+    return fact_test_suite(fact, customer_ids)
 
 
 def staging_test_suite(stg_orders: DataFrame, stg_payments: DataFrame, dim: DataFrame) -> DataFrame:
