@@ -227,7 +227,9 @@ def events_device_layout(spark: SparkSession, data_dir: str) -> DataFrame:
              .withColumn("event_date", utc_date_of_event_time("event_time")))
     folder = new_run_folder(spark, "events_device_layout")
     partitioned_write(dated, f"{folder}/unsorted", ["event_date"])
-    clustered_write(dated, f"{folder}/sorted", "event_date", ["event_date", "browser_type", "host"],
+    # the sorted copy is built from the written rows, so the join runs once
+    written = spark.read.schema(dated.schema).parquet(f"{folder}/unsorted").select(*dated.columns)
+    clustered_write(written, f"{folder}/sorted", "event_date", ["event_date", "browser_type", "host"],
                     files_per_partition=4)
     stats = [file_stats(spark, f"{folder}/{name}").select(F.lit(name).alias("layout"), "*")
              for name in ["sorted", "unsorted"]]

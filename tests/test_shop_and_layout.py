@@ -31,6 +31,9 @@ def test_layout_reports_written_files(spark, test_data_dir):
     runs = os.path.join(spark.sparkContext.getConf().get("spark.checkpoint.dir"), "strata-runs")
     folder = max((os.path.join(runs, d) for d in os.listdir(runs) if d.startswith("events_device_layout")),
                  key=os.path.getmtime)
+    counts = {layout: spark.read.parquet(os.path.join(folder, layout)).count()
+              for layout in ["sorted", "unsorted"]}
+    assert counts["sorted"] == counts["unsorted"] > 0
     for layout in ["sorted", "unsorted"]:
         sizes, per_day = [], {}
         for root, _, files in os.walk(os.path.join(folder, layout)):
