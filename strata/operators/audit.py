@@ -87,6 +87,7 @@ def write_audit_publish(spark: SparkSession, batch: DataFrame, staging: str, pro
                .select(date, F.coalesce("flagged_tickers", F.lit(0)).cast("bigint")
                        .alias("flagged_tickers")))
     decided = materialize(decided, "audit_decisions")
+    # the publish gate: one value per batch date, bounded by the calendar
     clean = [r[0] for r in decided.where(F.col("flagged_tickers") == 0).select(date).collect()]
     if clean:
         publish = spark.table(staging).where(F.col(date).isin(clean))
@@ -160,6 +161,7 @@ def backfill_audit_publish(spark: SparkSession, rows: DataFrame, staging: str, p
     publish = spark.table(staging).join(clean, date, "left_semi")
     with session_conf(spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
         publish.select(*columns).write.insertInto(production, overwrite=True)
+    # partition names to drop: one value per published date, bounded by the calendar
     published_days = [r[0] for r in clean.collect()]
     for i in range(0, len(published_days), 100):
         specs = ", ".join(f"PARTITION ({date} = DATE'{d.isoformat()}')" for d in published_days[i:i + 100])

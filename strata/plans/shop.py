@@ -316,6 +316,7 @@ def enforce_fact_contract(fact: DataFrame, path: str, report_path: str) -> DataF
                              primary_key="id", positive=["id", "user_id"])
     write_table(report, report_path)
     report = spark.read.parquet(report_path)
+    # the write gate reads the report only: one row per rule
     failed = [r["rule"] for r in report.where(F.col("failures") > 0).select("rule").collect()]
     if failed:
         raise ContractViolation(sorted(failed))
