@@ -276,24 +276,31 @@ RECENT_TYPE = T.ArrayType(T.StructType([
 ]))
 
 
+RECENT_SCHEMA = T.StructType([T.StructField("player_name", T.StringType()),
+                             T.StructField("recent_seasons", RECENT_TYPE),
+                             T.StructField("current_season", T.IntegerType())])
+
+
 def players_recent_three(spark: SparkSession, data_dir: str, season: int = 2022,
-                         keep: int = 3) -> DataFrame:
-    """A bounded newest-first history of each player's latest played seasons, stepped by season."""
+                         keep: int = 3, buckets: int | None = None) -> DataFrame:
+    """A bounded newest-first history of each player's latest played seasons, stepped by season.
+
+    ``buckets`` keeps the per-season histories bucketed on the player name, as
+    for the cumulative table.
+    """
     seasons = player_seasons(spark, data_dir)
     first = min(_first_period(seasons, "season", season), season)
-    path = new_run_folder(spark, "players_recent_three") + "/recent"
-    schema = T.StructType([T.StructField("player_name", T.StringType()),
-                           T.StructField("recent_seasons", RECENT_TYPE),
-                           T.StructField("current_season", T.IntegerType())])
-    previous = spark.createDataFrame([], schema)
+    snapshots = PeriodSnapshots(spark, new_run_folder(spark, "players_recent_three"), "recent",
+                                RECENT_SCHEMA, "current_season", "player_name", buckets)
+    previous = spark.createDataFrame([], RECENT_SCHEMA)
     fields = [f.name for f in RECENT_TYPE.elementType.fields]
     for n in range(first, season + 1):
         current = seasons.where(F.col("season") == n).select(
             "player_name", F.struct(*[F.col(c) for c in fields]).alias("item"))
         step = bounded_prepend(previous.drop("current_season"), current, "player_name",
                                "recent_seasons", "item", keep, "current_season", n)
-        write_partition(step, path, "current_season", n)
-        previous = read_partition(spark, path, "current_season", n, schema).select(*schema.fieldNames())
+        snapshots.write(step, n)
+        previous = snapshots.read(n)
     return previous
 
 
