@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.chat_format import rotate_perspectives
+from strata.llm.decontamination import benchmark_matches, hit_words, is_contaminated
 from strata.llm.exact_dedup import exact_duplicates
+from strata.llm.html_text import extract_text
 from strata.llm.near_dedup import near_duplicates
+from strata.llm.quality import fit, score, text_features
+from strata.llm.secret_scan import FORMS, scan_secrets, written
+from strata.llm.sentencepiece_stream import encode_and_check
 from strata.llm.substring_dedup import remove_repeated_passages
+from strata.llm.token_files import read_token_files, write_token_files
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,3 +38,55 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the first document of its group of near copies (85 % of five-word runs shared)."""
     return near_duplicates(_table(spark, data_dir, "documents"), percent=85)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document; a fifth of the ids is held out from training, labels and texts."""
+    features = text_features(_table(spark, data_dir, "documents"))
+    labels = _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("id").cast("string")) % 5 == 0
+    weights = fit(features.where(~held_out), labels.withColumnRenamed("doc_id", "id").where(~held_out), "id")
+    return score(features, weights).select(
+        F.col("id").alias("doc_id"), held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files and describe each document's tokens as read back from them."""
+    folder = write_token_files(_table(spark, data_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    return read_token_files(spark, folder).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives the text back."""
+    model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    return encode_and_check(_table(spark, data_dir, "documents"), model)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the words that also stand in a benchmark item, and whether they make up 5 % of it."""
+    matches = benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return matches.select(
+        "doc_id", "n_words", hit_words(F.col("hits")).alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        is_contaminated(matches).alias("contaminated"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where secrets stand in every document: known forms, and random strings beside them."""
+    found = scan_secrets(_table(spark, data_dir, "documents"))
+    kinds = F.transform("known", lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, kind)) for kind in FORMS]
+    counts = [(F.size("known") - rest).cast("long").alias(f"n_{kind}") for kind, rest in zip(FORMS, counts)]
+    return found.select("doc_id", *counts, F.sha2(written(F.col("known")), 256).alias("base_sha256"),
+                        written(F.array_sort(F.concat("known", "random"))).alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def chat_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation from the view of each of its participants."""
+    return rotate_perspectives(_table(spark, data_dir, "conversations"))

@@ -36,20 +36,19 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.storage import stored
-from strata.llm.word_arrays import (mix, packed_steps, text_bytes, unpacked_steps, window_hashes, windows_within,
-                                    word_hashes)
+from strata.llm.word_arrays import (mix, packed_steps, text_bytes, text_slices, unpacked_steps, window_hashes,
+                                    windows_within, word_hashes)
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 30, 4
 COORDINATES = BANDS * ROWS
 BLOCK = 1024
-SLICE_BYTES = 8 << 20
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of every text behind one another, and the size of each set."""
-    words, bounds = word_hashes(*text_bytes(texts), fold_case=True)
+    words, bounds, *_ = word_hashes(*text_bytes(texts), fold_case=True)
     lengths = np.diff(bounds)
     starts = np.flatnonzero(windows_within(bounds, len(words), SHINGLE_WORDS))
     values = [window_hashes(words, SHINGLE_WORDS)[starts]]
@@ -88,19 +87,9 @@ def sketches(values: np.ndarray, sizes: np.ndarray, coordinates: int = COORDINAT
     return table
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with about SLICE_BYTES of text, to bound memory."""
-    _, offsets = text_bytes(batch["text"])
-    start = 0
-    while start < len(batch):
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
-        yield batch.slice(start, end - start)
-        start = end
-
-
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in _slices(batch):
+        for rows in text_slices(batch):
             values, sizes = shingle_sets(rows["text"])
             table = sketches(values, sizes)
             bands = np.zeros((len(sizes), BANDS), np.uint64)
@@ -250,3 +239,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
             .select(F.col("id").alias(id_column), "n_shingles",
                     F.coalesce("component", "first_id").alias("component_id"))
             .withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id"))))
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id",
+                         text_column: str = "text") -> DataFrame:
+    """One document of each group of near copies, unchanged: the one with the smallest id."""
+    groups = near_duplicates(docs, percent, id_column, text_column)
+    # Written first, so that Spark knows its size and sends a small list to the documents instead of shuffling them.
+    dropped = stored(groups.where("not kept").select(id_column), "near-copies")
+    return docs.join(dropped, id_column, "left_anti").select(docs.columns)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from strata.session import new_run_folder
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``rows`` once as Parquet below the shared work area and read them back.
 
     Later steps then neither recompute the rows nor depend on the executors that made them.
     """
     path = new_run_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.option("compression", compression).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

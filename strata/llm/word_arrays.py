@@ -6,6 +6,7 @@ vector operations and no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -19,10 +20,12 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 class Words(NamedTuple):
-    """Hash of each word, and per text the index of its first word (one entry more than texts)."""
+    """Hash of each word, per text the index of its first word (one entry more than texts), and the words' bytes."""
 
     hashes: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,10 +68,11 @@ def _byte_codes(fold_case: bool) -> np.ndarray:
     return mix(letters + np.uint64(1))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
-    """Hash the whitespace-separated words of each text; ``fold_case`` lower-cases A-Z first."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False,
+                separators: bytes = WHITESPACE) -> Words:
+    """Hash the words between separators of each text; ``fold_case`` lower-cases A-Z first."""
     is_word = np.ones(256, bool)
-    is_word[list(WHITESPACE)] = False
+    is_word[list(separators)] = False
     inside = is_word[data]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
@@ -87,7 +91,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False)
         begin, end = starts[first:last] - low, ends[first:last] - low
         hashes[first:last] = mix((sums[end] - sums[begin]) * down[begin])
         first = last
-    return Words(hashes, np.searchsorted(starts, offsets))
+    return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -109,6 +113,16 @@ def windows_within(bounds: np.ndarray, n_words: int, width: int) -> np.ndarray:
     return within
 
 
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about ``size`` bytes of text, to bound the memory of array work."""
+    _, offsets = text_bytes(batch[column])
+    start = 0
+    while start < len(batch):
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def packed_steps(values: np.ndarray) -> bytes:
     """Rising 64-bit integers as differences, with bytes of equal rank together: high bytes are zero and compress away."""
     steps = np.diff(values.astype(np.int64), prepend=np.int64(0))
