@@ -58,10 +58,10 @@ class Element:
                 or bool(self.label and self.tag not in ("body", "html", *_ARTICLE) and _BOILERPLATE_NAMES.search(self.label)))
 
 
-def parse(html: str) -> Element:
-    """The page as a tree; end tags may be missing or misplaced."""
-    root = Element("html")
-    stack, at = [root], 0
+def parse(html: str) -> list[Element]:
+    """All elements of the page, each after the one it stands in; end tags may be missing or misplaced."""
+    stack, at = [Element("html")], 0
+    elements = stack[:]
     for token in _TOKEN.finditer(html):
         if token.start() > at:
             stack[-1].parts.append(unescape(html[at:token.start()]))
@@ -85,44 +85,47 @@ def parse(html: str) -> Element:
                     break
         element = Element(tag, token[4])
         stack[-1].parts.append(element)
+        elements.append(element)
         if tag not in _VOID:
             stack.append(element)
     if at < len(html):
         stack[-1].parts.append(unescape(html[at:]))
-    return root
+    return elements
 
 
-def _hashed(element: Element, found: dict[int, int]) -> bytes:
-    """Digest of an element and all it contains; ``found`` gets a 64-bit hash for each element outside articles."""
-    digest, has_text = hashlib.blake2b(f"{element.tag} {element.label}".encode(), digest_size=8), False
-    for part in element.parts:
-        if isinstance(part, str):
-            text = " ".join(part.split())
-            has_text |= bool(text)
-            digest.update(text.encode("utf-8", "replace"))
-        elif part.tag not in _ARTICLE:
-            inner = _hashed(part, found)
-            has_text |= bool(inner)
-            digest.update(inner)
-    if not has_text:
-        return b""
-    found[id(element)] = int.from_bytes(digest.digest(), "big", signed=True)
-    return digest.digest()
-
-
-def element_hashes(root: Element) -> dict[int, int]:
-    """Hash of each element with text, by the element's identity, without the page as a whole."""
-    found: dict[int, int] = {}
-    _hashed(root, found)
-    return {key: value for key, value in found.items() if key != id(root)}
+def element_hashes(elements: list[Element]) -> dict[int, int]:
+    """A 64-bit hash of all an element contains, by its identity.
 
-
-def main_text(root: Element, template: frozenset[int]) -> str:
+    Left out are elements without text, articles with all they contain and stand in, and the page as a whole.
+    """
+    digests: dict[int, bytes] = {}
+    kept: set[int] = set()
+    inside: set[int] = set()
+    for element in elements:
+        if element.tag in _ARTICLE or id(element) in inside:
+            inside.update(id(part) for part in element.parts if isinstance(part, Element))
+    for element in reversed(elements):  # inner elements come first
+        digest, has_text = hashlib.blake2b(f"{element.tag} {element.label}".encode("utf-8", "replace"), digest_size=8), False
+        for part in element.parts:
+            text = " ".join(part.split()).encode("utf-8", "replace") if isinstance(part, str) else digests.get(id(part), b"")
+            has_text |= bool(text)
+            digest.update(text)
+            if id(part) in kept:
+                kept.add(id(element))
+        if element.tag in ("html", "body", *_ARTICLE):
+            kept.add(id(element))
+        if has_text:
+            digests[id(element)] = digest.digest()
+    return {key: int.from_bytes(digest, "big", signed=True) for key, digest in digests.items()
+            if key not in kept and key not in inside}
+
+
+def main_text(elements: list[Element], template: frozenset[int]) -> str:
     """The text of all blocks that are neither in the template nor boilerplate by name."""
-    hashes = element_hashes(root) if template else {}
+    hashes = element_hashes(elements) if template else {}
     blocks: list[list[str]] = [[]]
     # Elements still to be left are on the stack as None; an explicit stack bears any depth.
-    todo: list[tuple[Element | str | None, bool]] = [(root, False)]
+    todo: list[tuple[Element | str | None, bool]] = [(elements[0], False)]
     while todo:
         part, in_article = todo.pop()
         if part is None:

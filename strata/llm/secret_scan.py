@@ -2,7 +2,8 @@
 
 Assignments to secret-like names, access keys and long hexadecimal strings are found by
 pattern.  Other long strings are judged by two character models: one of random strings, one
-of ordinary identifiers.  Each gives the probability of a character after the one before it;
+of ordinary identifiers.  Each gives the probability of a character after the one before it,
+in lower case;
 a string whose log-likelihood ratio is high enough is reported as ``random``.
 
 Both models are trained on labelled samples.  ``scan_secrets`` takes them from the texts
@@ -28,17 +29,14 @@ FORMS = {  # kind: (pattern, least length, group that the length is of)
     "access": ("AKIA[A-Z0-9]{16,}", 20, 0),
     "hex": ("[0-9a-f]{24,}", 24, 0),
 }
-LONG_STRING = "[A-Za-z0-9+/_=-]{16,}"
+LONG_STRING = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 ORDINARY = "^[A-Za-z_-]+$"
-ALPHABET = string.ascii_letters + string.digits + "+/_=-"
+ALPHABET = string.ascii_lowercase + string.digits + "+/_=-"
 LEAST_LENGTH, LEAST_RATIO = 20, 7.0  # a ratio of about a thousand to one
 
 
-def spans_of(text: Column, pattern: str) -> Column:
-    """All matches of a pattern as (start, end, value)."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-
+def spans_of(found: Column, between: Column) -> Column:
+    """(start, end, value) of all matches of a pattern, from the matches and the text between them."""
     def add(done: Column, place: Column) -> Column:
         value = F.element_at(found, place)
         start = done["at"] + F.length(F.element_at(between, place))
@@ -52,19 +50,28 @@ def spans_of(text: Column, pattern: str) -> Column:
         F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1))), begin, add, lambda done: done["spans"]))
 
 
-def known_secrets(text: Column) -> Column:
-    """Spans of the known forms as (start, rank, end, kind), by start and then by kind as listed."""
+def find_spans(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """(id, known, strings): spans of the known forms, by start and then by kind as listed, and of all long strings."""
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    patterns = {kind: pattern for kind, (pattern, _, _) in FORMS.items()} | {"strings": LONG_STRING}
+    # In steps of their own: an expression inside a lambda function would scan the text again for every match.
+    matched = docs.select(F.col(id_column).alias("id"), text.alias("text"), *[
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias(f"found_{kind}") for kind, pattern in patterns.items()])
+    scanned = matched.select("*", *[
+        F.when(F.size(f"found_{kind}") > 0, F.split("text", pattern, -1)).alias(f"between_{kind}")
+        for kind, pattern in patterns.items()])
     parts = []
     for rank, (kind, (pattern, least, group)) in enumerate(FORMS.items()):
-        long_enough = F.filter(spans_of(text, pattern),
+        long_enough = F.filter(spans_of(F.col(f"found_{kind}"), F.col(f"between_{kind}")),
                                lambda s: F.length(F.regexp_extract(s["value"], pattern, group)) >= least)
         parts.append(F.transform(long_enough, lambda s: F.struct(
             s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"))))
-    return F.array_sort(F.concat(*parts))
+    return scanned.select("id", F.array_sort(F.concat(*parts)).alias("known"),
+                          spans_of(F.col("found_strings"), F.col("between_strings")).alias("strings"))
 
 
 def _pairs(value: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: F.substring(value, i, F.lit(2)))
+    return F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: F.substring(F.lower(value), i, F.lit(2)))
 
 
 def log_ratios(samples: DataFrame) -> list[float]:
@@ -82,7 +89,7 @@ def log_ratios(samples: DataFrame) -> list[float]:
 
 
 def log_likelihood_ratio(value: Column, ratios: list[float]) -> Column:
-    """Sum of the pairs' log ratios over a string of ``ALPHABET`` characters."""
+    """Sum of the pairs' log ratios over a string of ``ALPHABET`` characters, in either case."""
     table = F.split(F.lit(",".join(f"{ratio:.6f}" for ratio in ratios)), ",").cast("array<double>")
     return F.aggregate(_pairs(value), F.lit(0.0), lambda total, pair: total + F.get(
         table, (F.instr(F.lit(ALPHABET), F.substring(pair, 1, 1)) - 1) * len(ALPHABET)
@@ -91,13 +98,10 @@ def log_likelihood_ratio(value: Column, ratios: list[float]) -> Column:
 
 def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: id, ``known`` spans and ``random`` spans, both as (start, rank, end, kind)."""
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    found = docs.select(F.col(id_column).alias("id"), known_secrets(text).alias("known"),
-                        spans_of(text, LONG_STRING).alias("strings"))
+    found = stored(find_spans(docs, id_column, text_column), "secret-forms")
     inside = lambda s: F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    found = stored(found.select("id", "known", F.transform("strings", lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), inside(s).alias("is_known"))).alias("strings")),
-        "long-strings")
+    found = found.select("id", "known", F.transform("strings", lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), inside(s).alias("is_known"))).alias("strings"))
     samples = found.select(F.explode("strings").alias("s")).select("s.value", F.col("s.is_known").alias("is_random"))
     ratios = log_ratios(samples.where(F.col("is_random") | F.col("value").rlike(ORDINARY)))
     is_random = lambda s: (~s["is_known"] & (s["end"] - s["start"] >= LEAST_LENGTH)
