@@ -5,9 +5,8 @@ set more than once.  The second pass looks every hash up: a text whose slots wer
 shared is unique and passes straight through, and only the others are shuffled and grouped.
 Everything is built from SQL functions.
 
-The filter has ``SLOTS_PER_ROW`` slots a row, but at most ``MAX_SLOTS`` (32 MB), so it can be
-sent to every executor.  A fuller filter lets more unique rows into the shuffle; the result
-is the same.
+The filter has a bounded size and is sent to every executor.  A fuller filter lets more unique
+rows into the shuffle; the result is the same.
 
 Texts are equal when they are identical after every run of white space became one space.
 A null text counts as empty.  Of equal texts the row with the smallest id stays, null ids
@@ -16,17 +15,13 @@ last.  Ids are expected to be unique.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.bloom import filter_pages, half_size, mark_found
 from strata.llm.storage import stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-SLOTS_PER_ROW = 32
-MAX_SLOTS = 1 << 28
-PAGE = 1 << 15  # slots in one bitmap of Spark's bitmap functions
 
 
 def normalised_sha256(text: Column) -> Column:
@@ -34,46 +29,18 @@ def normalised_sha256(text: Column) -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " "), 256)
 
 
-def _slots(key: Column, per_hash: int) -> list[Column]:
-    """A text's two slots, one in each half of the filter."""
-    return [F.pmod(F.xxhash64(F.lit(half), key), F.lit(per_hash)) + half * per_hash for half in (0, 1)]
-
-
-def shared_slots(keys: DataFrame, key: str, per_hash: int) -> DataFrame:
-    """First pass: the filter's slots set by more than one row, as bitmaps (page, bits)."""
-    slots = keys.select(F.explode(F.array(*_slots(F.col(key), per_hash))).alias("slot"))
-    shared = slots.groupBy("slot").count().where("count > 1")
-    return (shared.groupBy(F.floor(F.col("slot") / PAGE).alias("page"))
-            .agg(F.bitmap_construct_agg(F.col("slot") % PAGE).alias("bits")))
-
-
-def mark_possible_repeats(rows: DataFrame, key: str, pages: DataFrame, per_hash: int) -> DataFrame:
-    """Second pass: add ``maybe_repeated``, false only where no other row has the key."""
-    found = []
-    for n, slot in enumerate(_slots(F.col(key), per_hash)):
-        page, bits = f"page_{n}", f"bits_{n}"
-        rows = rows.withColumn(f"slot_{n}", slot).join(
-            F.broadcast(pages.select(F.col("page").alias(page), F.col("bits").alias(bits))),
-            F.floor(F.col(f"slot_{n}") / PAGE) == F.col(page), "left")
-        at = (F.col(f"slot_{n}") % PAGE).cast("int")
-        byte = F.conv(F.hex(F.substring(F.col(bits), F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10)
-        found.append(F.coalesce(F.getbit(byte.cast("long"), at % 8) == 1, F.lit(False)))
-    marked = rows.withColumn("maybe_repeated", reduce(Column.__and__, found))
-    return marked.drop(*[f"{name}_{n}" for name in ("slot", "page", "bits") for n in (0, 1)])
-
-
-def _filter_size(rows: int) -> int:
-    """Slots of each half: a power of two that fits the rows, within the bound."""
-    return min(MAX_SLOTS, max(2 * PAGE, 1 << (rows * SLOTS_PER_ROW).bit_length())) // 2
+def _mark_possible_repeats(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Both passes: add ``maybe_repeated``, false only where no other row has the same text."""
+    half = half_size(hashes.count())
+    shared = stored(filter_pages(hashes, "text_sha256", half, least=2), "shared-slots")
+    return mark_found(rows, "text_sha256", shared, half, "maybe_repeated")
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: id, ``keep_id`` (the id that stays), ``group_size``, ``kept``, ``text_sha256``."""
     hashed = stored(docs.select(F.col(id_column), normalised_sha256(F.col(text_column)).alias("text_sha256")),
                     "text-hashes")
-    per_hash = _filter_size(hashed.count())
-    pages = stored(shared_slots(hashed, "text_sha256", per_hash), "bloom-pages")
-    marked = mark_possible_repeats(hashed, "text_sha256", pages, per_hash)
+    marked = _mark_possible_repeats(hashed, hashed)
     single = marked.where(~F.col("maybe_repeated")).select(
         id_column, F.col(id_column).alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
     possible = marked.where("maybe_repeated")
@@ -93,9 +60,7 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     packed = docs.select(F.struct("*").alias("row"), normalised_sha256(F.col(text_column)).alias("text_sha256"))
     hashes = stored(packed.select("text_sha256"), "text-hashes")
-    per_hash = _filter_size(hashes.count())
-    pages = stored(shared_slots(hashes, "text_sha256", per_hash), "bloom-pages")
-    marked = mark_possible_repeats(packed, "text_sha256", pages, per_hash)
+    marked = _mark_possible_repeats(packed, hashes)
     identity = F.col(f"row.{id_column}")
     first = (marked.where("maybe_repeated").groupBy("text_sha256")
              .agg(F.min_by("row", F.struct(identity.isNull(), identity)).alias("row")))

@@ -96,7 +96,7 @@ def parse(html: str) -> list[Element]:
 def element_hashes(elements: list[Element]) -> dict[int, int]:
     """A 64-bit hash of all an element contains, by its identity.
 
-    Left out are elements without text, articles with all they contain and stand in, and the page as a whole.
+    Left out are elements without text, elements within a line of text, articles with all they contain and stand in, and the page as a whole.
     """
     digests: dict[int, bytes] = {}
     kept: set[int] = set()
@@ -114,6 +114,8 @@ def element_hashes(elements: list[Element]) -> dict[int, int]:
                 kept.add(id(element))
         if element.tag in ("html", "body", *_ARTICLE):
             kept.add(id(element))
+        if element.tag in _INLINE:
+            inside.add(id(element))
         if has_text:
             digests[id(element)] = digest.digest()
     return {key: int.from_bytes(digest, "big", signed=True) for key, digest in digests.items()

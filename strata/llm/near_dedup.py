@@ -15,7 +15,8 @@ are compared:
 2. within a band each document is paired with its most similar predecessor, the pairs are
    verified on the full sets, and the links are joined into components;
 3. documents of one band that are still in different components, but agree often enough that
-   their sets may be similar, are verified as well.
+   their sets may be similar, are verified as well, where the band's sets have been gathered,
+   so pairs that turn out to be unlike never become rows.
 
 So a large family of near copies costs about one comparison a member, while a link between
 different texts is only lost if no band is shared: 2 in 10 million at a similarity of 0.8.
@@ -34,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.bloom import filter_pages, half_size, mark_found
 from strata.llm.components import connected_components
 from strata.llm.storage import stored
 from strata.llm.word_arrays import (mix, packed_steps, text_bytes, text_slices, unpacked_steps, window_hashes,
@@ -109,29 +111,22 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], names=["id", "n_shingles", "set_digest", "bands", "sketch", "shingles"])
 
 
-def _band_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(ids, components, sketches) of each band's documents, from rows sorted by band."""
+def _band_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each band with several documents, from rows sorted by band."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         rest = table if rest is None else pa.concat_tables([rest, table])
         band = rest["band"].to_numpy()
-        if band[0] == band[-1]:
-            continue
         heads = np.flatnonzero(np.concatenate([[True], band[1:] != band[:-1]]))
-        yield from _split(rest.slice(0, heads[-1]), heads)
+        yield from (rest.slice(i, j - i) for i, j in zip(heads[:-1], heads[1:]) if j > i + 1)
         rest = rest.slice(heads[-1])
-    if rest is not None and len(rest):
-        yield from _split(rest, np.array([0, len(rest)]))
+    if rest is not None and len(rest) > 1:
+        yield rest
 
 
-def _split(table: pa.Table, cuts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    ids, components = table["id"].to_numpy(), table["component"].to_numpy()
-    data, _ = text_bytes(table["sketch"])
-    rows = data.reshape(-1, COORDINATES)
-    for i, j in zip(cuts[:-1], cuts[1:]):
-        if j > i + 1:
-            yield ids[i:j], components[i:j], rows[i:j]
+def _sketch_rows(table: pa.Table) -> np.ndarray:
+    return text_bytes(table["sketch"])[0].reshape(-1, COORDINATES)
 
 
 def _pairs(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -144,7 +139,8 @@ def _nearest_predecessors(least: int):
     """Pair each document of a band with the most similar of those before it in its block."""
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
-        for ids, _, rows in _band_groups(batches):
+        for table in _band_groups(batches):
+            ids, rows = table["id"].to_numpy(), _sketch_rows(table)
             for i in range(1, len(ids)):
                 low = i - i % BLOCK if i % BLOCK else i - BLOCK  # a block's first document looks at the block before
                 agree = (rows[low:i] == rows[i]).sum(axis=1)
@@ -158,21 +154,47 @@ def _nearest_predecessors(least: int):
     return pair
 
 
-def _across_components(least: int):
-    """Pair the documents of a band that are in different components and may be similar."""
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, components, rows in _band_groups(batches):
-            names, index, sizes = np.unique(components, return_inverse=True, return_counts=True)
-            largest = index == sizes.argmax()
-            found = []
+def _common(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many elements each of the other sets has in common with a sorted set."""
+    values = np.concatenate(others)
+    place = np.minimum(np.searchsorted(own, values), len(own) - 1)
+    return np.add.reduceat((own[place] == values).astype(np.int64), np.cumsum([0, *map(len, others[:-1])]))
+
+
+def _across_components(least: int, percent: int):
+    """Links between documents of a band that are in different components.
+
+    Two documents are compared in the first band that they share.
+    """
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _band_groups(batches):
+            ids, components, rows = table["id"].to_numpy(), table["component"].to_numpy(), _sketch_rows(table)
+            bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+            here = int(np.flatnonzero(bands[0] == table["band"][0].as_py())[0])
+            sets: dict[int, np.ndarray] = {}
+            packed = table["shingles"]
+
+            def members(n: int) -> np.ndarray:
+                if n not in sets:
+                    sets[n] = unpacked_steps(packed[n].as_buffer())
+                return sets[n]
+
+            _, index, sizes = np.unique(components, return_inverse=True, return_counts=True)
+            largest, found = index == sizes.argmax(), []
             for i in np.flatnonzero(~largest):  # the largest component's documents only meet the others
-                other = (components != components[i]) & (largest | (np.arange(len(ids)) < i))
-                near = np.flatnonzero(other)[(rows[other] == rows[i]).sum(axis=1) >= least]
-                if len(near):
-                    found.append((np.full(len(near), ids[i]), ids[near]))
+                near = np.flatnonzero((components != components[i]) & (largest | (np.arange(len(ids)) < i)))
+                near = near[(rows[near] == rows[i]).sum(axis=1) >= least]
+                near = near[~(bands[near, :here] == bands[i, :here]).any(axis=1)]
+                for some in np.split(near, range(BLOCK, len(near), BLOCK)):
+                    if len(some):
+                        others, own = [members(n) for n in some.tolist()], members(int(i))
+                        common = _common(own, others)
+                        union = len(own) + np.array([len(x) for x in others]) - common
+                        similar = some[100 * common >= percent * union]
+                        found.append((np.full(len(similar), ids[i]), ids[similar]))
             if found:
                 yield _pairs(found)
-    return pair
+    return link
 
 
 def _are_similar(percent: int):
@@ -181,19 +203,29 @@ def _are_similar(percent: int):
             similar = []
             for left, right in zip(batch["left"], batch["right"]):
                 x, y = unpacked_steps(left.as_buffer()), unpacked_steps(right.as_buffer())
-                common = len(np.intersect1d(x, y, assume_unique=True))
+                common = int(_common(x, [y])[0])
                 similar.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
     return keep
 
 
+def _rows_of(described: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of some documents, and few others, so that a join with ``ids`` need not shuffle all sets."""
+    ids = stored(ids.distinct(), "some-ids")
+    half = half_size(ids.count())
+    slots = stored(filter_pages(ids, "id", half), "id-slots")
+    return mark_found(described, "id", slots, half, "is_wanted").where("is_wanted")
+
+
 def _verified(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
-    def sets(key: str, name: str) -> DataFrame:
-        return described.select(F.col("id").alias(key), F.col("shingles").alias(name), F.col("n_shingles").alias(f"n_{key}"))
+    sets = _rows_of(described.select("id", "n_shingles", "shingles"), pairs.select(F.explode(F.array("a", "b")).alias("id")))
+
+    def side(key: str, name: str) -> DataFrame:
+        return sets.select(F.col("id").alias(key), F.col("shingles").alias(name), F.col("n_shingles").alias(f"n_{key}"))
 
     possible = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    rows = pairs.join(sets("b", "right"), "b").join(sets("a", "left"), "a").where(possible)
+    rows = pairs.join(side("b", "right"), "b").join(side("a", "left"), "a").where(possible)
     return rows.select("a", "b", "left", "right").mapInArrow(_are_similar(percent), "a long, b long")
 
 
@@ -217,21 +249,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
     bands = described.select("id", F.explode("bands").alias("band")).join(first, "id", "left_semi")
     crowded = stored(bands.groupBy("band").count().where("count > 1").select("band"), "shared-bands")
     shared = stored(bands.join(crowded, "band"), "band-members")
-    sketch = described.select("id", "sketch")
 
-    def compared(members: DataFrame, pair) -> DataFrame:
-        rows = members.join(sketch, "id").select("band", "id", "component", "sketch")
-        return rows.repartition("band").sortWithinPartitions("band", "id").mapInArrow(pair, "a long, b long").distinct()
+    def by_band(members: DataFrame, *columns: str) -> DataFrame:
+        rows = members.join(_rows_of(described.select("id", *columns), members.select("id")), "id")
+        return rows.repartition("band").sortWithinPartitions("band", "id")
 
-    near = stored(compared(shared.withColumn("component", F.col("id")), _nearest_predecessors(least)), "near-pairs")
-    links = stored(_verified(near, described, percent), "near-links")
-    component = connected_components(links)
-    labelled = stored(shared.join(component, "id", "left")
+    near = by_band(shared, "sketch").mapInArrow(_nearest_predecessors(least), "a long, b long").distinct()
+    links = stored(_verified(stored(near, "near-pairs"), described, percent), "near-links")
+    labelled = stored(shared.join(connected_components(links), "id", "left")
                       .select("band", "id", F.coalesce("component", "id").alias("component")), "band-components")
     mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = stored(mixed.where("low < high").select("band"), "mixed-bands")
-    rest = compared(labelled.join(mixed, "band"), _across_components(least)).join(near, ["a", "b"], "left_anti")
-    more = stored(_verified(rest, described, percent), "near-links")
+    more = by_band(labelled.join(mixed, "band"), "sketch", "bands", "shingles").mapInArrow(
+        _across_components(least, percent), "a long, b long")
     component = stored(connected_components(links.unionByName(more)), "components")
     return (described.select("id", "n_shingles", "set_digest").join(classes, "set_digest", "left")
             .select("id", "n_shingles", F.coalesce("first_id", "id").alias("first_id"))
