@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators.clickstream import session_stats
 from strata.session import new_run_folder
 from strata.sources.tables import read_table
-from strata.streaming.clicks import (ENRICHED_COLUMNS, append_to_table, click_source,
+from strata.streaming.clicks import (ENRICHED_COLUMNS, append_to_table, click_table,
                                      deliver_enriched, parsed_clicks, stream_sessions,
                                      windowed_counts)
 
@@ -21,7 +22,7 @@ from strata.streaming.clicks import (ENRICHED_COLUMNS, append_to_table, click_so
 def click_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the click stream once and deliver it to a JSON folder sink and a table sink."""
     folder = new_run_folder(spark, "click_enrich_stream")
-    query = deliver_enriched(click_source(spark, data_dir), read_table(spark, data_dir, "ip_geo"),
+    query = deliver_enriched(click_table(spark, data_dir), read_table(spark, data_dir, "ip_geo"),
                              json_sink=f"{folder}/enriched_json", table_sink=f"{folder}/enriched",
                              quarantine=f"{folder}/quarantine", checkpoint=f"{folder}/checkpoint")
     query.awaitTermination()
@@ -37,19 +38,29 @@ def _stream_to_table(spark: SparkSession, stream: DataFrame, job: str) -> DataFr
 
 def host_hits_5min_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per host in 5-minute event-time windows, appended as each window closes."""
-    clicks = parsed_clicks(click_source(spark, data_dir), "15 seconds")
+    clicks = parsed_clicks(click_table(spark, data_dir), "15 seconds")
     return _stream_to_table(spark, windowed_counts(clicks, ["host"]), "host_hits_5min_stream")
 
 
 def host_referrer_hits_5min_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per host and referrer in 5-minute event-time windows, appended as windows close."""
-    clicks = parsed_clicks(click_source(spark, data_dir), "15 seconds")
+    clicks = parsed_clicks(click_table(spark, data_dir), "15 seconds")
     return _stream_to_table(spark, windowed_counts(clicks, ["host", "referrer"]),
                             "host_referrer_hits_5min_stream")
 
 
 def sessionize_ip_host_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per (address, host) with a 5-minute gap, emitted as the watermark closes them."""
-    clicks = parsed_clicks(click_source(spark, data_dir), "15 seconds")
+    clicks = parsed_clicks(click_table(spark, data_dir), "15 seconds")
     return _stream_to_table(spark, stream_sessions(clicks, ["ip", "host"], "5 minutes"),
                             "sessionize_ip_host_stream")
+
+
+def host_session_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and mean events per session for each host, from the sessions that the live stream closed.
+
+    The stream appends each session once, when the watermark closes it, so a restart on the
+    same checkpoint counts none twice; the comparison is an aggregation over that table.
+    """
+    return session_stats(sessionize_ip_host_stream(spark, data_dir), "host").select(
+        "host", "num_sessions", "total_events", "avg_events_per_session")

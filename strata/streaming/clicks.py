@@ -17,6 +17,7 @@ the same checkpoint resumes from the committed offsets and state.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,21 @@ from strata.operators.clickstream import RAW_EVENT_SCHEMA
 ENRICHED_COLUMNS = ["ip", "event_timestamp", "referrer", "host", "url", "geodata"]
 
 
-def click_source(spark: SparkSession, folder: str, file_glob: str = "web_events.parquet",
-                 files_per_batch: int = 1) -> DataFrame:
-    """Raw click records from Parquet files arriving in ``folder``, in file order."""
+def click_source(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """Raw click records from the Parquet files that ``path`` (a glob pattern) names, in file order.
+
+    Each match is a file or a folder of part files.  ``files_per_batch`` sets the size of a
+    micro-batch; raise it with the size of the cluster.
+    """
     return (spark.readStream.schema(RAW_EVENT_SCHEMA)
-            .option("pathGlobFilter", file_glob)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(path))
+
+
+def click_table(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """The ``web_events`` table of a data folder as a stream, stored as one file or as a folder of files."""
+    # A stream source takes a folder or a pattern; the pattern also matches a table that is a single file.
+    return click_source(spark, f"{data_dir.rstrip('/')}/web_events.parque[t]", files_per_batch)
 
 
 def kafka_click_source(spark: SparkSession, servers: str, topic: str,
@@ -88,7 +97,12 @@ def deliver_enriched(raw: DataFrame, geo: DataFrame, json_sink: str, table_sink:
 
     Rows whose event time does not parse go to ``quarantine`` with the raw text.
     ``trigger`` defaults to processing everything available, then stopping.
+
+    Sink partitions are named for the checkpoint and the batch: a replayed batch replaces
+    itself, and a run with a new checkpoint adds to what earlier runs delivered.
     """
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    parts = ["run_id", "batch_id"]
     stamped = raw.withColumn("event_timestamp", parse_event_time("event_time"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -96,19 +110,20 @@ def deliver_enriched(raw: DataFrame, geo: DataFrame, json_sink: str, table_sink:
         try:
             good = batch.where(F.col("event_timestamp").isNotNull())
             bad = batch.where(F.col("event_timestamp").isNull())
-            enriched = enrich_clicks(good, geo).withColumn("batch_id", F.lit(batch_id)).persist()
+            enriched = enrich_clicks(good, geo).withColumns(
+                {"run_id": F.lit(run), "batch_id": F.lit(batch_id)}).persist()
             try:
                 (enriched.withColumn("event_timestamp", format_seconds("event_timestamp"))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").json(json_sink))
+                 .partitionBy(*parts).json(json_sink))
                 (enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(table_sink))
+                 .partitionBy(*parts).parquet(table_sink))
             finally:
                 enriched.unpersist()
             (bad.drop("event_timestamp").withColumn("reason", F.lit("event_time"))
-             .withColumn("batch_id", F.lit(batch_id))
+             .withColumns({"run_id": F.lit(run), "batch_id": F.lit(batch_id)})
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(quarantine))
+             .partitionBy(*parts).parquet(quarantine))
         finally:
             batch.unpersist()
 

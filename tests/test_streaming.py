@@ -40,7 +40,7 @@ def test_enrichment_fields_and_both_sinks(spark, scratch):
     _raw(spark, rows).coalesce(1).write.parquet(f"{scratch}/in/part0")
     geo = spark.createDataFrame([("3.3.3.3", "CA", None, "Town")], "ip string, country string, "
                                 "state string, city string")
-    q = deliver_enriched(click_source(spark, f"{scratch}/in/*", file_glob="*.parquet"), geo, f"{scratch}/json",
+    q = deliver_enriched(click_source(spark, f"{scratch}/in/*"), geo, f"{scratch}/json",
                          f"{scratch}/table", f"{scratch}/quarantine", f"{scratch}/ckpt")
     q.awaitTermination()
     table = {r.event_timestamp: r for r in spark.read.parquet(f"{scratch}/table").collect()}
@@ -66,7 +66,7 @@ def test_late_rows_dropped_and_restart_resumes(spark, scratch):
         _raw(spark, rows).coalesce(1).write.parquet(f"{scratch}/in/part{i}")
 
     def run():
-        clicks = parsed_clicks(click_source(spark, f"{scratch}/in/*", file_glob="*.parquet"),
+        clicks = parsed_clicks(click_source(spark, f"{scratch}/in/*"),
                                "15 seconds")
         q = append_to_table(windowed_counts(clicks, ["host"]), f"{scratch}/out", f"{scratch}/ckpt")
         q.awaitTermination()
@@ -95,7 +95,7 @@ def test_stream_windows_and_sessions_equal_batch(spark, scratch):
     _raw(spark, rows + [sentinel]).coalesce(1).write.parquet(f"{scratch}/in/part0")
 
     def stream(build, name):
-        clicks = parsed_clicks(click_source(spark, f"{scratch}/in/*", file_glob="*.parquet"), "15 seconds")
+        clicks = parsed_clicks(click_source(spark, f"{scratch}/in/*"), "15 seconds")
         q = append_to_table(build(clicks), f"{scratch}/{name}", f"{scratch}/{name}_ckpt")
         q.awaitTermination()
         return spark.read.parquet(f"{scratch}/{name}").where(F.col("host") != "sentinel.example")
@@ -125,3 +125,28 @@ def test_stream_window_jobs_agree_with_backfills(spark, test_data_dir):
         latest = max(k[0] for k in batch)
         closed = {k for k in batch if k[0] + dt.timedelta(minutes=5) <= latest - dt.timedelta(seconds=15)}
         assert closed <= set(streamed)
+
+
+def test_a_table_of_several_files_streams_like_a_single_file(spark, test_data_dir, scratch):
+    from strata.streaming.clicks import click_table
+
+    data_dir = os.path.join(test_data_dir, "sf0.001")
+    rows = spark.read.parquet(f"{data_dir}/web_events.parquet")
+    rows.repartition(4).write.parquet(f"{scratch}/several/web_events.parquet")
+    for n, folder in enumerate((data_dir, f"{scratch}/several")):
+        query = append_to_table(click_table(spark, folder), f"{scratch}/copy{n}", f"{scratch}/checkpoint{n}")
+        query.awaitTermination()
+        assert spark.read.parquet(f"{scratch}/copy{n}").count() == rows.count()
+
+
+def test_a_new_checkpoint_keeps_what_was_delivered(spark, test_data_dir, scratch):
+    from strata.streaming.clicks import click_table
+
+    data_dir = os.path.join(test_data_dir, "sf0.001")
+    geo = spark.read.parquet(f"{data_dir}/ip_geo.parquet")
+    counts = []
+    for checkpoint in ("first", "second", "second"):  # the third run has nothing new to read
+        deliver_enriched(click_table(spark, data_dir), geo, f"{scratch}/json", f"{scratch}/table", f"{scratch}/bad",
+                         f"{scratch}/{checkpoint}").awaitTermination()
+        counts.append(spark.read.parquet(f"{scratch}/table").count())
+    assert counts[0] > 0 and counts[1:] == [2 * counts[0], 2 * counts[0]]
