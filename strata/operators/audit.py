@@ -109,9 +109,9 @@ def backfill_audit_publish(spark: SparkSession, rows: DataFrame, staging: str, p
                            tolerance: float = 0.1) -> DataFrame:
     """Write-audit-publish every date of ``rows`` in date order, in a constant number of jobs.
 
-    Production starts from what ``production`` holds for dates outside ``rows``
-    (normally nothing).  Day D is audited against production rows of D - ``lag_days``.
-    Those exist only if that day was published, and a published day holds
+    Day D is audited against production rows of D - ``lag_days``.  A date outside ``rows``
+    has those that ``production`` already holds.  A date in ``rows`` has them only if it is
+    published now, and a published day holds
     exactly its batch (duplicates fail the audit), so each day has two possible
     outcomes: audited against the batch of D - ``lag_days``, or against nothing.
     Both are computed for all days at once; which one applies is decided by a
@@ -128,7 +128,13 @@ def backfill_audit_publish(spark: SparkSession, rows: DataFrame, staging: str, p
         rows.select(*columns).write.insertInto(staging, overwrite=True)
     staged = spark.table(staging).join(rows.select(date).distinct(), date, "left_semi")
 
-    baseline = staged.select(key, value, F.date_add(date, lag_days).alias(date))
+    # what production holds a lag before the batch's dates, for days that the batch does not replace
+    days = staged.select(date).distinct()
+    before = materialize(spark.table(production).select(key, value, date)
+                         .join(days.select(F.date_sub(date, lag_days).alias(date)), date, "left_semi")
+                         .join(days, date, "left_anti"), "audit_baseline")
+    earlier = before.select(F.date_add(date, lag_days).alias(date)).distinct().withColumn("in_production", F.lit(True))
+    baseline = staged.select(key, value, date).unionByName(before).select(key, value, F.date_add(date, lag_days).alias(date))
     against_prev = (audit_change(staged.select(key, value, date), baseline, [date, key], value, tolerance)
                     .join(staged.select(date).distinct(), date, "left_semi")
                     .groupBy(date).agg(F.count(F.lit(1)).alias("f_prev")))
@@ -136,11 +142,13 @@ def backfill_audit_publish(spark: SparkSession, rows: DataFrame, staging: str, p
                     .where(F.col("__n") > 1).groupBy(date).agg(F.count(F.lit(1)).alias("f_none")))
     per_date = (staged.select(date).distinct()
                 .join(against_prev, date, "left").join(against_none, date, "left")
+                .join(earlier, date, "left")
                 .select(date, F.coalesce("f_prev", F.lit(0)).cast("bigint").alias("f_prev"),
-                        F.coalesce("f_none", F.lit(0)).cast("bigint").alias("f_none")))
+                        F.coalesce("f_none", F.lit(0)).cast("bigint").alias("f_none"),
+                        F.coalesce("in_production", F.lit(False)).alias("in_production")))
 
     chains = per_date.groupBy(F.pmod(F.unix_date(F.col(date)), F.lit(lag_days)).alias("__chain")).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(date).alias("d"), "f_prev", "f_none"))).alias("__days"))
+        F.sort_array(F.collect_list(F.struct(F.col(date).alias("d"), "f_prev", "f_none", "in_production"))).alias("__days"))
     out_type = "array<struct<d:date,flagged:bigint,published:boolean>>"
     start = F.struct(F.lit(None).cast("date").alias("last"), F.lit(False).alias("last_pub"),
                      F.array().cast(out_type).alias("out"))
@@ -148,7 +156,7 @@ def backfill_audit_publish(spark: SparkSession, rows: DataFrame, staging: str, p
     def step(acc, x):
         prev_published = F.coalesce(acc["last_pub"] & (F.date_add(acc["last"], lag_days) == x["d"]),
                                     F.lit(False))
-        flagged = F.when(prev_published, x["f_prev"]).otherwise(x["f_none"])
+        flagged = F.when(prev_published | x["in_production"], x["f_prev"]).otherwise(x["f_none"])
         item = F.struct(x["d"].alias("d"), flagged.alias("flagged"), (flagged == 0).alias("published"))
         return F.struct(x["d"].alias("last"), (flagged == 0).alias("last_pub"),
                         F.concat(acc["out"], F.array(item)).alias("out"))

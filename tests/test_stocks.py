@@ -66,3 +66,14 @@ def test_daily_path_equals_backfill_and_rerun_changes_nothing(spark, test_data_d
     assert not staged_left & set(published)
     dup = spark.table(production).groupBy("date", "ticker").count().where("count > 1").count()
     assert dup == 0
+
+
+def test_bulk_path_audits_against_days_already_in_production(spark, scratch):
+    staging, production = stocks.create_price_tables(spark, f"{scratch}/two_loads")
+    columns = spark.table(staging).columns
+    outcome = []
+    for day, close in ((dt.date(2024, 1, 5), 10.0), (dt.date(2024, 1, 12), 99.0)):  # invented prices
+        row = {"date": day, "ticker": "AAA", "high": close, "low": close, "open": close, "close": close, "volume": 1}
+        batch = spark.createDataFrame([tuple(row[c] for c in columns)], spark.table(staging).schema)
+        outcome += backfill_audit_publish(spark, batch, staging, production, "date", "ticker", "close").collect()
+    assert [(r.flagged_tickers, r.published) for r in outcome] == [(0, True), (1, False)]
