@@ -15,4 +15,4 @@ def parses_above(text: Column | str, minimum: float) -> Column:
 def first_token(text: Column | str, separator: str = " ") -> Column:
     """The text before the first ``separator`` (the whole text when there is none)."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.get(F.split(text, separator, -1), 0)
+    return F.substring_index(text, separator, 1)

@@ -140,10 +140,10 @@ def daily_hit_arrays(events: DataFrame, user: str, day: Column, run_date: dt.dat
                            F.lit(run_date).alias("date_partition"))
 
 
-def first_days_hits(hit_arrays: DataFrame, ds: dt.date, positions: int = 3) -> DataFrame:
-    """Sums of array positions 0..``positions``-1 per month within partition ``ds``;
+def first_days_hits(hit_arrays: DataFrame, ds: dt.date) -> DataFrame:
+    """Sums of the first three array positions per month within partition ``ds``;
     a missing position or NULL element counts 0."""
-    names = ["num_hits_first_day", "num_hits_second_day", "num_hits_third_day"][:positions]
+    names = ["num_hits_first_day", "num_hits_second_day", "num_hits_third_day"]
     rows = hit_arrays.where(F.col("date_partition") == F.lit(ds))
     sums = [F.sum(F.coalesce(F.get(F.col("hit_array"), i), F.lit(0))).cast("bigint").alias(n)
             for i, n in enumerate(names)]

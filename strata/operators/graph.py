@@ -39,7 +39,7 @@ def membership_edges(df: DataFrame, subject: str, subject_type: str, obj: str, o
 
 
 def pair_edges(df: DataFrame, group: str, member: str, side: str, measure: str,
-               same_type: str, other_type: str, rows_per_task: int = 100_000) -> DataFrame:
+               same_type: str, other_type: str) -> DataFrame:
     """Edges between members of the same group, aggregated over groups.
 
     Each unordered pair appears once per group with the higher member as subject.
@@ -47,31 +47,14 @@ def pair_edges(df: DataFrame, group: str, member: str, side: str, measure: str,
     non-NULL, otherwise ``other_type``.  Per (subject, object, type): the number
     of groups and each side's summed ``measure``.
 
-    Naming every pair of a group is the output itself, so the self-join cannot
-    be avoided; what is avoided is one task per group.  Groups larger than
-    ``rows_per_task`` are found with a partial aggregate (there are at most
-    rows / ``rows_per_task`` of them; Spark broadcasts that list when its measured
-    size allows and shuffles it otherwise), and each such group is split into
-    ``ceil(size / rows_per_task)`` slices: a member joins on the slice given by its
-    hash, while the other side of the group is copied to every slice.  Each pair
-    still meets exactly once.
+    Naming every pair of a group is the output itself, so the self-join cannot be avoided.
+    Both sides are plain shuffles on the group, whose large partitions Spark splits.
     """
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("__size"))
-    hot = (sizes.where(F.col("__size") > rows_per_task)
-           .select(group, F.ceil(F.col("__size") / rows_per_task).cast("int").alias("__slices")))
-    rows = (df.select(group, member, side, measure)
-            .join(hot, group, "left")
-            .withColumn("__slices", F.coalesce("__slices", F.lit(1))))
-    a = rows.select(F.col(group).alias("g"),
-                    F.pmod(F.xxhash64(member), F.col("__slices").cast("long")).alias("slice"),
-                    F.col(member).alias("s_id"), F.col(side).alias("s_side"),
-                    F.col(measure).alias("s_measure"))
-    b = rows.select(F.col(group).alias("g"),
-                    F.explode(F.sequence(F.lit(0).cast("long"), (F.col("__slices") - 1).cast("long")))
-                    .alias("slice"),
-                    F.col(member).alias("o_id"), F.col(side).alias("o_side"),
-                    F.col(measure).alias("o_measure"))
-    pairs = a.join(b, ["g", "slice"]).where(F.col("s_id") > F.col("o_id"))
+    def side_of(prefix: str) -> DataFrame:
+        return df.select(F.col(group).alias("g"), F.col(member).alias(f"{prefix}_id"),
+                         F.col(side).alias(f"{prefix}_side"), F.col(measure).alias(f"{prefix}_measure"))
+
+    pairs = side_of("s").join(side_of("o"), "g").where(F.col("s_id") > F.col("o_id"))
     same = F.coalesce(F.col("s_side") == F.col("o_side"), F.lit(False))
     typed = pairs.select("s_id", "o_id", "s_measure", "o_measure",
                          F.when(same, F.lit(same_type)).otherwise(F.lit(other_type)).alias("edge_type"))

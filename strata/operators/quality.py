@@ -66,7 +66,7 @@ def check_freshness(df: DataFrame, source: str, loaded_at: str, as_of: dt.dateti
                     warn_after: dt.timedelta, error_after: dt.timedelta) -> DataFrame:
     """Age of the newest row as one status row: pass, warn or error (error when empty)."""
     newest = df.agg(F.max(F.col(loaded_at).cast("timestamp")).alias("max_loaded_at"))
-    as_of_col = F.lit(as_of).cast("timestamp")
+    as_of_col = F.lit(as_of.isoformat(sep=" ")).cast("timestamp")  # read in the session's time zone, not the driver's
     age_seconds = F.unix_seconds(as_of_col) - F.unix_seconds(F.col("max_loaded_at"))
     status = (F.when(F.col("max_loaded_at").isNull(), F.lit("error"))
               .when(age_seconds > int(error_after.total_seconds()), F.lit("error"))

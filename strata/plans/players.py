@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from strata.functions.history import (last_over_first_ratio, longest_streak_above,
                                       max_adjacent_delta, mean_adjacent_delta, scoring_class)
+from strata.functions.values import parses_above
 from strata.operators.cumulative import (bounded_prepend, cumulate_step, history_spine,
                                          largest_non_null, latest_of)
 from strata.operators.scd import scd2_backfill, scd2_increment
@@ -153,7 +154,7 @@ def players_backfill(spark: SparkSession, data_dir: str, last: int = 2022) -> Da
         (latest["season"] == F.col("current_season")).alias("is_active"),
     )
     path = new_run_folder(spark, "players_backfill") + "/players"
-    write_table(out, path, partition_by=["current_season"])
+    write_partition(out, path, "current_season", season)
     return spark.read.parquet(path).select(*out.columns)
 
 
@@ -226,7 +227,7 @@ def player_history_stats(spark: SparkSession, data_dir: str, season: int = 2022)
         F.lit(season).cast("bigint").alias("current_season"),
     )
     path = new_run_folder(spark, "player_history_stats") + "/stats"
-    write_table(out, path, partition_by=["current_season"])
+    write_partition(out, path, "current_season", season)
     return read_partition(spark, path, "current_season", season).select(*out.columns)
 
 
@@ -254,7 +255,7 @@ def player_stats_map(spark: SparkSession, data_dir: str, season: int = 2022) ->
     out = agg.select("player_name", F.create_map(*entries).alias("statistics"),
                      F.lit(season).cast("int").alias("current_season"))
     path = new_run_folder(spark, "player_stats_map") + "/stats"
-    write_table(out, path, partition_by=["current_season"])
+    write_partition(out, path, "current_season", season)
     return read_partition(spark, path, "current_season", season).select(*out.columns)
 
 
@@ -507,3 +508,19 @@ SELECT player_name, MAP {
 } AS statistics, 2022 AS current_season
 FROM x
 """
+
+
+def draft_position_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many players each draft position brought, and how they scored; undrafted players are left out."""
+    position = F.trim("draft_number")
+    drafted = player_seasons(spark, data_dir).where(position.rlike("^[0-9]+$") & parses_above(position, 0))
+    return drafted.groupBy(position.cast("bigint").alias("draft_position")).agg(
+        F.count_distinct("player_name").alias("num_players"), F.count("*").alias("num_seasons"),
+        F.avg(F.col("pts").cast("double")).alias("avg_points"), F.max(F.col("pts").cast("double")).alias("best_points"))
+
+
+DRAFT_POSITION_OUTCOMES_SQL = """
+SELECT trim(draft_number)::BIGINT AS draft_position, count(DISTINCT player_name) AS num_players, count(*) AS num_seasons,
+       avg(pts::DOUBLE) AS avg_points, max(pts::DOUBLE) AS best_points
+FROM player_seasons WHERE regexp_full_match(trim(draft_number), '[0-9]+') AND trim(draft_number)::BIGINT > 0 GROUP BY 1
+"""

@@ -17,9 +17,10 @@ from strata.functions.time import parse_event_time, utc_date_of_event_time
 from strata.operators.clickstream import (RAW_EVENT_SCHEMA, daily_hit_arrays, first_days_hits,
                                           session_stats, sessionize, typed_events, window_counts)
 from strata.operators.experiments import Experiment, Variant, assign_variants
+from strata.functions.values import first_token
 from strata.session import new_run_folder
 from strata.sources.layout import clustered_write, file_stats, partitioned_write
-from strata.sources.tables import read_partition, read_table, write_table
+from strata.sources.tables import read_partition, read_table, write_partition, write_table
 
 
 def web_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +47,17 @@ def monthly_hit_rows(events: DataFrame, run_date: dt.date) -> DataFrame:
 
 def write_monthly_hit_arrays(events: DataFrame, run_date: dt.date, path: str) -> None:
     """Write the hit arrays into partition ``date_partition = run_date``, replacing only it."""
-    write_table(monthly_hit_rows(events, run_date), path, partition_by=["date_partition"])
+    write_partition(monthly_hit_rows(events, run_date), path, "date_partition", run_date.isoformat())
 
 
-def monthly_hit_arrays(spark: SparkSession, data_dir: str,
-                       run_date: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
-    """Each signed-in user's array of daily hit counts for the run date's month."""
-    path = new_run_folder(spark, "monthly_hit_arrays") + "/user_site_hits"
+def monthly_hit_arrays(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2024, 3, 31),
+                       target: str | None = None) -> DataFrame:
+    """Each signed-in user's array of daily hit counts for the run date's month.
+
+    ``target`` is a lasting table: a run replaces its own date's partition, also when that now
+    has no rows, and leaves the others.
+    """
+    path = target or new_run_folder(spark, "monthly_hit_arrays") + "/user_site_hits"
     write_monthly_hit_arrays(web_events(spark, data_dir), run_date, path)
     return read_partition(spark, path, "date_partition", run_date.isoformat()).select(
         "user_id", "month_start", "hit_array", "date_partition")
@@ -61,12 +66,26 @@ def monthly_hit_arrays(spark: SparkSession, data_dir: str,
 def monthly_site_hits(hit_arrays: DataFrame, ds: dt.date, target: str) -> DataFrame:
     """Sum the first three days' hits per month within partition ``ds`` of the hit arrays,
     overwriting only partition ``ds`` of ``target``."""
-    sums = first_days_hits(hit_arrays, ds).withColumn("ds", F.lit(ds))
-    write_table(sums, target, partition_by=["ds"])
+    write_partition(first_days_hits(hit_arrays, ds), target, "ds", ds.isoformat())
     spark = hit_arrays.sparkSession
     return read_partition(spark, target, "ds", ds.isoformat()).drop("ds")
 
 
+def client_program_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic by client program (first word of the user agent), to show what crawlers and scripts cause."""
+    events = web_events(spark, data_dir).select(F.upper(first_token("user_agent")).alias("program"), "ip")
+    programs = events.groupBy("program").agg(F.count("*").alias("num_events"), F.count_distinct("ip").alias("num_addresses"))
+    total = events.agg(F.count("*").alias("total"))  # one row
+    return programs.select("*", (F.col("num_events") / total.select("total").scalar()).cast("double").alias("event_share"))
+
+
+CLIENT_PROGRAM_TRAFFIC_SQL = """
+SELECT upper(split_part(user_agent, ' ', 1)) AS program, count(*) AS num_events, count(DISTINCT ip) AS num_addresses,
+       count(*) / (SELECT count(*) FROM web_events)::DOUBLE AS event_share
+FROM web_events GROUP BY 1
+"""
+
+
 # --- visitors and experiments ------------------------------------------------------------
 
 def visitor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +144,12 @@ def events_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.col("url").asc(), F.col("ip").asc())
 
 
-def events_partition_sorted(spark: SparkSession, data_dir: str, partitions: int = 10) -> DataFrame:
-    """Events hash-partitioned by host into ``partitions`` and sorted by time within each."""
+def events_partition_sorted(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """Events hash-partitioned by host and sorted by time within each partition.
+
+    The number of partitions is the session's shuffle width unless given.
+    """
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     events = web_events(spark, data_dir).select(
         "host", parse_event_time("event_time").alias("event_timestamp"), "url", "ip")
     return (events.repartition(partitions, "host").sortWithinPartitions("event_timestamp")

@@ -33,8 +33,7 @@ RECOMMENDED_CONF = {
 }
 
 
-def sized_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20,
-               max_partitions: int = 100_000) -> dict[str, str]:
+def sized_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Shuffle settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
 
     The initial shuffle width aims at ``target_partition_bytes`` of input per
@@ -45,7 +44,6 @@ def sized_conf(input_bytes: int, total_cores: int, target_partition_bytes: int =
     size them before the first run.
     """
     partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
-    partitions = min(partitions, max_partitions)
     return {
         **RECOMMENDED_CONF,
         "spark.sql.shuffle.partitions": str(partitions),

@@ -29,11 +29,11 @@ def clustered_write(df: DataFrame, path: str, partition_by: str, sort_by: Sequen
     per partition, each sorted by ``sort_by``.
 
     Rows are hash-distributed on (partition value, a slot in ``[0, files_per_partition)``
-    chosen from the leading sort key), so a partition value spreads over at most
+    chosen from the sort keys together), so a partition value spreads over at most
     that many tasks while the whole write still runs in parallel across values.
     """
     lead = [F.col(c) for c in sort_by if c != partition_by] or [F.lit(0)]
-    slot = F.pmod(F.xxhash64(lead[0]), F.lit(files_per_partition))
+    slot = F.pmod(F.xxhash64(*lead), F.lit(files_per_partition))
     (df.repartition(F.col(partition_by), slot)
      .sortWithinPartitions(*sort_by)
      .write.mode("overwrite").partitionBy(partition_by).parquet(path))

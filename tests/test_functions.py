@@ -56,5 +56,5 @@ def test_sized_conf_scales_with_input():
     small = sized_conf(10 << 20, total_cores=8)
     large = sized_conf(100 << 40, total_cores=8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
-    assert int(large["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert sized_conf(1 << 40, 64)["spark.sql.shuffle.partitions"] == "4096"

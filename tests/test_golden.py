@@ -148,17 +148,16 @@ def test_snapshot_merge_ignores_reloads(spark):
     assertDataFrameEqual(s3, expected)
 
 
-def test_pair_edges_split_large_groups_exactly_once(spark):
+def test_pair_edges_name_every_pair_exactly_once(spark):
     from strata.operators.graph import pair_edges
 
     rows = [(1, p, "A" if p % 2 else "B", float(p)) for p in range(1, 41)]  # one large game
     rows += [(2, 1, "A", 1.0), (2, 2, "A", None), (2, 3, None, 3.0)]
     df = spark.createDataFrame(rows, "game bigint, player bigint, team string, pts double")
     split = {tuple(r[:3]): tuple(r[3:]) for r in pair_edges(
-        df, "game", "player", "team", "pts", "same", "other", rows_per_task=7).collect()}
-    whole = {tuple(r[:3]): tuple(r[3:]) for r in pair_edges(
         df, "game", "player", "team", "pts", "same", "other").collect()}
-    assert split == whole
+    large = {(s, o, "same" if s % 2 == o % 2 else "other") for s in range(1, 41) for o in range(1, s)}
+    assert set(split) == large | {(2, 1, "same"), (3, 2, "other"), (3, 1, "other")}
     assert sum(v[0] for v in split.values()) == 40 * 39 // 2 + 3
     assert split[(2, 1, "same")] == (1, None, 1.0)
     assert split[(3, 2, "other")] == (2, 6.0, 2.0)

@@ -18,6 +18,8 @@ CASES = [
     (games.top_player_games, games.TOP_PLAYER_GAMES_SQL),
     (web.monthly_hit_arrays, web.MONTHLY_HIT_ARRAYS_SQL),
     (web.visitor_ids, web.VISITOR_IDS_SQL),
+    (web.client_program_traffic, web.CLIENT_PROGRAM_TRAFFIC_SQL),
+    (players.draft_position_outcomes, players.DRAFT_POSITION_OUTCOMES_SQL),
     (web.experiment_assignment, web.EXPERIMENT_ASSIGNMENT_SQL),
     (web.experiment_conversions, web.EXPERIMENT_CONVERSIONS_SQL),
     (web.events_sorted, web.EVENTS_SORTED_SQL),
