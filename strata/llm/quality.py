@@ -98,7 +98,7 @@ def _improve(weights: np.ndarray, trusted: np.ndarray, prior: float, turn: int):
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in text_slices(batch, size=2 << 20):
+        for rows in text_slices(batch):
             table = describe(rows["text"]).astype(np.float16)
             yield pa.RecordBatch.from_arrays([rows["id"], pa.array([row.tobytes() for row in table], pa.binary())],
                                              names=["id", "features"])
@@ -146,7 +146,7 @@ def keep_good_texts(docs: DataFrame, labels: DataFrame, least: float = 0.3, id_c
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        slices = text_slices(pa.RecordBatch.from_arrays([texts], names=["text"]), size=2 << 20)
+        slices = text_slices(pa.RecordBatch.from_arrays([texts], names=["text"]))
         parts = [_probability(describe(rows["text"]), weights) for rows in slices]
         return pa.array(reduce(lambda a, b: np.concatenate([a, b]), parts, np.zeros(0)))
 

@@ -31,7 +31,7 @@ from strata.llm.word_arrays import text_slices
 from strata.llm.word_memo import WordMemo
 
 SPACE = "▁"
-KNOWN_PAIRS = 600_000  # pairs of pieces that are remembered before starting afresh
+KNOWN_PAIRS = 300_000  # pairs of pieces that are remembered before starting afresh
 STEP = 64  # positions between two looks for a common boundary
 
 

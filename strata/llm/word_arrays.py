@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
-HASH_BLOCK = 1 << 20
+HASH_BLOCK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -113,9 +113,9 @@ def windows_within(bounds: np.ndarray, n_words: int, width: int) -> np.ndarray:
     return within
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about ``size`` bytes of text, to bound the memory of array work."""
-    _, offsets = text_bytes(batch[column])
+    offsets = np.cumsum([0, *pc.fill_null(pc.binary_length(batch[column]), 0).to_pylist()])
     start = 0
     while start < len(batch):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from strata.llm.word_arrays import text_bytes, word_hashes
 
-KNOWN_WORDS = 1_000_000  # words remembered before starting afresh, about 130 bytes each
+KNOWN_WORDS = 600_000  # words remembered before starting afresh, about 130 bytes each
 _FIRST = np.uint64(0x5BD1E9955BD1E995)
 
 
