@@ -12,11 +12,13 @@ Sketches are cut into ``BANDS`` bands of ``ROWS`` coordinates, and documents tha
 are compared:
 
 1. documents with equal sets are one class and only its first document goes on;
-2. within a band each document is paired with its most similar predecessor, the pairs are
-   verified on the full sets, and the links are joined into components;
+2. a band is dealt into cells of about ``BLOCK`` documents, each document is paired with its
+   most similar predecessor in the cell, the pairs are verified on the full sets, and the links
+   are joined into components;
 3. documents of one band that are still in different components, but agree often enough that
-   their sets may be similar, are verified as well, where the band's sets have been gathered,
-   so pairs that turn out to be unlike never become rows.
+   their sets may be similar, are verified as well: those outside the band's main component
+   visit all of its cells.  Sketches tell which documents have such a partner, only their sets
+   are gathered, and pairs that turn out to be unlike never become rows.
 
 So a large family of near copies costs about one comparison a member, while a link between
 different texts is only lost if no band is shared: 2 in 10 million at a similarity of 0.8.
@@ -111,14 +113,14 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], names=["id", "n_shingles", "set_digest", "bands", "sketch", "shingles"])
 
 
-def _band_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each band with several documents, from rows sorted by band."""
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each cell with several documents, from rows sorted by band and cell."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         rest = table if rest is None else pa.concat_tables([rest, table])
-        band = rest["band"].to_numpy()
-        heads = np.flatnonzero(np.concatenate([[True], band[1:] != band[:-1]]))
+        band, cell = rest["band"].to_numpy(), rest["cell"].to_numpy()
+        heads = np.flatnonzero(np.concatenate([[True], (band[1:] != band[:-1]) | (cell[1:] != cell[:-1])]))
         yield from (rest.slice(i, j - i) for i, j in zip(heads[:-1], heads[1:]) if j > i + 1)
         rest = rest.slice(heads[-1])
     if rest is not None and len(rest) > 1:
@@ -136,17 +138,16 @@ def _pairs(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 
 
 def _nearest_predecessors(least: int):
-    """Pair each document of a band with the most similar of those before it in its block."""
+    """Pair each document of a cell with the most similar of those before it."""
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
-        for table in _band_groups(batches):
+        for table in _cells(batches):
             ids, rows = table["id"].to_numpy(), _sketch_rows(table)
             for i in range(1, len(ids)):
-                low = i - i % BLOCK if i % BLOCK else i - BLOCK  # a block's first document looks at the block before
-                agree = (rows[low:i] == rows[i]).sum(axis=1)
+                agree = (rows[:i] == rows[i]).sum(axis=1)
                 best = int(agree.argmax())
                 if agree[best] >= least:
-                    found.append((ids[i:i + 1], ids[low + best:low + best + 1]))
+                    found.append((ids[i:i + 1], ids[best:best + 1]))
             if len(found) > 50_000:
                 yield _pairs(found)
                 found = []
@@ -161,37 +162,53 @@ def _common(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return np.add.reduceat((own[place] == values).astype(np.int64), np.cumsum([0, *map(len, others[:-1])]))
 
 
-def _across_components(least: int, percent: int):
-    """Links between documents of a band that are in different components.
+def _partners(table: pa.Table, least: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of a cell to be compared: one outside the band's main component, and its likely partners.
 
-    Two documents are compared in the first band that they share.
+    Partners are at home in the cell, in another component, and share no earlier band.
     """
+    ids, components, rows = table["id"].to_numpy(), table["component"].to_numpy(), _sketch_rows(table)
+    main, at_home = table["is_main"].to_numpy(), table["is_home"].to_numpy()
+    bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    here = int(np.flatnonzero(bands[0] == table["band"][0].as_py())[0])
+    for i in np.flatnonzero(~main):  # documents of the main component only meet the others
+        near = np.flatnonzero(at_home & (components != components[i]) & (main | (ids < ids[i])))
+        near = near[(rows[near] == rows[i]).sum(axis=1) >= least]
+        near = near[~(bands[near, :here] == bands[i, :here]).any(axis=1)]
+        if len(near):
+            yield int(i), near
+
+
+def _with_partners(least: int):
+    """Only the rows that have to be compared, so that few sets are gathered."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _cells(batches):
+            wanted = np.zeros(len(table), bool)
+            for i, near in _partners(table, least):
+                wanted[i] = wanted[near] = True
+            yield from table.filter(pa.array(wanted)).to_batches()
+    return keep
+
+
+def _across_components(least: int, percent: int):
+    """Links between documents of a band that are in different components."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _band_groups(batches):
-            ids, components, rows = table["id"].to_numpy(), table["component"].to_numpy(), _sketch_rows(table)
-            bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
-            here = int(np.flatnonzero(bands[0] == table["band"][0].as_py())[0])
+        for table in _cells(batches):
+            ids, packed, found = table["id"].to_numpy(), table["shingles"], []
             sets: dict[int, np.ndarray] = {}
-            packed = table["shingles"]
 
             def members(n: int) -> np.ndarray:
                 if n not in sets:
                     sets[n] = unpacked_steps(packed[n].as_buffer())
                 return sets[n]
 
-            _, index, sizes = np.unique(components, return_inverse=True, return_counts=True)
-            largest, found = index == sizes.argmax(), []
-            for i in np.flatnonzero(~largest):  # the largest component's documents only meet the others
-                near = np.flatnonzero((components != components[i]) & (largest | (np.arange(len(ids)) < i)))
-                near = near[(rows[near] == rows[i]).sum(axis=1) >= least]
-                near = near[~(bands[near, :here] == bands[i, :here]).any(axis=1)]
+            for i, near in _partners(table, least):
                 for some in np.split(near, range(BLOCK, len(near), BLOCK)):
-                    if len(some):
-                        others, own = [members(n) for n in some.tolist()], members(int(i))
-                        common = _common(own, others)
-                        union = len(own) + np.array([len(x) for x in others]) - common
-                        similar = some[100 * common >= percent * union]
-                        found.append((np.full(len(similar), ids[i]), ids[similar]))
+                    others, own = [members(n) for n in some.tolist()], members(i)
+                    common = _common(own, others)
+                    union = len(own) + np.array([len(x) for x in others]) - common
+                    similar = some[100 * common >= percent * union]
+                    found.append((np.full(len(similar), ids[i]), ids[similar]))
             if found:
                 yield _pairs(found)
     return link
@@ -214,7 +231,7 @@ def _rows_of(described: DataFrame, ids: DataFrame) -> DataFrame:
     ids = stored(ids.distinct(), "some-ids")
     half = half_size(ids.count())
     slots = stored(filter_pages(ids, "id", half), "id-slots")
-    return mark_found(described, "id", slots, half, "is_wanted").where("is_wanted")
+    return mark_found(described, "id", slots, half, "is_wanted").where("is_wanted").drop("is_wanted")
 
 
 def _verified(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
@@ -247,21 +264,34 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
                      .agg(F.min("id").alias("first_id")), "equal-sets")
     first = classes.select(F.col("first_id").alias("id"))
     bands = described.select("id", F.explode("bands").alias("band")).join(first, "id", "left_semi")
-    crowded = stored(bands.groupBy("band").count().where("count > 1").select("band"), "shared-bands")
-    shared = stored(bands.join(crowded, "band"), "band-members")
-
-    def by_band(members: DataFrame, *columns: str) -> DataFrame:
+    crowded = stored(bands.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("lead")).where("n > 1")
+                     .select("band", "lead", F.ceil(F.col("n") / BLOCK).cast("int").alias("cells")), "shared-bands")
+    home = F.pmod(F.xxhash64("id"), "cells").cast("int")
+    shared = stored(bands.join(crowded, "band").select("band", home.alias("cell"), "id", "cells"), "band-members")
+    # The first document of a large band visits all of its cells and so holds them together.
+    leads = (crowded.where("cells > 1").select("band", F.col("lead").alias("id"), "cells", F.explode(
+        F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell")).where(F.col("cell") != home))
+
+    def by_cell(members: DataFrame, *columns: str) -> DataFrame:
         rows = members.join(_rows_of(described.select("id", *columns), members.select("id")), "id")
-        return rows.repartition("band").sortWithinPartitions("band", "id")
+        return rows.repartition("band", "cell").sortWithinPartitions("band", "cell", "id")
 
-    near = by_band(shared, "sketch").mapInArrow(_nearest_predecessors(least), "a long, b long").distinct()
+    near = by_cell(shared.unionByName(leads).drop("cells"), "sketch").mapInArrow(
+        _nearest_predecessors(least), "a long, b long").distinct()
     links = stored(_verified(stored(near, "near-pairs"), described, percent), "near-links")
     labelled = stored(shared.join(connected_components(links), "id", "left")
-                      .select("band", "id", F.coalesce("component", "id").alias("component")), "band-components")
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = stored(mixed.where("low < high").select("band"), "mixed-bands")
-    more = by_band(labelled.join(mixed, "band"), "sketch", "bands", "shingles").mapInArrow(
-        _across_components(least, percent), "a long, b long")
+                      .withColumn("component", F.coalesce("component", "id")), "band-components")
+    sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
+    mixed = stored(sizes.groupBy("band").agg(F.count("*").alias("components"), F.max_by(
+        "component", F.struct("n", "component")).alias("main")).where("components > 1").select("band", "main"), "mixed-bands")
+    is_main = F.col("component") == F.col("main")
+    visited = F.when(is_main, F.array("cell")).otherwise(F.sequence(F.lit(0), F.col("cells") - 1))
+    visits = (labelled.join(mixed, "band").select("band", "id", "component", is_main.alias("is_main"),
+                                                  F.col("cell").alias("home"), F.explode(visited).alias("cell"))
+              .withColumn("is_home", F.col("cell") == F.col("home")).drop("home"))
+    described_visits = by_cell(visits, "sketch", "bands")
+    unsure = stored(described_visits.mapInArrow(_with_partners(least), described_visits.schema), "unsure-members")
+    more = by_cell(unsure, "shingles").mapInArrow(_across_components(least, percent), "a long, b long")
     component = stored(connected_components(links.unionByName(more)), "components")
     return (described.select("id", "n_shingles", "set_digest").join(classes, "set_digest", "left")
             .select("id", "n_shingles", F.coalesce("first_id", "id").alias("first_id"))
