@@ -263,7 +263,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
     classes = stored(described.where("set_digest is not null").groupBy("set_digest")
                      .agg(F.min("id").alias("first_id")), "equal-sets")
     first = classes.select(F.col("first_id").alias("id"))
-    bands = described.select("id", F.explode("bands").alias("band")).join(first, "id", "left_semi")
+    bands = stored(described.select("id", "bands").join(first, "id", "left_semi"), "set-bands").select(
+        "id", F.explode("bands").alias("band"))
     crowded = stored(bands.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("lead")).where("n > 1")
                      .select("band", "lead", F.ceil(F.col("n") / BLOCK).cast("int").alias("cells")), "shared-bands")
     home = F.pmod(F.xxhash64("id"), "cells").cast("int")
