@@ -216,6 +216,24 @@ def order_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_metrics(fact, approximate=True)
 
 
+def sales_by_customer_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales by the country each customer had when they ordered.
+
+    Orders that predate their customer's first version, or have no known customer, count
+    under a NULL country, like customers with an unknown country code.
+    """
+    fact = build_fact(read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "raw_payments"))
+    versions = customer_dimension(customer_versions(read_table(spark, data_dir, "raw_customers")),
+                                  read_table(spark, data_dir, "country_codes"))
+    versions = versions.select(F.col("id").alias("user_id"), "country_name", "valid_from", "valid_to")
+    at_order = ((fact["user_id"] == versions["user_id"]) & (versions["valid_from"] <= fact["order_date"])
+                & (versions["valid_to"].isNull() | (fact["order_date"] < versions["valid_to"])))
+    sales = fact.join(versions, at_order, "left")
+    return sales.groupBy(F.trunc("order_date", "month").alias("order_month"), "country_name").agg(
+        F.count("*").alias("order_count"), F.count_distinct(fact["user_id"]).alias("customers"),
+        F.sum("amount").cast("decimal(18,2)").alias("order_total"))
+
+
 def orders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per calendar day from the first to the last order date, 0 on days without orders.
 
@@ -624,3 +642,11 @@ spine AS (
 SELECT s.date_day, count(f.id) AS num_orders FROM spine s LEFT JOIN fact f ON f.order_date = s.date_day
 GROUP BY s.date_day
 """
+
+SALES_BY_CUSTOMER_COUNTRY_SQL = "WITH " + _FACT_SQL + "," + _VERSIONS_SQL + """
+SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS order_month, d.country_name, count(*) AS order_count,
+       count(DISTINCT f.user_id) AS customers, CAST(sum(f.amount) AS DECIMAL(18,2)) AS order_total
+FROM fact f LEFT JOIN dim d ON d.id = f.user_id AND d.valid_from <= f.order_date
+  AND (d.valid_to IS NULL OR f.order_date < d.valid_to)
+GROUP BY ALL
+"""

@@ -18,7 +18,7 @@ from strata.operators.clickstream import (RAW_EVENT_SCHEMA, daily_hit_arrays, fi
                                           session_stats, sessionize, typed_events, window_counts)
 from strata.operators.experiments import Experiment, Variant, assign_variants
 from strata.functions.values import first_token
-from strata.session import new_run_folder
+from strata.session import materialize, new_run_folder
 from strata.sources.layout import clustered_write, file_stats, partitioned_write
 from strata.sources.tables import read_partition, read_table, write_partition, write_table
 
@@ -86,6 +86,28 @@ FROM web_events GROUP BY 1
 """
 
 
+def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which share of the users first seen on a day is active again on each later day.
+
+    Clicks shuffle once, reduced to each user's set of active days; all that follows has at
+    most one row for each pair of days.
+    """
+    active = web_events(spark, data_dir).select("user_id", utc_date_of_event_time("event_time").alias("day"))
+    users = (active.where(F.col("user_id").isNotNull() & F.col("day").isNotNull())
+             .groupBy("user_id").agg(F.collect_set("day").alias("days")))
+    visits = users.select(F.array_min("days").alias("cohort_date"), F.explode("days").alias("day"))
+    returns = materialize(visits.groupBy("cohort_date", F.date_diff("day", "cohort_date").alias("day_number"))
+                          .agg(F.count("*").alias("active_users")), "user_returns")
+    last = returns.select(F.max(F.date_add("cohort_date", F.col("day_number"))).alias("last_day"))
+    cohorts = returns.where("day_number = 0").select(
+        "cohort_date", F.col("active_users").alias("cohort_size"),
+        F.explode(F.sequence(F.lit(0), F.date_diff(last.scalar(), "cohort_date"))).alias("day_number"))
+    counted = cohorts.join(returns, ["cohort_date", "day_number"], "left").withColumn(
+        "active_users", F.coalesce("active_users", F.lit(0)).cast("long"))
+    return counted.select("cohort_date", "day_number", "cohort_size", "active_users",
+                          (F.col("active_users") / F.col("cohort_size")).cast("double").alias("retention_rate"))
+
+
 # --- visitors and experiments ------------------------------------------------------------
 
 def visitor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,3 +399,17 @@ EVENTS_SORTED_SQL = "WITH " + _PARSED_SQL + """
 SELECT host, event_timestamp, url, ip FROM parsed
 ORDER BY host, event_timestamp DESC NULLS FIRST, url, ip
 """
+
+USER_RETENTION_COHORTS_SQL = "WITH " + _PARSED_SQL + """,
+active AS (SELECT DISTINCT user_id, CAST(event_timestamp AS DATE) AS day FROM parsed
+           WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL),
+firsts AS (SELECT user_id, min(day) AS cohort_date FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_date, count(*) AS cohort_size FROM firsts GROUP BY cohort_date),
+grid AS (SELECT *, CAST(unnest(range(0, (SELECT max(day) FROM active) - cohort_date + 1)) AS INTEGER) AS day_number
+         FROM sizes)
+SELECT g.cohort_date, g.day_number, g.cohort_size, count(a.user_id) AS active_users,
+       count(a.user_id) / CAST(g.cohort_size AS DOUBLE) AS retention_rate
+FROM grid g JOIN firsts f USING (cohort_date)
+LEFT JOIN active a ON a.user_id = f.user_id AND a.day = g.cohort_date + g.day_number
+GROUP BY g.cohort_date, g.day_number, g.cohort_size
+"""

@@ -63,6 +63,8 @@ CASES = [
     (shop.fact_orders_test_suite, shop.FACT_ORDERS_TEST_SUITE_SQL),
     (shop.orders_payments_bucket_join, shop.ORDERS_PAYMENTS_BUCKET_JOIN_SQL),
     (shop.orders_per_day, shop.ORDERS_PER_DAY_SQL),
+    (shop.sales_by_customer_country, shop.SALES_BY_CUSTOMER_COUNTRY_SQL),
+    (web.user_retention_cohorts, web.USER_RETENTION_COHORTS_SQL),
     (games.player_vertices, games.PLAYER_VERTICES_SQL),
     (games.game_vertices, games.GAME_VERTICES_SQL),
     (actors.actors_backfill, actors.ACTORS_BACKFILL_SQL),
