@@ -29,8 +29,9 @@ def _slots(key: Column, half: int) -> list[Column]:
 def filter_pages(keys: DataFrame, key: str, half: int, least: int = 1) -> DataFrame:
     """The filter as (page, bits): slots that at least ``least`` rows set."""
     slots = keys.select(F.explode(F.array(*_slots(F.col(key), half))).alias("slot"))
-    used = slots.groupBy("slot").count().where(F.col("count") >= least)
-    return (used.groupBy(F.floor(F.col("slot") / PAGE).alias("page"))
+    if least > 1:
+        slots = slots.groupBy("slot").count().where(F.col("count") >= least)
+    return (slots.groupBy(F.floor(F.col("slot") / PAGE).alias("page"))
             .agg(F.bitmap_construct_agg(F.col("slot") % PAGE).alias("bits")))
 
 

@@ -191,10 +191,10 @@ def _with_partners(least: int):
 
 
 def _across_components(least: int, percent: int):
-    """Links between documents of a band that are in different components."""
+    """Pairs of components that similar documents of a band link."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _cells(batches):
-            ids, packed, found = table["id"].to_numpy(), table["shingles"], []
+            components, packed, found = table["component"].to_numpy(), table["shingles"], []
             sets: dict[int, np.ndarray] = {}
 
             def members(n: int) -> np.ndarray:
@@ -207,8 +207,8 @@ def _across_components(least: int, percent: int):
                     others, own = [members(n) for n in some.tolist()], members(i)
                     common = _common(own, others)
                     union = len(own) + np.array([len(x) for x in others]) - common
-                    similar = some[100 * common >= percent * union]
-                    found.append((np.full(len(similar), ids[i]), ids[similar]))
+                    linked = np.unique(components[some[100 * common >= percent * union]])
+                    found.append((np.full(len(linked), components[i]), linked))
             if found:
                 yield _pairs(found)
     return link
@@ -226,17 +226,21 @@ def _are_similar(percent: int):
     return keep
 
 
-def _rows_of(described: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of some documents, and few others, so that a join with ``ids`` need not shuffle all sets."""
-    ids = stored(ids.distinct(), "some-ids")
-    half = half_size(ids.count())
-    slots = stored(filter_pages(ids, "id", half), "id-slots")
-    return mark_found(described, "id", slots, half, "is_wanted").where("is_wanted").drop("is_wanted")
+def _id_filter(ids: DataFrame) -> tuple[DataFrame, int]:
+    """A Bloom filter of some documents' ids."""
+    half = half_size(ids.distinct().count())
+    return stored(filter_pages(ids, "id", half), "id-slots"), half
+
+
+def _rows_of(described: DataFrame, id_filter: tuple[DataFrame, int]) -> DataFrame:
+    """The rows of the filter's documents, and few others, so that a join with them need not shuffle all sets."""
+    return mark_found(described, "id", *id_filter, "is_wanted").where("is_wanted").drop("is_wanted")
 
 
 def _verified(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
-    sets = _rows_of(described.select("id", "n_shingles", "shingles"), pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    sets = _rows_of(described.select("id", "n_shingles", "shingles"),
+                    _id_filter(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
 
     def side(key: str, name: str) -> DataFrame:
         return sets.select(F.col("id").alias(key), F.col("shingles").alias(name), F.col("n_shingles").alias(f"n_{key}"))
@@ -273,14 +277,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
     leads = (crowded.where("cells > 1").select("band", F.col("lead").alias("id"), "cells", F.explode(
         F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell")).where(F.col("cell") != home))
 
-    def by_cell(members: DataFrame, *columns: str) -> DataFrame:
-        rows = members.join(_rows_of(described.select("id", *columns), members.select("id")), "id")
+    def by_cell(members: DataFrame, id_filter: tuple[DataFrame, int], *columns: str) -> DataFrame:
+        rows = members.join(_rows_of(described.select("id", *columns), id_filter), "id")
         return rows.repartition("band", "cell").sortWithinPartitions("band", "cell", "id")
 
-    near = by_cell(shared.unionByName(leads).drop("cells"), "sketch").mapInArrow(
+    in_bands = _id_filter(shared.select("id"))
+    near = by_cell(shared.unionByName(leads).drop("cells"), in_bands, "sketch").mapInArrow(
         _nearest_predecessors(least), "a long, b long").distinct()
     links = stored(_verified(stored(near, "near-pairs"), described, percent), "near-links")
-    labelled = stored(shared.join(connected_components(links), "id", "left")
+    linked = connected_components(links)
+    labelled = stored(shared.join(linked, "id", "left")
                       .withColumn("component", F.coalesce("component", "id")), "band-components")
     sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
     mixed = stored(sizes.groupBy("band").agg(F.count("*").alias("components"), F.max_by(
@@ -290,10 +296,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
     visits = (labelled.join(mixed, "band").select("band", "id", "component", is_main.alias("is_main"),
                                                   F.col("cell").alias("home"), F.explode(visited).alias("cell"))
               .withColumn("is_home", F.col("cell") == F.col("home")).drop("home"))
-    described_visits = by_cell(visits, "sketch", "bands")
+    described_visits = by_cell(visits, in_bands, "sketch", "bands")
     unsure = stored(described_visits.mapInArrow(_with_partners(least), described_visits.schema), "unsure-members")
-    more = by_cell(unsure, "shingles").mapInArrow(_across_components(least, percent), "a long, b long")
-    component = stored(connected_components(links.unionByName(more)), "components")
+    merged = connected_components(by_cell(unsure, _id_filter(unsure.select("id")), "shingles").mapInArrow(
+        _across_components(least, percent), "a long, b long"))
+    # A merged component may be a single document that had no link before.
+    alone = merged.select("id", F.col("id").alias("component"))
+    component = stored(linked.unionByName(alone).distinct().join(
+        merged.select(F.col("id").alias("component"), F.col("component").alias("whole")), "component", "left")
+        .select("id", F.coalesce("whole", "component").alias("component")), "components")
     return (described.select("id", "n_shingles", "set_digest").join(classes, "set_digest", "left")
             .select("id", "n_shingles", F.coalesce("first_id", "id").alias("first_id"))
             .join(component.withColumnRenamed("id", "first_id"), "first_id", "left")
