@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.json import json_object
 from strata.operators.graph import (EDGE_COLUMNS, build_vertices, membership_edges,
                                     pair_edges)
 from strata.operators.relational import keep_one_per_key
@@ -17,6 +18,9 @@ from strata.session import new_run_folder
 from strata.sources.tables import read_table, write_table
 
 
+EDGE_TYPES = ["plays_in", "plays_on", "shares_team", "plays_against"]
+
+
 def game_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "game_details")
 
@@ -110,6 +114,49 @@ def game_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
         "teams": F.col("teams")})
 
 
+def _graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players, games and teams; a team known from box scores alone has only its abbreviation."""
+    teams = team_vertices(spark, data_dir)
+    unlisted = (game_details(spark, data_dir).groupBy("team_id").agg(F.min("team_abbreviation").alias("abbreviation"))
+                .join(teams.select(F.col("identifier").alias("team_id")), "team_id", "left_anti"))
+    return (player_vertices(spark, data_dir).unionByName(game_vertices(spark, data_dir)).unionByName(teams)
+            .unionByName(build_vertices(unlisted, "team_id", "team", {"abbreviation": F.col("abbreviation")})))
+
+
+def _graph_edges(details: DataFrame) -> DataFrame:
+    """All edges of the graph, one for each pair of vertices and edge type."""
+    # The most points, then the first team name: the smallest key when points count down and NULL comes last.
+    rank = F.struct(F.coalesce(-F.col("pts"), F.lit(float("inf"))), "team_abbreviation")
+    scores = details.groupBy("game_id", "player_id").agg(
+        F.min_by(F.struct("pts", "team_abbreviation"), rank).alias("score")).select("game_id", "player_id", "score.*")
+    plays_in = membership_edges(scores, "player_id", "player", "game_id", "game", "plays_in", {
+        "pts": F.col("pts"), "team_abbreviation": F.col("team_abbreviation")})
+    teams = details.groupBy("player_id", "team_id").agg(F.count_distinct("game_id").alias("num_games"))
+    plays_on = membership_edges(teams, "player_id", "player", "team_id", "team", "plays_on", {
+        "num_games": F.col("num_games")})
+    pairs = pair_edges(scores, "game_id", "player_id", "team_abbreviation", "pts", "shares_team", "plays_against")
+    between = pairs.select(
+        "subject_identifier", F.lit("player").alias("subject_type"), "object_identifier",
+        F.lit("player").alias("object_type"), "edge_type", json_object(**{
+            name: F.col(name) for name in ("num_games", "subject_points", "object_points")}).alias("properties"))
+    return plays_in.unionByName(plays_on).unionByName(between)
+
+
+def game_graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the vertices and edges of players, games and teams; return how connected each vertex is."""
+    folder = new_run_folder(spark, "game_graph")
+    write_table(_graph_vertices(spark, data_dir), f"{folder}/vertices")
+    write_table(_graph_edges(game_details(spark, data_dir).select(
+        "game_id", "player_id", "team_id", "team_abbreviation", "pts")), f"{folder}/edges")
+    ends = spark.read.parquet(f"{folder}/edges").select("edge_type", F.explode(F.array(*[
+        F.struct(F.col(f"{end}_identifier").alias("identifier"), F.col(f"{end}_type").alias("type"))
+        for end in ("subject", "object")])).alias("end"))
+    counts = ends.groupBy("end.identifier", "end.type").agg(*[
+        F.count_if(F.col("edge_type") == name).alias(name) for name in EDGE_TYPES])
+    vertices = spark.read.parquet(f"{folder}/vertices").select("identifier", "type")
+    return vertices.join(counts, ["identifier", "type"], "left").fillna(0, EDGE_TYPES)
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered under their names.
 
 _KEPT_BOX_SCORES_SQL = """
@@ -167,3 +214,23 @@ SELECT game_id AS identifier, 'game' AS type,
        'teams': array_to_string(list_sort(list_distinct(list(team_abbreviation))), ',')} AS properties
 FROM kept GROUP BY game_id
 """
+
+GAME_GRAPH_SQL = """
+WITH s AS (
+  SELECT game_id, player_id, team_abbreviation AS team FROM game_details
+  QUALIFY row_number() OVER (PARTITION BY game_id, player_id ORDER BY pts DESC NULLS LAST, team_abbreviation) = 1
+), pairs AS (
+  SELECT DISTINCT a.player_id AS a, b.player_id AS b, a.team = b.team AS same
+  FROM s a JOIN s b ON a.game_id = b.game_id AND a.player_id <> b.player_id
+), ends AS (
+  SELECT player_id AS identifier, 'player' AS type, 'plays_in' AS edge FROM s
+  UNION ALL SELECT game_id, 'game', 'plays_in' FROM s
+  UNION ALL SELECT player_id, 'player', 'plays_on' FROM (SELECT DISTINCT player_id, team_id FROM game_details)
+  UNION ALL SELECT team_id, 'team', 'plays_on' FROM (SELECT DISTINCT player_id, team_id FROM game_details)
+  UNION ALL SELECT a, 'player', CASE WHEN same THEN 'shares_team' ELSE 'plays_against' END FROM pairs
+  UNION ALL SELECT team_id, 'team', NULL FROM teams
+)
+SELECT identifier, type, count(*) FILTER (edge = 'plays_in') AS plays_in, count(*) FILTER (edge = 'plays_on') AS plays_on,
+       count(*) FILTER (edge = 'shares_team') AS shares_team, count(*) FILTER (edge = 'plays_against') AS plays_against
+FROM ends GROUP BY ALL
+"""

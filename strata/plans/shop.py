@@ -22,7 +22,7 @@ from strata.operators.quality import (ContractViolation, check_accepted_values,
                                       contract_report, outside_range, rule_report)
 from strata.operators.relational import latest_per_key
 from strata.operators.scd import snapshot_merge
-from strata.session import new_run_folder, new_table_name
+from strata.session import materialize, new_run_folder, new_table_name
 from strata.sources.tables import read_table, write_table
 
 # Accepted values of the staged tables' coded columns.
@@ -344,8 +344,8 @@ def enforce_fact_contract(fact: DataFrame, path: str, report_path: str) -> DataF
 
 def fact_orders_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-rule violations of the order fact's contract; the fact is written only if all pass."""
-    fact = build_fact(read_table(spark, data_dir, "raw_orders"),
-                      read_table(spark, data_dir, "raw_payments"))
+    fact = materialize(build_fact(read_table(spark, data_dir, "raw_orders"),
+                                  read_table(spark, data_dir, "raw_payments")), "order_fact")
     folder = new_run_folder(spark, "fact_orders_contract")
     try:
         enforce_fact_contract(fact, f"{folder}/fact_orders", f"{folder}/contract_report")
@@ -381,8 +381,8 @@ def fact_orders_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     The relationship test needs only the dimension's ids, which are the ids of
     the customer extracts, so the versions themselves are not built.
     """
-    fact = build_fact(read_table(spark, data_dir, "raw_orders"),
-                      read_table(spark, data_dir, "raw_payments"))
+    fact = materialize(build_fact(read_table(spark, data_dir, "raw_orders"),
+                                  read_table(spark, data_dir, "raw_payments")), "order_fact")
     customer_ids = read_table(spark, data_dir, "raw_customers").select("id")
     return fact_test_suite(fact, customer_ids)
 

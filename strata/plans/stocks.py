@@ -7,11 +7,13 @@ disappeared block the day from being published.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.audit import audit_change, backfill_audit_publish, row_count_audit
-from strata.session import new_run_folder, new_table_name
+from strata.session import materialize, new_run_folder, new_table_name
 from strata.sources.tables import read_table, write_table
 
 AUDIT_LAG_DAYS = 7
@@ -33,9 +35,12 @@ def weekly_audit(staged: DataFrame, production: DataFrame) -> DataFrame:
     return audit_change(staged.select("ticker", "close", "date"), baseline, ["date", "ticker"], "close")
 
 
-def create_price_tables(spark: SparkSession, folder: str) -> tuple[str, str]:
-    """Create staging and production price tables (partitioned by date) if absent."""
-    database = new_table_name("stock_wap")
+def create_price_tables(spark: SparkSession, folder: str, database: str | None = None) -> tuple[str, str]:
+    """Create staging and production price tables (partitioned by date) if absent.
+
+    Name a ``database`` to keep the tables between runs.
+    """
+    database = database or new_table_name("stock_wap")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}/warehouse'")
     names = []
     for table in ["staging", "production"]:
@@ -62,6 +67,31 @@ def stock_write_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/results")
 
 
+def _replace_day(rows: DataFrame, table: str, day: dt.date) -> None:
+    """Replace one date of a price table, also when the date now has no rows."""
+    spark = rows.sparkSession
+    columns = [c for c in spark.table(table).columns if c != "date"]
+    spark.sql(f"INSERT OVERWRITE {table} PARTITION (date = DATE'{day.isoformat()}') SELECT {', '.join(columns)} FROM {{rows}}",
+              rows=rows)
+
+
+def publish_price_day(prices: DataFrame, day: dt.date, staging: str, production: str) -> DataFrame:
+    """Stage one day's prices, audit them against production a week earlier, publish them if clean.
+
+    Returns the failing tickers with their flags.  If there are any, production stays as it was
+    and the day stays staged for inspection.  Running a day again changes nothing.
+    """
+    spark = prices.sparkSession
+    _replace_day(prices.where(F.col("date") == F.lit(day)), staging, day)
+    staged = spark.table(staging).where(F.col("date") == F.lit(day))
+    baseline = spark.table(production).where(F.col("date") == F.lit(day - dt.timedelta(days=AUDIT_LAG_DAYS)))
+    failing = materialize(audit_change(staged, baseline, ["ticker"], "close"), "failing_tickers")
+    if failing.isEmpty():
+        _replace_day(staged, production, day)
+        spark.sql(f"ALTER TABLE {staging} DROP IF EXISTS PARTITION (date = DATE'{day.isoformat()}')")
+    return failing
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered under their names.
 
 STOCK_ROW_COUNT_AUDIT_SQL = """

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.ids import md5_prefix_id, url_path
@@ -110,6 +110,109 @@ def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- visitors and experiments ------------------------------------------------------------
 
+# --- growth of the user base -----------------------------------------------------------------
+
+USER_STATES = ["new", "retained", "resurrected", "churned", "stale"]
+
+
+def _active_users(events: DataFrame) -> DataFrame:
+    """(user_id, activity_date) of signed-in users, each once."""
+    days = events.select("user_id", utc_date_of_event_time("event_time").alias("activity_date"))
+    return days.dropna().distinct()
+
+
+def _user_state(day: F.Column, active: F.Column, earlier: F.Column) -> F.Column:
+    """State on ``day`` of a user who is ``active`` or not and was last active on ``earlier`` (NULL: never)."""
+    was_active = earlier == F.date_sub(day, 1)
+    return (F.when(active & earlier.isNull(), "new").when(active & was_active, "retained")
+            .when(active, "resurrected").when(was_active, "churned").otherwise("stale"))
+
+
+def user_states(active: DataFrame) -> DataFrame:
+    """Every user's state on every date from their first active one to the last date of the table."""
+    by_user = Window.partitionBy("user_id").orderBy("activity_date")
+    last_day = active.select(F.max("activity_date").alias("last_day"))  # one row
+    until = F.coalesce(F.date_sub(F.lead("activity_date").over(by_user), 1), last_day.scalar())
+    spans = active.select("user_id", F.col("activity_date").alias("last_active_date"),
+                          F.lag("activity_date").over(by_user).alias("earlier"), until.alias("until"))
+    days = spans.select("*", F.explode(F.sequence("last_active_date", "until")).alias("activity_date"))
+    is_active = F.col("activity_date") == F.col("last_active_date")
+    earlier = F.when(is_active, F.col("earlier")).otherwise(F.col("last_active_date"))
+    return days.select("user_id", "last_active_date", _user_state(F.col("activity_date"), is_active, earlier).alias("state"),
+                       "activity_date")
+
+
+def add_user_states(events: DataFrame, day: dt.date, target: str) -> None:
+    """Add one day to a table of user states, from the day before it and that day's clicks; replaces only that day."""
+    spark = events.sparkSession
+    today = _active_users(events).where(F.col("activity_date") == F.lit(day)).select("user_id", F.lit(True).alias("active"))
+    before = (spark.read.schema("user_id long, last_active_date date, state string, activity_date date").parquet(target)
+              .where(F.col("activity_date") == F.lit(day - dt.timedelta(days=1))).select("user_id", "last_active_date"))
+    active = F.coalesce("active", F.lit(False))
+    states = before.join(today, "user_id", "full").select(
+        "user_id", F.when(active, F.lit(day)).otherwise(F.col("last_active_date")).alias("last_active_date"),
+        _user_state(F.lit(day), active, F.col("last_active_date")).alias("state"))
+    write_partition(states, target, "activity_date", day.isoformat())
+
+
+def count_user_states(states: DataFrame) -> DataFrame:
+    """Users in each state per day."""
+    return states.groupBy("activity_date").agg(*[
+        F.count_if(F.col("state") == state).alias(f"{state}_users") for state in USER_STATES])
+
+
+def user_growth_accounting(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """New, retained, resurrected, churned and stale users per day.
+
+    The states lie in ``target``, partitioned by day; ``add_user_states`` adds later days to it.
+    """
+    path = target or new_run_folder(spark, "user_growth") + "/user_states"
+    states = user_states(materialize(_active_users(web_events(spark, data_dir)), "active_users"))
+    write_table(states.hint("rebalance", "activity_date"), path, partition_by=["activity_date"])
+    return count_user_states(spark.read.schema(states.schema).parquet(path))
+
+
+USER_GROWTH_ACCOUNTING_SQL = """
+WITH a AS (
+  SELECT DISTINCT user_id, event_time[:10]::DATE AS day FROM web_events WHERE user_id IS NOT NULL
+    AND regexp_full_match(event_time, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{3})?Z')
+), d AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM a),
+u AS (SELECT user_id, min(day) AS first_day FROM a GROUP BY user_id),
+s AS (
+  SELECT d.day, d.day = first_day AS is_new, t.day IS NOT NULL AS today, y.day IS NOT NULL AS yesterday
+  FROM d JOIN u ON first_day <= d.day LEFT JOIN a t ON t.user_id = u.user_id AND t.day = d.day
+  LEFT JOIN a y ON y.user_id = u.user_id AND y.day = d.day - 1
+)
+SELECT day AS activity_date, count(*) FILTER (is_new), count(*) FILTER (today AND yesterday),
+  count(*) FILTER (today AND NOT yesterday AND NOT is_new), count(*) FILTER (yesterday AND NOT today),
+  count(*) FILTER (NOT today AND NOT yesterday)
+FROM s GROUP BY day
+"""
+
+
+def site_daily_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Events, visitors, signed-in users, sessions and signups of every site per day.
+
+    Redelivered clicks count once.  A session counts on the day it began.  ``target`` is a
+    lasting table by date; a run replaces the dates that it has.
+    """
+    clicks = materialize(web_events(spark, data_dir).distinct().select(
+        "ip", "user_id", F.lower(F.trim("host")).alias("site"), parse_event_time("event_time").alias("event_timestamp"),
+        F.when(url_path("url") == "/signup_success", F.col("ip")).alias("signed_up"))
+        .where("event_timestamp is not null"), "site_clicks")
+    counts = clicks.groupBy(_utc_day("event_timestamp").alias("event_date"), "site").agg(
+        F.count("*").alias("events"), F.count_distinct("ip").alias("visitors"),
+        F.count_distinct("user_id").alias("signed_in_users"), F.count_distinct("signed_up").alias("signups"))
+    sessions = sessionize(clicks, ["ip", "site"], "event_timestamp").groupBy(
+        _utc_day("session_start").alias("event_date"), "site").agg(F.count("*").alias("sessions"))
+    report = counts.join(sessions, ["event_date", "site"], "left").select(
+        "event_date", "site", "events", "visitors", "signed_in_users",
+        F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"), "signups")
+    path = target or new_run_folder(spark, "site_daily_report") + "/site_days"
+    write_table(report, path, partition_by=["event_date"])
+    return spark.read.schema(report.schema).parquet(path).select(*report.columns)
+
+
 def visitor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable numeric id for every distinct client address."""
     ips = web_events(spark, data_dir).select("ip").where(F.col("ip").isNotNull()).distinct()
@@ -413,3 +516,14 @@ FROM grid g JOIN firsts f USING (cohort_date)
 LEFT JOIN active a ON a.user_id = f.user_id AND a.day = g.cohort_date + g.day_number
 GROUP BY g.cohort_date, g.day_number, g.cohort_size
 """
+
+SITE_DAILY_REPORT_SQL = "WITH " + _PARSED_SQL.replace("FROM web_events", "FROM (SELECT DISTINCT * FROM web_events)") + """,
+c AS (SELECT *, lower(trim(host)) AS site, event_timestamp::DATE AS event_date FROM parsed WHERE event_timestamp IS NOT NULL),
+s AS (
+  SELECT event_date, site, event_timestamp - lag(event_timestamp) OVER (PARTITION BY ip, site ORDER BY event_timestamp) AS gap
+  FROM c
+), n AS (SELECT event_date, site, count(*) FILTER (gap IS NULL OR gap > INTERVAL 5 MINUTE) AS sessions FROM s GROUP BY ALL)
+SELECT event_date, site, count(*) AS events, count(DISTINCT ip) AS visitors, count(DISTINCT user_id) AS signed_in_users,
+       any_value(sessions) AS sessions, count(DISTINCT ip) FILTER (split_part(url, '?', 1) = '/signup_success') AS signups
+FROM c JOIN n USING (event_date, site) GROUP BY ALL
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -18,14 +19,18 @@ def csv_scan(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
 
 def delimited_load(spark: SparkSession, path: str, schema: StructType, sep: str = "\t",
                    null_value: str = "\\N") -> DataFrame:
-    """Read headerless delimited lines into a declared schema; ``null_value`` reads as NULL.
+    """Read headerless delimited lines into a declared schema.
 
-    Malformed lines fail the read instead of being dropped silently.
+    Only a field that is exactly ``null_value`` is NULL.  Quotes, backslashes, spaces and
+    empty text have no special meaning and are kept.  A line with another number of fields,
+    or a value that does not fit its type, fails the read.
     """
-    return (spark.read.schema(schema).option("sep", sep).option("header", False)
-            .option("nullValue", null_value).option("mode", "FAILFAST")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    fields = F.split("value", f"\\Q{sep}\\E", -1)
+    whole = F.when(F.size(fields) == len(schema), fields).otherwise(
+        F.raise_error(F.concat(F.lit(f"expected {len(schema)} fields: "), "value")))
+    lines = spark.read.option("lineSep", "\n").text(path).select(whole.alias("fields"))
+    return lines.select(*[F.nullif(F.get("fields", F.lit(n)), F.lit(null_value)).cast(field.dataType).alias(field.name)
+                          for n, field in enumerate(schema)])
 
 
 def store_lookup(df: DataFrame, path: str) -> DataFrame:

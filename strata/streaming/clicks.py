@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.json import json_field
@@ -48,16 +49,27 @@ def click_table(spark: SparkSession, data_dir: str, files_per_batch: int = 1) ->
     return click_source(spark, f"{data_dir.rstrip('/')}/web_events.parque[t]", files_per_batch)
 
 
+def decoded_clicks(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Click records from the JSON bytes in ``value``, and the damaged records as they came.
+
+    Works on a stream and on a table.  A missing value, or one that is not a JSON object, is damaged.
+    """
+    schema = T.StructType([*RAW_EVENT_SCHEMA, T.StructField("damaged_text", T.StringType())])
+    parsed = records.withColumn("click", F.from_json(
+        F.col("value").cast("string"), schema, {"columnNameOfCorruptRecord": "damaged_text"}))
+    is_damaged = F.col("click").isNull() | F.col("click.damaged_text").isNotNull()
+    return (parsed.where(~is_damaged).select("click.*").drop("damaged_text"),
+            parsed.where(is_damaged).select(*records.columns))
+
+
 def kafka_click_source(spark: SparkSession, servers: str, topic: str,
                        starting_offsets: str = "latest", options: dict | None = None) -> DataFrame:
-    """Raw click records decoded from JSON messages of a Kafka topic."""
+    """Raw click records decoded from JSON messages of a Kafka topic; damaged ones are left out."""
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic).option("startingOffsets", starting_offsets))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    raw = reader.load()
-    return (raw.select(F.from_json(F.col("value").cast("string"), RAW_EVENT_SCHEMA).alias("r"))
-            .select("r.*"))
+    return decoded_clicks(reader.load())[0]
 
 
 def parsed_clicks(events: DataFrame, watermark: str = "15 seconds") -> DataFrame:

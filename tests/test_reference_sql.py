@@ -65,6 +65,9 @@ CASES = [
     (shop.orders_per_day, shop.ORDERS_PER_DAY_SQL),
     (shop.sales_by_customer_country, shop.SALES_BY_CUSTOMER_COUNTRY_SQL),
     (web.user_retention_cohorts, web.USER_RETENTION_COHORTS_SQL),
+    (web.user_growth_accounting, web.USER_GROWTH_ACCOUNTING_SQL),
+    (web.site_daily_report, web.SITE_DAILY_REPORT_SQL),
+    (games.game_graph_build, games.GAME_GRAPH_SQL),
     (games.player_vertices, games.PLAYER_VERTICES_SQL),
     (games.game_vertices, games.GAME_VERTICES_SQL),
     (actors.actors_backfill, actors.ACTORS_BACKFILL_SQL),

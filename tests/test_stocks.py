@@ -77,3 +77,22 @@ def test_bulk_path_audits_against_days_already_in_production(spark, scratch):
         batch = spark.createDataFrame([tuple(row[c] for c in columns)], spark.table(staging).schema)
         outcome += backfill_audit_publish(spark, batch, staging, production, "date", "ticker", "close").collect()
     assert [(r.flagged_tickers, r.published) for r in outcome] == [(0, True), (1, False)]
+
+
+def test_one_day_is_published_only_when_clean_and_can_run_again(spark, scratch):
+    staging, production = stocks.create_price_tables(spark, f"{scratch}/one_day")
+
+    def prices(day, *closes):  # invented prices
+        rows = [(day, f"T{n}", 1.0, 1.0, 1.0, close, 1) for n, close in enumerate(closes)]
+        return spark.createDataFrame(rows, "date date, ticker string, high float, low float, open float, close float, volume long")
+
+    first, second = dt.date(2024, 1, 5), dt.date(2024, 1, 12)
+    assert stocks.publish_price_day(prices(first, 10.0, 20.0), first, staging, production).count() == 0
+    failing = stocks.publish_price_day(prices(second, 99.0), second, staging, production)
+    assert {r.ticker: (r.has_big_change, r.is_missing) for r in failing.collect()} == {"T0": (True, False), "T1": (False, True)}
+    assert {r.date for r in spark.table(production).collect()} == {first}
+    for _ in range(2):
+        assert stocks.publish_price_day(prices(second, 10.5, 20.0), second, staging, production).isEmpty()
+        assert sorted((r.date, r.close) for r in spark.table(production).collect()) == [
+            (first, 10.0), (first, 20.0), (second, 10.5), (second, 20.0)]
+        assert spark.table(staging).isEmpty()
