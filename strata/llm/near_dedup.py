@@ -226,10 +226,10 @@ def _are_similar(percent: int):
     return keep
 
 
-def _id_filter(ids: DataFrame) -> tuple[DataFrame, int]:
-    """A Bloom filter of some documents' ids."""
-    half = half_size(ids.distinct().count())
-    return stored(filter_pages(ids, "id", half), "id-slots"), half
+def _key_filter(keys: DataFrame) -> tuple[DataFrame, int]:
+    """A Bloom filter of the only column of ``keys``."""
+    half = half_size(keys.distinct().count())
+    return stored(filter_pages(keys, keys.columns[0], half), "key-slots"), half
 
 
 def _rows_of(described: DataFrame, id_filter: tuple[DataFrame, int]) -> DataFrame:
@@ -240,7 +240,7 @@ def _rows_of(described: DataFrame, id_filter: tuple[DataFrame, int]) -> DataFram
 def _verified(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
     sets = _rows_of(described.select("id", "n_shingles", "shingles"),
-                    _id_filter(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+                    _key_filter(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
 
     def side(key: str, name: str) -> DataFrame:
         return sets.select(F.col("id").alias(key), F.col("shingles").alias(name), F.col("n_shingles").alias(f"n_{key}"))
@@ -264,15 +264,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
     described = stored(texts.mapInArrow(
         _describe, "id long, n_shingles long, set_digest binary, bands array<long>, sketch binary, shingles binary"),
         "shingle-sets")
-    classes = stored(described.where("set_digest is not null").groupBy("set_digest")
-                     .agg(F.min("id").alias("first_id")), "equal-sets")
-    first = classes.select(F.col("first_id").alias("id"))
-    bands = stored(described.select("id", "bands").join(first, "id", "left_semi"), "set-bands").select(
+    firsts = stored(described.where("set_digest is not null").groupBy("set_digest")
+                    .agg(F.min("id").alias("first_id")), "equal-sets")
+    members = stored(described.select("id", "n_shingles", "set_digest").join(firsts, "set_digest", "left")
+                     .withColumn("first_id", F.coalesce("first_id", "id")), "set-members")
+    # Only rows that may repeat an earlier set are shuffled, and only bands that may be shared.
+    repeats = members.where("id != first_id").select("id", "set_digest")
+    marked = mark_found(described.where("id is not null and set_digest is not null").select("id", "set_digest", "bands"),
+                        "id", *_key_filter(repeats.select("id")), "may_repeat")
+    bands = stored(marked.where("not may_repeat").unionByName(
+        marked.where("may_repeat").join(repeats, ["id", "set_digest"], "left_anti")).select("id", "bands"), "set-bands").select(
         "id", F.explode("bands").alias("band"))
     crowded = stored(bands.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("lead")).where("n > 1")
                      .select("band", "lead", F.ceil(F.col("n") / BLOCK).cast("int").alias("cells")), "shared-bands")
     home = F.pmod(F.xxhash64("id"), "cells").cast("int")
-    shared = stored(bands.join(crowded, "band").select("band", home.alias("cell"), "id", "cells"), "band-members")
+    may_share = mark_found(bands, "band", *_key_filter(crowded.select("band")), "may_share").where("may_share")
+    shared = stored(may_share.join(crowded, "band").select("band", home.alias("cell"), "id", "cells"), "band-members")
     # The first document of a large band visits all of its cells and so holds them together.
     leads = (crowded.where("cells > 1").select("band", F.col("lead").alias("id"), "cells", F.explode(
         F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell")).where(F.col("cell") != home))
@@ -281,7 +288,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
         rows = members.join(_rows_of(described.select("id", *columns), id_filter), "id")
         return rows.repartition("band", "cell").sortWithinPartitions("band", "cell", "id")
 
-    in_bands = _id_filter(shared.select("id"))
+    in_bands = _key_filter(shared.select("id"))
     near = by_cell(shared.unionByName(leads).drop("cells"), in_bands, "sketch").mapInArrow(
         _nearest_predecessors(least), "a long, b long").distinct()
     links = stored(_verified(stored(near, "near-pairs"), described, percent), "near-links")
@@ -298,16 +305,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
               .withColumn("is_home", F.col("cell") == F.col("home")).drop("home"))
     described_visits = by_cell(visits, in_bands, "sketch", "bands")
     unsure = stored(described_visits.mapInArrow(_with_partners(least), described_visits.schema), "unsure-members")
-    merged = connected_components(by_cell(unsure, _id_filter(unsure.select("id")), "shingles").mapInArrow(
+    merged = connected_components(by_cell(unsure, _key_filter(unsure.select("id")), "shingles").mapInArrow(
         _across_components(least, percent), "a long, b long"))
     # A merged component may be a single document that had no link before.
     alone = merged.select("id", F.col("id").alias("component"))
     component = stored(linked.unionByName(alone).distinct().join(
         merged.select(F.col("id").alias("component"), F.col("component").alias("whole")), "component", "left")
         .select("id", F.coalesce("whole", "component").alias("component")), "components")
-    return (described.select("id", "n_shingles", "set_digest").join(classes, "set_digest", "left")
-            .select("id", "n_shingles", F.coalesce("first_id", "id").alias("first_id"))
-            .join(component.withColumnRenamed("id", "first_id"), "first_id", "left")
+    return (members.join(component.withColumnRenamed("id", "first_id"), "first_id", "left")
             .select(F.col("id").alias(id_column), "n_shingles",
                     F.coalesce("component", "first_id").alias("component_id"))
             .withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id"))))
