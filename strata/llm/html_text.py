@@ -4,8 +4,8 @@ Every element of a page that has text is hashed with all it contains.  Spark cou
 over the pages of each host; an element that is the same on many pages of its host (menu,
 footer, notice) belongs to the template and is deleted.  Elements that hold no article text by
 their name (scripts, forms, ``nav``, a ``div`` of class ``ad``, reader comments) are deleted
-as well, since their text may differ from page to page.  What stands in an ``article`` or
-``main`` element is kept even if other pages repeat it.
+as well, since their text may differ from page to page, but never one around the page's
+article.  What stands in an ``article`` or ``main`` element is kept even if other pages repeat it.
 
 The text of each block has single spaces, blocks are joined by line ends, and character
 references are decoded.  A null page gives an empty text; a null or odd url counts as a host of
@@ -38,7 +38,16 @@ _CLOSES_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd
                   "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _ARTICLE = frozenset(("article", "main"))
 _BOILERPLATE_TAGS = frozenset("nav footer aside form button select menu dialog head".split())
-_BOILERPLATE_NAMES = re.compile(
+# Whole classes, ids and roles: "has-sidebar" and "related-work" name other things than "sidebar" and "related".
+_BOILERPLATE_NAMES = frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent footer menu nav "
+    "navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe "
+    "ad-banner ad-container ad-slot ad-wrapper comment-list comments-area comments-section cookie-banner cookie-consent "
+    "cookie-notice main-menu main-nav nav-menu newsletter-signup page-footer related-articles related-posts share-buttons "
+    "site-footer site-nav site-navigation social-links social-share".split())
+_NEVER_BY_NAME = frozenset(("html", "body", *_ARTICLE, "h1", "h2", "h3", "h4", "h5", "h6"))  # ids of headings say what follows
+_PAGE_PARTS = frozenset("nav header footer h1".split())
+_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|footer|menu|nav|navbar|"
     r"navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsored|subscribe)(?:$|[\s_-])", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -55,7 +64,7 @@ class Element:
 
     def is_boilerplate(self, in_article: bool) -> bool:
         return (self.tag in _BOILERPLATE_TAGS or self.tag == "header" and not in_article
-                or bool(self.label and self.tag not in ("body", "html", *_ARTICLE) and _BOILERPLATE_NAMES.search(self.label)))
+                or bool(self.label and self.tag not in _NEVER_BY_NAME and not _BOILERPLATE_NAMES.isdisjoint(self.label.lower().split())))
 
 
 def parse(html: str) -> list[Element]:
@@ -122,9 +131,39 @@ def element_hashes(elements: list[Element]) -> dict[int, int]:
             if key not in kept and key not in inside}
 
 
+def article_holders(elements: list[Element]) -> set[int]:
+    """Identities of the elements around the page's article, and of forms around a whole page.
+
+    Comments and teasers are often articles too.  The page's own are those in the fewest elements that look like boilerplate.
+    """
+    places = {id(elements[0]): (0, 0, False)}  # the element around it, how many around it look like boilerplate, if in an article
+    for element in elements:
+        _, depth, in_article = places[id(element)]
+        in_article |= element.tag in _ARTICLE
+        for part in element.parts:
+            if isinstance(part, Element):
+                places[id(part)] = id(element), depth + part.is_boilerplate(in_article), in_article
+
+    def add_with_all_around(keys: list[int], found: set[int]) -> None:
+        for key in keys:
+            while key and key not in found:
+                found.add(key)
+                key = places[key][0]
+
+    holders: set[int] = set()
+    for tag in ("body", *_ARTICLE):
+        keys = [id(element) for element in elements if element.tag == tag]
+        least = min((places[key][1] for key in keys), default=0)
+        add_with_all_around([key for key in keys if places[key][1] == least], holders)
+    around_parts: set[int] = set()
+    add_with_all_around([id(element) for element in elements if element.tag in _PAGE_PARTS], around_parts)
+    return holders | {id(element) for element in elements if element.tag == "form" and id(element) in around_parts}
+
+
 def main_text(elements: list[Element], template: frozenset[int]) -> str:
     """The text of all blocks that are neither in the template nor boilerplate by name."""
     hashes = element_hashes(elements) if template else {}
+    holders = article_holders(elements)
     blocks: list[list[str]] = [[]]
     # Elements still to be left are on the stack as None; an explicit stack bears any depth.
     todo: list[tuple[Element | str | None, bool]] = [(elements[0], False)]
@@ -136,7 +175,7 @@ def main_text(elements: list[Element], template: frozenset[int]) -> str:
             blocks[-1].append(part)
         elif part.tag == "br":
             blocks[-1].append(" ")
-        elif not part.is_boilerplate(in_article) and hashes.get(id(part)) not in template:
+        elif (id(part) in holders or not part.is_boilerplate(in_article)) and hashes.get(id(part)) not in template:
             in_article |= part.tag in _ARTICLE
             if part.tag not in _INLINE:
                 blocks.append([])

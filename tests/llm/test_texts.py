@@ -5,7 +5,7 @@ import re
 
 from strata.llm.chat_format import rotate_perspectives
 from strata.llm.decontamination import benchmark_matches, drop_contaminated, hit_words
-from strata.llm.html_text import extract_text
+from strata.llm.html_text import extract_text, main_text, parse
 from strata.llm.quality import fit, keep_good_texts, score, text_features
 from strata.llm.secret_scan import scan_secrets
 
@@ -52,6 +52,17 @@ def test_pages_lose_the_template_of_their_site(spark):
     assert found[5] == "" and found[6] == "T\none two\ndeep"
 
 
+def test_names_never_delete_the_article_or_its_sections():
+    text = lambda html: main_text(parse(html), frozenset())
+    article = "<article><h1>T</h1>one</article>"
+    for start, end in (("<div class='has-sidebar'>", "</div>"), ("<div class='content no-sidebar'>", "</div>"),
+                       ("<form>", "</form>"), ("<div class=menu><form>", "</form></div>"), ("<head><body>", "")):
+        assert text(f"{start}<nav>Home</nav>{article}<div class='Ad box'>Buy</div>{end}") == "T\none"
+    assert text("<form><nav>Home</nav><div>one</div></form><form>Name <input></form>") == "one"
+    assert text("<article><div id=related-work>a</div><p class=social-impact>b</p><h2 id=share>c</h2></article>") == "a\nb\nc"
+    assert text(f"{article}<div id=comments><article>Nice</article></div>") == "T\none"
+
+
 def test_benchmark_windows_match_plain_search(documents, spark, monkeypatch):
     source = random.Random(4)
     some = lambda n: " ".join(source.choice(["a", "b", "Ç3", "d"]) for _ in range(n))
