@@ -1,10 +1,10 @@
 """Main text of web pages, with the template of their site removed.
 
 Every element of a page that has text is hashed with all it contains.  Spark counts the hashes
-over the pages of each host; an element that is the same on many pages of its host (menu,
-footer, notice) belongs to the template and is deleted.  Elements that hold no article text by
-their name (scripts, forms, ``nav``, a ``div`` of class ``ad``, reader comments) are deleted
-as well, since their text may differ from page to page, but never one around the page's
+over the pages of each host; an element that is the same on at least 3 pages of its host (menu,
+footer, notice) belongs to the template and is deleted, however many pages the host has.
+Copies of a page count once.  Elements that hold no article text by their name (scripts, forms,
+``nav``, a ``div`` of class ``ad``, reader comments) are deleted as well, since their text may differ from page to page, but never one around the page's
 article.  What stands in an ``article`` or ``main`` element is kept even if other pages repeat it.
 
 The text of each block has single spaces, blocks are joined by line ends, and character
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
 
-LEAST_PAGES, LEAST_SHARE = 3, 0.2
+LEAST_PAGES = 3
 
 # Elements whose content is not markup.
 _RAW = "script|style|noscript|template|iframe|textarea|svg|title"
@@ -131,10 +131,11 @@ def element_hashes(elements: list[Element]) -> dict[int, int]:
             if key not in kept and key not in inside}
 
 
-def article_holders(elements: list[Element]) -> set[int]:
-    """Identities of the elements around the page's article, and of forms around a whole page.
+def kept_by_name(elements: list[Element]) -> set[int]:
+    """Identities of the elements that neither are boilerplate by name nor stand in such an element.
 
-    Comments and teasers are often articles too.  The page's own are those in the fewest elements that look like boilerplate.
+    Elements around the page's article and forms around a whole page stay, whatever their names.  Comments and teasers
+    are often articles too.  The page's own are those in the fewest elements that look like boilerplate.
     """
     places = {id(elements[0]): (0, 0, False)}  # the element around it, how many around it look like boilerplate, if in an article
     for element in elements:
@@ -157,42 +158,53 @@ def article_holders(elements: list[Element]) -> set[int]:
         add_with_all_around([key for key in keys if places[key][1] == least], holders)
     around_parts: set[int] = set()
     add_with_all_around([id(element) for element in elements if element.tag in _PAGE_PARTS], around_parts)
-    return holders | {id(element) for element in elements if element.tag == "form" and id(element) in around_parts}
+    holders |= {id(element) for element in elements if element.tag == "form" and id(element) in around_parts}
+    kept = {id(elements[0])}
+    for element in elements[1:]:
+        around, depth, _ = places[id(element)]
+        if around in kept and (depth == places[around][1] or id(element) in holders):
+            kept.add(id(element))
+    return kept
 
 
 def main_text(elements: list[Element], template: frozenset[int]) -> str:
     """The text of all blocks that are neither in the template nor boilerplate by name."""
     hashes = element_hashes(elements) if template else {}
-    holders = article_holders(elements)
+    kept = kept_by_name(elements)
     blocks: list[list[str]] = [[]]
     # Elements still to be left are on the stack as None; an explicit stack bears any depth.
-    todo: list[tuple[Element | str | None, bool]] = [(elements[0], False)]
+    todo: list[Element | str | None] = [elements[0]]
     while todo:
-        part, in_article = todo.pop()
+        part = todo.pop()
         if part is None:
             blocks.append([])
         elif isinstance(part, str):
             blocks[-1].append(part)
         elif part.tag == "br":
             blocks[-1].append(" ")
-        elif (id(part) in holders or not part.is_boilerplate(in_article)) and hashes.get(id(part)) not in template:
-            in_article |= part.tag in _ARTICLE
+        elif id(part) in kept and hashes.get(id(part)) not in template:
             if part.tag not in _INLINE:
                 blocks.append([])
-                todo.append((None, in_article))
-            todo += [(inner, in_article) for inner in reversed(part.parts)]
+                todo.append(None)
+            todo += reversed(part.parts)
     texts = (" ".join("".join(block).split()) for block in blocks)
     return "\n".join(text for text in texts if text)
 
 
 def _list_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, hashes = [], []
-        for host, html in zip(batch["host"].to_pylist(), batch["html"]):
-            own = set(element_hashes(parse(html.as_py() or "")).values())
-            hosts += [host] * len(own)
+        rows, hashes, kept = [], [], []
+        for row, html in enumerate(batch["html"]):
+            elements = parse(html.as_py() or "")
+            by_name, own = kept_by_name(elements), {}
+            for key, value in element_hashes(elements).items():
+                own[value] = own.get(value, False) or key in by_name
+            rows += [row] * len(own)
             hashes += own
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())], names=["host", "hash"])
+            kept += own.values()
+        rows = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_arrays([batch["host"].take(rows), batch["page"].take(rows), pa.array(hashes, pa.int64()),
+                                          pa.array(kept, pa.bool_())], names=["host", "page", "hash", "kept"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,15 +218,18 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): hashes of the elements on at least 3 pages and a fifth of the pages of a host.
+def page_templates(pages: DataFrame) -> DataFrame:
+    """(host, page, template): hashes of the elements of a page that are on at least 3 pages of its host.
 
-    The share bounds a template to five times the elements of a page.
+    Equal pages of a host count as one, since a page that was fetched several times is no template.
     """
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = pages.select("host", "html").mapInArrow(_list_elements, "host string, hash long").groupBy("host", "hash").count()
-    common = counts.where(F.col("count") >= LEAST_PAGES).join(sizes, "host").where(F.col("count") >= LEAST_SHARE * F.col("pages"))
-    return common.groupBy("host").agg(F.collect_list("hash").alias("template"))
+    own = stored(pages.select("host", "page", "html").mapInArrow(
+        _list_elements, "host string, page long, hash long, kept boolean"), "page-elements")
+    common = (own.groupBy("host", "hash").agg(F.count_distinct("page").alias("pages"), F.max("kept").alias("kept"))
+              .where((F.col("pages") >= LEAST_PAGES) & F.col("kept")).select("host", "hash"))
+    # What goes by its name anyway counts as a repeat, but needs no place in a template.
+    return (own.where("kept").join(common, ["host", "hash"], "left_semi")
+            .groupBy("host", "page").agg(F.collect_set("hash").alias("template")))
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
@@ -222,9 +237,9 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     """One row per page: id, url and ``text``."""
     kind = pages.schema[id_column].dataType.simpleString()
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"),
-                        host_of(F.col(url_column)).alias("host"))
+                        host_of(F.col(url_column)).alias("host"), F.xxhash64(html_column).alias("page"))
     # Written first, so that Spark knows its size and sends small templates to the pages instead of shuffling them.
-    templates = stored(site_templates(rows), "site-templates")
-    texts = rows.join(templates, "host", "left").select("id", "url", "html", "template")
+    templates = stored(page_templates(rows), "page-templates")
+    texts = rows.join(templates, ["host", "page"], "left").select("id", "url", "html", "template")
     return (texts.mapInArrow(_extract, f"id {kind}, url string, text string")
             .withColumnRenamed("id", id_column).withColumnRenamed("url", url_column))

@@ -52,6 +52,17 @@ def test_pages_lose_the_template_of_their_site(spark):
     assert found[5] == "" and found[6] == "T\none two\ndeep"
 
 
+def test_templates_do_not_depend_on_the_size_of_the_host(spark):
+    notice = "<div><p>We moved</p></div>"
+    rows = [(n, "https://a.example/x", f"<body>{notice if n < 3 else ''}<p>Text {n}</p>") for n in range(40)]
+    rows += [(n, "https://b.example/x", f"<body>{notice}<p>Text {n}</p>") for n in (40, 41)]
+    rows += [(n, "https://a.example/y", "<body><p>Fetched often</p>") for n in range(42, 46)]
+    result = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    found = {row.page_id: row.text for row in result.collect()}
+    assert {found.pop(n) for n in range(42, 46)} == {"Fetched often"}
+    assert found == {n: f"Text {n}" if n < 40 else f"We moved\nText {n}" for n in range(42)}
+
+
 def test_names_never_delete_the_article_or_its_sections():
     text = lambda html: main_text(parse(html), frozenset())
     article = "<article><h1>T</h1>one</article>"
