@@ -5,7 +5,8 @@ over the pages of each host; an element that is the same on at least 3 pages of
 footer, notice) belongs to the template and is deleted, however many pages the host has.
 Copies of a page count once.  Elements that hold no article text by their name (scripts, forms,
 ``nav``, a ``div`` of class ``ad``, reader comments) are deleted as well, since their text may differ from page to page, but never one around the page's
-article.  What stands in an ``article`` or ``main`` element is kept even if other pages repeat it.
+article.  What stands in an ``article`` element is kept even if other pages repeat it; ``main``
+often holds the whole page, so repeated elements in it are deleted.
 
 The text of each block has single spaces, blocks are joined by line ends, and character
 references are decoded.  A null page gives an empty text; a null or odd url counts as a host of
@@ -105,13 +106,13 @@ def parse(html: str) -> list[Element]:
 def element_hashes(elements: list[Element]) -> dict[int, int]:
     """A 64-bit hash of all an element contains, by its identity.
 
-    Left out are elements without text, elements within a line of text, articles with all they contain and stand in, and the page as a whole.
+    Left out are elements without text, elements within a line of text, articles with all they contain and stand in, ``main`` elements, and the page as a whole.
     """
     digests: dict[int, bytes] = {}
     kept: set[int] = set()
     inside: set[int] = set()
     for element in elements:
-        if element.tag in _ARTICLE or id(element) in inside:
+        if element.tag == "article" or id(element) in inside:
             inside.update(id(part) for part in element.parts if isinstance(part, Element))
     for element in reversed(elements):  # inner elements come first
         digest, has_text = hashlib.blake2b(f"{element.tag} {element.label}".encode("utf-8", "replace"), digest_size=8), False

@@ -63,6 +63,15 @@ def test_templates_do_not_depend_on_the_size_of_the_host(spark):
     assert found == {n: f"Text {n}" if n < 40 else f"We moved\nText {n}" for n in range(42)}
 
 
+def test_templates_within_main_are_deleted_and_articles_kept(spark):
+    notice = "<div><p>We moved</p></div>"
+    rows = [(n, "https://a.example/x", f"<main>{notice}<p>Text {n}</p></main>") for n in range(3)]
+    rows += [(n, "https://b.example/x", f"<main>{notice}<article><p>Same</p>{n}</article></main>") for n in range(3, 6)]
+    result = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    found = {row.page_id: row.text for row in result.collect()}
+    assert found == {n: f"Text {n}" if n < 3 else f"Same\n{n}" for n in range(6)}
+
+
 def test_names_never_delete_the_article_or_its_sections():
     text = lambda html: main_text(parse(html), frozenset())
     article = "<article><h1>T</h1>one</article>"
