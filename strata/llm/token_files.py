@@ -16,12 +16,14 @@ come first.  An empty table gives files without documents.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,16 +43,27 @@ class ByteLevelEncoder:
     """Encodes texts word by word and remembers the words, since a tokenizer takes far longer than a lookup.
 
     Byte-level vocabularies never join what stands before a single space with what follows,
-    so the ids of a text are those of its words, each with the space before it.
+    so the ids of a text are those of its words, each with the space before it.  Tokens added to
+    a vocabulary, such as an end mark, may take spaces in, so a text with one is encoded as a whole.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.added = "|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())
         size = self.tokenizer.get_vocab_size()
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self.words = WordMemo(self._encode_words, self._encode_text, first_differs=True)
 
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; null counts as empty."""
+        if not self.added:
+            return self.words.encode(texts)
+        whole = pc.fill_null(pc.match_substring_regex(texts, self.added), False)
+        ids = self.words.encode(pc.if_else(whole, pa.scalar("", texts.type), texts))
+        for n in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            ids[n] = self._encode_text(texts[n].as_py())
+        return ids
+
     def _encode_text(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
@@ -74,7 +87,7 @@ def _encode(vocabulary: str, kind: str):
         end = np.array([END_ID], kind).tobytes()
         for batch in batches:
             for rows in text_slices(batch):
-                ids = [ids.astype(kind).tobytes() + end for ids in encoder.words.encode(rows["text"])]
+                ids = [ids.astype(kind).tobytes() + end for ids in encoder.encode(rows["text"])]
                 yield pa.RecordBatch.from_arrays([rows["id"], pa.array(ids, pa.binary())], names=["id", "tokens"])
     return encode
 

@@ -17,6 +17,7 @@ def texts():
     source = random.Random(3)
     found = ["".join(source.choice("theandionreas  .\n1\té") for _ in range(source.randint(1, 300))) for _ in range(80)]
     found += [None, "", " ", "a  b", "日本語 🎉 ok", "x  y", "no_space_at_all" * 500, "one two three four"]
+    found += ["end <|endoftext|> of", "<|endoftext|>", "a<|endoftext|>b  <|endoftext|>\n c"]  # end marks made up for the test
     return dict(enumerate(found))
 
 
