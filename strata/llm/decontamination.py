@@ -15,6 +15,7 @@ unique.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ from strata.llm.storage import stored, total_bytes
 BLOCK_WORDS = 100_000
 BYTES_PER_WORD = 6
 MATCHES = "id {}, n_words long, hits array<struct<start: long, end: long>>, items array<string>"
+_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 # Lower-cases A-Z and turns every other ASCII character but letters and digits into a space.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -200,3 +202,28 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, percent: int = 5, id_co
     # Written first, so that Spark knows its size and sends a small list to the documents instead of shuffling them.
     bad = stored(matches.where(is_contaminated(matches, percent)).select(id_column), "contaminated")
     return docs.join(bad, id_column, "left_anti").select(docs.columns)
+
+
+def _without_words(text: str | None, starts: list[int], ends: list[int]) -> str | None:
+    if text is None:
+        return None
+    words = [word.span() for word in _WORD.finditer(text)]
+    kept, at = [], 0
+    for start, end in zip(starts, ends):
+        kept.append(text[at:words[start][0]])
+        at = words[end - 1][1]
+    return "".join(kept) + text[at:]
+
+
+def cut_matches(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """All documents, with the words that also stand in an item cut out of their texts."""
+    matches = benchmark_matches(docs, items, id_column=id_column, text_column=text_column)
+    # Written first, so that Spark knows its size and sends a small list to the documents instead of shuffling them.
+    hits = stored(matches.where(F.size("hits") > 0).select(F.col(id_column).alias("key"), "hits"), "benchmark-hits")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    rows = rows.join(hits, F.col("doc")[id_column] == F.col("key"), "left")
+    text = F.col("doc")[text_column]
+    # Only texts with hits go to Python.
+    cut = F.udf(_without_words, "string")(F.when(F.col("key").isNotNull(), text), F.col("hits.start"), F.col("hits.end"))
+    return rows.select(*(F.coalesce(cut, text).alias(name) if name == text_column else F.col("doc")[name].alias(name)
+                         for name in docs.columns))

@@ -4,7 +4,7 @@ import random
 import re
 
 from strata.llm.chat_format import rotate_perspectives
-from strata.llm.decontamination import benchmark_matches, drop_contaminated, hit_words
+from strata.llm.decontamination import benchmark_matches, cut_matches, drop_contaminated, hit_words
 from strata.llm.html_text import extract_text, main_text, parse
 from strata.llm.quality import fit, keep_good_texts, score, text_features
 from strata.llm.secret_scan import scan_secrets
@@ -111,6 +111,16 @@ def test_benchmark_windows_match_plain_search(documents, spark, monkeypatch):
     assert left == {key for key, (n, hit, _) in expected.items() if not (hit and hit * 20 >= n)}
 
 
+def test_items_are_cut_out_of_long_texts(documents, spark):
+    item = " ".join(f"Wort{n}é" for n in range(20))
+    items = spark.createDataFrame([(1, item), (2, "two words")], "item_id long, text string")
+    plain = "plain, " * 900
+    docs = documents({1: f"{plain}({item.upper().replace('É', 'é')})! {plain}Two-words.", 2: plain, 3: None, 4: item, 5: ""})
+    cut = cut_matches(docs, items)
+    assert cut.columns == docs.columns
+    assert {row.doc_id: row.text for row in cut.collect()} == {1: f"{plain}()! {plain}.", 2: plain, 3: None, 4: "", 5: ""}
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     rows = [(1, 0, "system", "Rules"), (1, 1, "ann", "Hi"), (1, 2, "bo", None), (1, 3, "ann", "Bye"), (1, 300, "bo", "Late"),
             (2, 0, "system", "Alone"), (3, None, None, "x")]  # invented dialogues
