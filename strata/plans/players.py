@@ -154,7 +154,7 @@ def players_backfill(spark: SparkSession, data_dir: str, last: int = 2022) -> Da
         (latest["season"] == F.col("current_season")).alias("is_active"),
     )
     path = new_run_folder(spark, "players_backfill") + "/players"
-    write_partition(out, path, "current_season", season)
+    write_table(out.hint("rebalance", "current_season"), path, partition_by=["current_season"])
     return spark.read.parquet(path).select(*out.columns)
 
 
