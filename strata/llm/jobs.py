@@ -11,7 +11,9 @@ from strata.llm.chat_format import rotate_perspectives
 from strata.llm.decontamination import benchmark_matches, hit_words, is_contaminated
 from strata.llm.exact_dedup import exact_duplicates
 from strata.llm.html_text import extract_text
+from strata.llm.license_scan import scan_licenses
 from strata.llm.near_dedup import near_duplicates
+from strata.llm.phrase_mining import mine_phrases
 from strata.llm.quality import fit, score, text_features
 from strata.llm.secret_scan import FORMS, scan_secrets, written
 from strata.llm.sentencepiece_stream import encode_and_check
@@ -90,3 +92,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation from the view of each of its participants."""
     return rotate_perspectives(_table(spark, data_dir, "conversations"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together more often than apart."""
+    return mine_phrases(_table(spark, data_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or quotes, and where it names them."""
+    found = scan_licenses(_table(spark, data_dir, "documents"))
+    starts, named = F.col("phrases.start"), F.array_distinct("phrases.label")
+    written = lambda labels: F.array_join(F.array_sort(labels), ",")
+    score = F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.score"), F.lit(0.0)))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), written(named).alias("base_labels"),
+        written(F.array_union(named, F.col("notices.label"))).alias("labels"), F.least(score, F.lit(1.0)).alias("score"))
