@@ -93,6 +93,21 @@ def sessionize(events: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int
         F.min("__t").alias("__first"), F.max("__t").alias("__last"),
         F.count(F.lit(1)).alias("__n"))
 
+    return _join_segments(segments, keys, gap)
+
+
+def continue_sessions(open_sessions: DataFrame, sessions: DataFrame, keys: Sequence[str], gap_seconds: int = 300) -> DataFrame:
+    """``sessions`` of a later stretch of time together with those left open before it.
+
+    An open session goes on in a later one of the same keys that starts at most ``gap_seconds`` after its end.
+    """
+    segments = open_sessions.unionByName(sessions).select(
+        *keys, F.unix_micros("session_start").alias("__first"), F.unix_micros("session_end").alias("__last"),
+        F.col("num_events").alias("__n"))
+    return _join_segments(segments, list(keys), gap_seconds * 1_000_000)
+
+
+def _join_segments(segments: DataFrame, keys: list[str], gap: int) -> DataFrame:
     by_key = Window.partitionBy(*keys).orderBy("__first")
     prev_last = F.lag("__last").over(by_key)
     starts = prev_last.isNull() | (F.col("__first") - prev_last > gap)

@@ -62,6 +62,25 @@ def order_metrics(fact: DataFrame, dimensions: Sequence[str] = ("order_date", "s
     )
 
 
+def order_summaries(fact: DataFrame, sketch_lg_k: int = 14) -> DataFrame:
+    """Per order date and status: total, count and a sketch of the customers, all of which can be merged."""
+    return fact.groupBy("order_date", "status").agg(
+        F.sum("amount").cast(MONEY).alias("order_total"), F.count(F.lit(1)).alias("order_count"),
+        F.hll_sketch_agg("user_id", sketch_lg_k).alias("customers"))
+
+
+def metrics_by_period(summaries: DataFrame, grains: Sequence[str] = ("month", "quarter", "year")) -> DataFrame:
+    """Order metrics per calendar period and status from daily summaries.
+
+    A customer who ordered on several days counts once: the days' sketches are merged, not their estimates added.
+    """
+    periods = F.inline(F.array(*[F.struct(F.lit(grain).alias("grain"), F.trunc("order_date", grain).alias("period_start"))
+                                 for grain in grains]))
+    return summaries.select("*", periods).groupBy("grain", "period_start", "status").agg(
+        F.sum("order_total").cast(MONEY).alias("order_total"), F.sum("order_count").alias("order_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers_with_orders"))
+
+
 class SchemaDrift(Exception):
     """New rows do not have the target table's schema."""
 

@@ -129,3 +129,24 @@ def contract_report(df: DataFrame, schema: StructType, not_null: Sequence[str] =
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: number of rows, NULLs and distinct values, and the smallest and largest value as text.
+
+    Values are compared in their own type.  Distinct values are counted in two steps, by value and then by
+    column, so no task sees a whole column.
+    """
+    def rows(*fields) -> Column:
+        return F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), *fields_of(c)) for fields_of in fields for c in df.columns]))
+
+    measured = df.agg(F.count(F.lit(1)).alias("__rows"), *[
+        f(c).alias(f"__{name}_{c}") for c in df.columns for name, f in (("n", F.count), ("min", F.min), ("max", F.max))])
+    summary = measured.select(rows(lambda c: [
+        F.col("__rows").alias("num_rows"), (F.col("__rows") - F.col(f"__n_{c}")).alias("num_nulls"),
+        F.col(f"__min_{c}").cast("string").alias("min_value"), F.col(f"__max_{c}").cast("string").alias("max_value")]))
+    values = df.select(rows(lambda c: [F.col(c).cast("string").alias("value")])).where("value is not null")
+    distinct = values.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("num_distinct"))
+    return summary.join(distinct, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", "num_rows", "num_nulls",
+        F.coalesce("num_distinct", F.lit(0)).cast("long").alias("num_distinct"), "min_value", "max_value")

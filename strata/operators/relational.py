@@ -71,3 +71,18 @@ def union_all(*frames: DataFrame) -> DataFrame:
 def integer_spine(first: Column, last: Column) -> Column:
     """Every integer from ``first`` to ``last`` inclusive; empty when ``first > last``."""
     return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+
+
+def interval_join(points: DataFrame, at: str, spans: DataFrame, start: str, end: str, width: int,
+                  on: Sequence[str] = ()) -> DataFrame:
+    """Each point with every span that holds it (``start`` <= ``at`` <= ``end``), for spans of any length.
+
+    Points and spans are numbers.  Time is cut into buckets of ``width``; a span is listed in each bucket it
+    touches and a point in one, so the join runs on equal buckets (and the columns ``on``) instead of
+    comparing all pairs.  Choose a width near the usual length of a span.  Other column names must differ.
+    """
+    bucket = lambda value: F.floor(value / F.lit(width))
+    listed = spans.where(F.col(start) <= F.col(end)).withColumn(
+        "__bucket", F.explode(F.sequence(bucket(F.col(start)), bucket(F.col(end)))))
+    placed = points.withColumn("__bucket", bucket(F.col(at)))
+    return placed.join(listed, [*on, "__bucket"]).where(F.col(at).between(F.col(start), F.col(end))).drop("__bucket")

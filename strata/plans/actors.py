@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from strata.functions.history import quality_class
 from strata.operators.cumulative import cumulate_step, history_spine, latest_of
 from strata.operators.scd import scd2_backfill, scd2_increment
-from strata.session import new_run_folder
+from strata.session import materialize, new_run_folder
 from strata.sources.tables import (PeriodSnapshots, read_partition, read_table, write_partition,
                                    write_table)
 
@@ -187,6 +187,50 @@ def actors_backfill(spark: SparkSession, data_dir: str, year: int = 2021) -> Dat
     return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
 
 
+def steps_from(start: DataFrame, member: str, group: str, memberships: DataFrame) -> DataFrame:
+    """(member, distance): steps from the members in ``start`` to all that a chain of shared groups leads to.
+
+    Each round goes from the members found last to their groups and on to the groups' members, and visits no group
+    twice.  So the work of all rounds together is bounded by the memberships, however large a group is.
+    """
+    found = materialize(start.select(member, F.lit(0).alias("distance")), "steps")
+    newest, groups, distance = found, None, 0
+    while not newest.isEmpty():
+        distance += 1
+        reached = memberships.join(newest.select(member), member, "left_semi").select(group).distinct()
+        if groups is not None:
+            reached = reached.join(groups, group, "left_anti")
+        reached = materialize(reached, "steps")
+        groups = reached if groups is None else groups.unionByName(reached)
+        newest = materialize(memberships.join(reached, group, "left_semi").select(member).distinct()
+                             .join(found.select(member), member, "left_anti")
+                             .withColumn("distance", F.lit(distance)), "steps")
+        found = found.unionByName(newest)
+    return found
+
+
+def costar_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shared films separate every actor from the one with the most co-stars."""
+    credits = materialize(actor_films(spark, data_dir).select("actorid", "filmid").distinct(), "credits")
+    other = credits.withColumnRenamed("actorid", "costar")
+    pairs = credits.join(other, "filmid").where("actorid <> costar").select("actorid", "costar").distinct()
+    costars = materialize(credits.select("actorid").distinct().join(
+        pairs.groupBy("actorid").agg(F.count(F.lit(1)).alias("num_costars")), "actorid", "left").fillna(0), "costars")
+    best = costars.orderBy(F.desc("num_costars"), "actorid").limit(1)
+    return costars.join(steps_from(best, "actorid", "filmid", credits), "actorid", "left")
+
+
+COSTAR_DISTANCE_SQL = """
+WITH RECURSIVE p AS (SELECT DISTINCT a.actorid AS a, b.actorid AS b FROM actor_films a JOIN actor_films b USING (filmid) WHERE a.actorid <> b.actorid),
+n AS (SELECT actorid, (SELECT count(*) FROM p WHERE a = actorid) AS num_costars FROM (SELECT DISTINCT actorid FROM actor_films)),
+s(actorid, distance) AS (
+  (SELECT actorid, 0 FROM n ORDER BY num_costars DESC, actorid LIMIT 1)
+  UNION SELECT b, distance + 1 FROM s JOIN p ON a = actorid WHERE distance < 30
+)
+SELECT actorid, num_costars, (SELECT min(distance) FROM s WHERE s.actorid = n.actorid) AS distance FROM n
+"""
+
+
 # Reference SQL (DuckDB dialect) over the input tables registered under their names.
 
 _CLASS_OF_RATING = ("CASE WHEN {r} > 8 THEN 'star' WHEN {r} > 7 THEN 'good' "

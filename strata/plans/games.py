@@ -15,7 +15,7 @@ from strata.operators.graph import (EDGE_COLUMNS, build_vertices, membership_edg
                                     pair_edges)
 from strata.operators.relational import keep_one_per_key
 from strata.session import new_run_folder
-from strata.sources.tables import read_table, write_table
+from strata.sources.tables import read_table, write_partition, write_table
 
 
 EDGE_TYPES = ["plays_in", "plays_on", "shares_team", "plays_against"]
@@ -123,12 +123,34 @@ def _graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(build_vertices(unlisted, "team_id", "team", {"abbreviation": F.col("abbreviation")})))
 
 
-def _graph_edges(details: DataFrame) -> DataFrame:
-    """All edges of the graph, one for each pair of vertices and edge type."""
-    # The most points, then the first team name: the smallest key when points count down and NULL comes last.
+def _final_scores(details: DataFrame) -> DataFrame:
+    """Points and team of each player in each game: the most points, then the first team name."""
+    # The smallest key when points count down and NULL comes last.
     rank = F.struct(F.coalesce(-F.col("pts"), F.lit(float("inf"))), "team_abbreviation")
-    scores = details.groupBy("game_id", "player_id").agg(
+    return details.groupBy("game_id", "player_id").agg(
         F.min_by(F.struct("pts", "team_abbreviation"), rank).alias("score")).select("game_id", "player_id", "score.*")
+
+
+def add_edge_day(details: DataFrame, day: int | str, target: str) -> None:
+    """Append one day's player-to-player edges to the lasting table ``target``, from that day's box scores.
+
+    The table keeps each day's share of the games and points apart, so a day added again, also with
+    corrected box scores, replaces only its own share.
+    """
+    edges = pair_edges(_final_scores(details), "game_id", "player_id", "team_abbreviation", "pts",
+                       same_type="shares_team", other_type="plays_against")
+    write_partition(edges, target, "game_day", day)
+
+
+def player_edge_totals(spark: SparkSession, target: str) -> DataFrame:
+    """The edges of ``target`` with games and points of all days added up."""
+    totals = [F.sum(name).alias(name) for name in ("num_games", "subject_points", "object_points")]
+    return spark.read.parquet(target).groupBy("subject_identifier", "object_identifier", "edge_type").agg(*totals)
+
+
+def _graph_edges(details: DataFrame) -> DataFrame:
+    """All edges of the graph, one for each pair of vertices and edge type."""
+    scores = _final_scores(details)
     plays_in = membership_edges(scores, "player_id", "player", "game_id", "game", "plays_in", {
         "pts": F.col("pts"), "team_abbreviation": F.col("team_abbreviation")})
     teams = details.groupBy("player_id", "team_id").agg(F.count_distinct("game_id").alias("num_games"))

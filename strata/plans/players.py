@@ -16,13 +16,14 @@ from pyspark.sql import types as T
 
 from strata.functions.history import (last_over_first_ratio, longest_streak_above,
                                       max_adjacent_delta, mean_adjacent_delta, scoring_class)
+from strata.functions.sql_functions import register_history_functions
 from strata.functions.values import parses_above
 from strata.operators.cumulative import (bounded_prepend, cumulate_step, history_spine,
                                          largest_non_null, latest_of)
 from strata.operators.scd import scd2_backfill, scd2_increment
 from strata.session import new_run_folder
-from strata.sources.tables import (PeriodSnapshots, read_partition, read_table, write_partition,
-                                   write_table)
+from strata.sources.tables import (PeriodSnapshots, read_partition, read_table, view_sql,
+                                   write_partition, write_table)
 
 ATTRIBUTES = ["height", "college", "country", "draft_year", "draft_round", "draft_number"]
 SEASON_FIELDS = ["season", "pts", "ast", "reb", "weight"]
@@ -59,6 +60,12 @@ def _first_period(df: DataFrame, column: str, default: int) -> int:
     return default if value is None else int(value)
 
 
+def _by_season(seasons: DataFrame, last: int, folder: str) -> DataFrame:
+    """The rows up to ``last`` stored by season, so that each step reads its own season only."""
+    write_table(seasons.where(F.col("season") <= last), f"{folder}/facts", partition_by=["season"])
+    return seasons.sparkSession.read.schema(seasons.schema).parquet(f"{folder}/facts")
+
+
 def advance_players(seasons: DataFrame, previous: DataFrame, season: int) -> DataFrame:
     """One step of the cumulative players table: ``previous`` (the snapshot of the
     season before, possibly empty) joined with that season's rows."""
@@ -102,9 +109,9 @@ def players_cumulate_season(spark: SparkSession, data_dir: str, season: int = 20
     ``buckets`` stores the snapshots bucketed on the player name (for inputs
     where a snapshot dwarfs one season of facts).
     """
-    snapshots = PeriodSnapshots(spark, new_run_folder(spark, "players_cumulate_season"), "players",
-                                SNAPSHOT_SCHEMA, "current_season", "player_name", buckets)
-    cumulate_players(player_seasons(spark, data_dir), season, snapshots)
+    folder = new_run_folder(spark, "players_cumulate_season")
+    snapshots = PeriodSnapshots(spark, folder, "players", SNAPSHOT_SCHEMA, "current_season", "player_name", buckets)
+    cumulate_players(_by_season(player_seasons(spark, data_dir), season, folder), season, snapshots)
     return snapshots.read(season)
 
 
@@ -154,7 +161,7 @@ def players_backfill(spark: SparkSession, data_dir: str, last: int = 2022) -> Da
         (latest["season"] == F.col("current_season")).alias("is_active"),
     )
     path = new_run_folder(spark, "players_backfill") + "/players"
-    write_table(out.hint("rebalance", "current_season"), path, partition_by=["current_season"])
+    write_table(out, path, partition_by=["current_season"])
     return spark.read.parquet(path).select(*out.columns)
 
 
@@ -289,9 +296,10 @@ def players_recent_three(spark: SparkSession, data_dir: str, season: int = 2022,
     ``buckets`` keeps the per-season histories bucketed on the player name, as
     for the cumulative table.
     """
-    seasons = player_seasons(spark, data_dir)
+    folder = new_run_folder(spark, "players_recent_three")
+    seasons = _by_season(player_seasons(spark, data_dir), season, folder)
     first = min(_first_period(seasons, "season", season), season)
-    snapshots = PeriodSnapshots(spark, new_run_folder(spark, "players_recent_three"), "recent",
+    snapshots = PeriodSnapshots(spark, folder, "recent",
                                 RECENT_SCHEMA, "current_season", "player_name", buckets)
     previous = spark.createDataFrame([], RECENT_SCHEMA)
     fields = [f.name for f in RECENT_TYPE.elementType.fields]
@@ -324,6 +332,44 @@ def player_seasons_unnest(spark: SparkSession, data_dir: str, season: int = 2022
         "player_name", "season", "pts", "ast", "reb", "weight")
 
 
+# Players per draft year, their longest scoring streak, and how much their points changed at most.
+DRAFT_YEAR_REPORT = """
+SELECT draft_year, count(*) AS num_players,
+       max(longest_streak_above(transform(seasons, s -> CAST(s.pts AS DOUBLE)), :cutoff)) AS longest_streak,
+       avg(max_adjacent_delta(transform(seasons, s -> CAST(s.pts AS DOUBLE)))) AS avg_biggest_change
+FROM players GROUP BY draft_year
+"""
+
+
+def player_history_sql_report(spark: SparkSession, data_dir: str, season: int = 2022, sql: str = DRAFT_YEAR_REPORT,
+                              args: dict | None = None) -> DataFrame:
+    """Run SQL text over ``players``, the cumulative players table as of ``season``.
+
+    The text may call the history statistics by name (``longest_streak_above``, ``max_adjacent_delta``,
+    ``mean_adjacent_delta``, ``scoring_class``) and use the named parameters in ``args``.
+    """
+    register_history_functions(spark)
+    players = players_snapshot(player_seasons(spark, data_dir), season)
+    return view_sql(spark, {"players": players}, sql, {"cutoff": 20.0} | (args or {}))
+
+
+PLAYER_HISTORY_BY_DRAFT_YEAR_SQL = """
+WITH s AS (SELECT DISTINCT * FROM player_seasons WHERE season <= 2022),
+d AS (SELECT player_name, min_by(draft_year, season) FILTER (draft_year IS NOT NULL) AS draft_year FROM s GROUP BY player_name),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY player_name ORDER BY season)
+    - row_number() OVER (PARTITION BY player_name, pts > 20 ORDER BY season) AS run,
+    abs(pts::DOUBLE - lag(pts::DOUBLE) OVER (PARTITION BY player_name ORDER BY season)) AS change
+  FROM s
+), streaks AS (SELECT player_name, count(*) AS streak FROM r WHERE pts > 20 GROUP BY player_name, run),
+p AS (
+  SELECT d.*, coalesce((SELECT max(streak) FROM streaks t WHERE t.player_name = d.player_name), 0) AS streak,
+    round_even(coalesce((SELECT max(change) FROM r WHERE r.player_name = d.player_name), 0), 2) AS change FROM d
+)
+SELECT draft_year, count(*), max(streak), avg(change) FROM p GROUP BY draft_year
+"""
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over the
 # input tables registered as views under their own names.
 

@@ -10,20 +10,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.marts import (FACT_COLUMNS, daily_counts_on_spine, daily_totals, date_spine,
-                                    order_fact, order_metrics, upsert_by_key)
+                                    metrics_by_period, order_fact, order_metrics, order_summaries,
+                                    upsert_by_key)
 from strata.operators.quality import (ContractViolation, check_accepted_values, check_between,
                                       check_group_total, check_freshness, check_not_null,
                                       check_parity, check_relationship, check_unique,
-                                      contract_report, outside_range, rule_report)
-from strata.operators.relational import latest_per_key
+                                      contract_report, outside_range, profile_columns, rule_report)
+from strata.operators.relational import latest_per_key, union_all
 from strata.operators.scd import snapshot_merge
 from strata.session import materialize, new_run_folder, new_table_name
 from strata.sources.tables import read_table, write_table
+from strata.sources.versions import BucketedTable, StepTable
 
 # Accepted values of the staged tables' coded columns.
 ORDER_STATUSES = ["placed", "shipped", "completed", "return_pending", "returned"]
@@ -76,21 +78,26 @@ def _quarters(first: dt.date, last: dt.date) -> list[tuple[dt.date, dt.date]]:
 def snapshot_customers_by_load(spark: SparkSession, raw_customers: DataFrame, folder: str) -> DataFrame:
     """Merge the customer extracts into the snapshot one quarterly load at a time.
 
-    Each merge reads the stored snapshot and one load and writes the next state
-    to a new folder, never over the files it reads.
+    Each merge reads the open versions and one load, and stores the versions that it closed apart from
+    those still open, so no closed version is read or written again.
     """
     bounds = raw_customers.agg(F.min("last_updated_dt"), F.max("last_updated_dt")).first()
-    history = None
+    empty = snapshot_merge(None, raw_customers.limit(0), "id", "last_updated_dt")
     if bounds[0] is None:
-        return snapshot_merge(None, raw_customers, "id", "last_updated_dt")
-    for i, (start, end) in enumerate(_quarters(bounds[0], bounds[1])):
+        return empty
+    table = StepTable(spark, f"{folder}/customer_snapshot", empty.schema, "load_number", T.IntegerType())
+    loads = _quarters(bounds[0], bounds[1])
+    for number, (start, end) in enumerate(loads):
         load = raw_customers.where((F.col("last_updated_dt") >= F.lit(start))
                                    & (F.col("last_updated_dt") < F.lit(end)))
-        state = snapshot_merge(history, load, "id", "last_updated_dt")
-        path = f"{folder}/customer_snapshot/state={i:04d}"
-        write_table(state, path)
-        history = spark.read.schema(state.schema).parquet(path)
-    return history
+        add_customer_load(table, load, number)
+    return table.read(len(loads) - 1)
+
+
+def add_customer_load(table: StepTable, load: DataFrame, number: int) -> None:
+    """Merge load ``number`` (0 for the first) into the snapshot; a load merged again replaces only its own share."""
+    versions = snapshot_merge(table.open_rows(number - 1 if number else None), load, "id", "last_updated_dt")
+    table.write(versions, F.col("valid_to").isNull(), number)
 
 
 def customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,10 +164,8 @@ def changed_order_ids(raw_orders: DataFrame, raw_payments: DataFrame, run_date:
         F.col("id").isNotNull()).distinct()
 
 
-def incremental_fact_update(target: DataFrame, raw_orders: DataFrame, raw_payments: DataFrame,
-                            run_date: dt.date) -> DataFrame:
-    """The order fact after ``run_date``: changed orders recomputed from all rows up to that
-    date and upserted by id into ``target``.
+def recomputed_orders(raw_orders: DataFrame, raw_payments: DataFrame, run_date: dt.date) -> DataFrame:
+    """The fact rows of orders that changed on ``run_date``, from all rows up to that date.
 
     Only rows of changed orders, and of payments that ever pointed at one, are
     staged and shuffled; the unchanged bulk of both tables is only scanned and
@@ -174,23 +179,29 @@ def incremental_fact_update(target: DataFrame, raw_orders: DataFrame, raw_paymen
     touching = upto_payments.join(changed_orders, "order_id", "left_semi").select("id").distinct()
     payments = (staged_payments(upto_payments.join(touching, "id", "left_semi"))
                 .join(changed_orders, "order_id", "left_semi"))
-    recomputed = order_fact(orders, payments).select(*FACT_COLUMNS)
-    return upsert_by_key(target, recomputed, "id")
+    return order_fact(orders, payments).select(*FACT_COLUMNS)
+
+
+def incremental_fact_update(target: DataFrame, raw_orders: DataFrame, raw_payments: DataFrame,
+                            run_date: dt.date) -> DataFrame:
+    """The order fact after ``run_date``: ``target`` with that day's changed orders upserted by id."""
+    return upsert_by_key(target, recomputed_orders(raw_orders, raw_payments, run_date), "id")
 
 
 def fact_orders_incremental(spark: SparkSession, data_dir: str,
                             run_date: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
-    """Update the order fact for ``run_date`` from the fact as of the day before."""
+    """Update the order fact for ``run_date`` from the fact as of the day before.
+
+    The fact lies in buckets of the order id; only those with changed orders are written anew.
+    """
     raw_orders = read_table(spark, data_dir, "raw_orders")
     raw_payments = read_table(spark, data_dir, "raw_payments")
     before = F.col("last_updated_dt") <= F.lit(run_date - dt.timedelta(days=1))
-    folder = new_run_folder(spark, "fact_orders_incremental")
-    write_table(build_fact(raw_orders.where(before), raw_payments.where(before)),
-                f"{folder}/fact_orders/version=0")
-    target = spark.read.parquet(f"{folder}/fact_orders/version=0")
-    updated = incremental_fact_update(target, raw_orders, raw_payments, run_date)
-    write_table(updated, f"{folder}/fact_orders/version=1")
-    return spark.read.parquet(f"{folder}/fact_orders/version=1")
+    earlier = build_fact(raw_orders.where(before), raw_payments.where(before)).select(*FACT_COLUMNS)
+    fact = BucketedTable(spark, new_run_folder(spark, "fact_orders_incremental") + "/fact_orders", earlier.schema, "id")
+    fact.create(earlier)
+    fact.upsert(recomputed_orders(raw_orders, raw_payments, run_date))
+    return fact.read()
 
 
 def agg_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,6 +227,32 @@ def order_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_metrics(fact, approximate=True)
 
 
+def store_order_summaries(fact: DataFrame, target: str) -> None:
+    """Store one summary per order date and status; dates computed again replace only their own summaries."""
+    write_table(order_summaries(fact), target, partition_by=["order_date"])
+
+
+def order_metrics_by_period(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Order total, order count and customers with orders by month, quarter and year, and by status.
+
+    All periods are answered from the daily summaries in ``target``; the order fact is read only to store these.
+    """
+    path = target or new_run_folder(spark, "order_metrics_by_period") + "/order_summaries"
+    fact = build_fact(read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "raw_payments"))
+    store_order_summaries(fact, path)
+    return metrics_by_period(spark.read.parquet(path))
+
+
+ORDER_TOTALS_BY_PERIOD_SQL = """
+WITH o AS (SELECT * FROM raw_orders QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_updated_dt DESC) = 1),
+p AS (SELECT * FROM raw_payments QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_updated_dt DESC) = 1),
+f AS (SELECT o.*, (SELECT sum(amount) FROM p WHERE order_id = o.id) AS amount FROM o)
+SELECT grain, date_trunc(grain, order_date)::DATE AS period_start, status, sum(amount)::DECIMAL(18,2) AS order_total,
+  count(*) AS order_count, count(DISTINCT user_id) AS customers_with_orders
+FROM f, unnest(['month', 'quarter', 'year']) g(grain) GROUP BY ALL
+"""
+
+
 def sales_by_customer_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales by the country each customer had when they ordered.
 
@@ -234,6 +271,67 @@ def sales_by_customer_country(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("amount").cast("decimal(18,2)").alias("order_total"))
 
 
+SHOP_EXTRACTS = ["raw_customers", "raw_orders", "raw_payments"]
+
+
+def shop_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every column of the landing tables holds: rows, NULLs, distinct values and their range."""
+    return union_all(*[profile_columns(read_table(spark, data_dir, name), name) for name in SHOP_EXTRACTS])
+
+
+_PROFILE_SQL = """SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS num_rows,
+  count(*) - count({column}) AS num_nulls, count(DISTINCT {column}) AS num_distinct,
+  min({column})::VARCHAR AS min_value, max({column})::VARCHAR AS max_value FROM {table}"""
+_PROFILED = {"raw_customers": ["id", "first_name", "last_name", "country_code", "last_updated_dt"],
+             "raw_orders": ["id", "user_id", "order_date", "status", "last_updated_dt"],
+             "raw_payments": ["id", "order_id", "payment_method", "amount", "last_updated_dt"]}
+SHOP_SOURCE_PROFILE_SQL = " UNION ALL ".join(
+    _PROFILE_SQL.format(table=table, column=column) for table, columns in _PROFILED.items() for column in columns)
+
+
+def status_spells(raw_orders: DataFrame) -> DataFrame:
+    """(status, entered, left) of every stay of an order in one status; ``left`` is NULL for the current one."""
+    by_order = Window.partitionBy("id").orderBy("last_updated_dt")
+    rows = raw_orders.select("id", "status", "last_updated_dt").distinct()
+    changes = rows.withColumn("before", F.lag("status").over(by_order)).where(~F.col("status").eqNullSafe(F.col("before")))
+    return changes.select("status", F.col("last_updated_dt").alias("entered"),
+                          F.lead("last_updated_dt").over(by_order).alias("left"))
+
+
+def order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders in each status at the end of every day, how many came that day, and for how long they have been there.
+
+    Each stay in a status adds to the counts on the day it begins and takes the same away on the day it ends; running
+    sums over the days give the backlog, so no order is repeated for each day.
+    """
+    raw = read_table(spark, data_dir, "raw_orders")
+    day_number = lambda day: F.unix_date(day).cast("long")
+    changes = status_spells(raw).select("status", F.inline(F.array(
+        F.struct(F.col("entered").alias("day"), F.lit(1).alias("orders"), F.lit(1).alias("came"), day_number("entered").alias("days")),
+        F.struct(F.col("left").alias("day"), F.lit(-1).alias("orders"), F.lit(0).alias("came"), (-day_number("entered")).alias("days"))))
+    ).where("day is not null").groupBy("status", "day").agg(*[F.sum(c).alias(c) for c in ("orders", "came", "days")])
+    last = raw.select(F.max("last_updated_dt")).scalar()
+    days = changes.groupBy("status").agg(F.min("day").alias("first")).select(
+        "status", F.explode(F.sequence("first", last)).alias("day"))
+    so_far = Window.partitionBy("status").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    backlog = days.join(changes, ["status", "day"], "left").select(
+        "day", "status", F.sum("orders").over(so_far).alias("num_orders"),
+        F.coalesce("came", F.lit(0)).cast("long").alias("entered_orders"), F.sum("days").over(so_far).alias("entry_days"))
+    return backlog.where("num_orders > 0").select(
+        "day", "status", "num_orders", "entered_orders",
+        (day_number("day") - F.col("entry_days") / F.col("num_orders")).alias("avg_days_in_status"))
+
+
+ORDER_BACKLOG_DAILY_SQL = """
+WITH r AS (SELECT DISTINCT id, status, last_updated_dt AS day FROM raw_orders),
+c AS (SELECT * FROM (SELECT *, lag(status) OVER (PARTITION BY id ORDER BY day) AS before FROM r) WHERE status IS DISTINCT FROM before),
+s AS (SELECT *, lead(day) OVER (PARTITION BY id ORDER BY day) AS until FROM c),
+d AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM r)
+SELECT d.day, status, count(*) AS num_orders, count(*) FILTER (s.day = d.day) AS entered_orders, avg(d.day - s.day) AS avg_days
+FROM d JOIN s ON s.day <= d.day AND (until IS NULL OR d.day < until) GROUP BY ALL
+"""
+
+
 def orders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per calendar day from the first to the last order date, 0 on days without orders.
 

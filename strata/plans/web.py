@@ -11,16 +11,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.ids import md5_prefix_id, url_path
 from strata.functions.time import parse_event_time, utc_date_of_event_time
-from strata.operators.clickstream import (RAW_EVENT_SCHEMA, daily_hit_arrays, first_days_hits,
-                                          session_stats, sessionize, typed_events, window_counts)
-from strata.operators.experiments import Experiment, Variant, assign_variants
+from strata.operators.clickstream import (RAW_EVENT_SCHEMA, continue_sessions, daily_hit_arrays,
+                                          first_days_hits, session_stats, sessionize, typed_events,
+                                          window_counts)
+from strata.operators.experiments import Experiment, Variant, assign_variants, daily_readout
+from strata.operators.relational import interval_join
 from strata.functions.values import first_token
 from strata.session import materialize, new_run_folder
 from strata.sources.layout import clustered_write, file_stats, partitioned_write
 from strata.sources.tables import read_partition, read_table, write_partition, write_table
+from strata.sources.versions import StepTable
 
 
 def web_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +147,16 @@ def user_states(active: DataFrame) -> DataFrame:
 
 
 def add_user_states(events: DataFrame, day: dt.date, target: str) -> None:
-    """Add one day to a table of user states, from the day before it and that day's clicks; replaces only that day."""
+    """Add one day to a table of user states, from the day before it and that day's clicks; replaces only that day.
+
+    Fails if the table holds earlier days, but not the day before.
+    """
     spark = events.sparkSession
     today = _active_users(events).where(F.col("activity_date") == F.lit(day)).select("user_id", F.lit(True).alias("active"))
-    before = (spark.read.schema("user_id long, last_active_date date, state string, activity_date date").parquet(target)
-              .where(F.col("activity_date") == F.lit(day - dt.timedelta(days=1))).select("user_id", "last_active_date"))
+    known = spark.read.schema("user_id long, last_active_date date, state string, activity_date date").parquet(target)
+    before = known.where(F.col("activity_date") == F.lit(day - dt.timedelta(days=1))).select("user_id", "last_active_date")
+    if before.isEmpty() and not known.where(F.col("activity_date") < F.lit(day)).isEmpty():
+        raise ValueError(f"the day before {day} is missing; add the days in between first")
     active = F.coalesce("active", F.lit(False))
     states = before.join(today, "user_id", "full").select(
         "user_id", F.when(active, F.lit(day)).otherwise(F.col("last_active_date")).alias("last_active_date"),
@@ -168,7 +177,7 @@ def user_growth_accounting(spark: SparkSession, data_dir: str, target: str | Non
     """
     path = target or new_run_folder(spark, "user_growth") + "/user_states"
     states = user_states(materialize(_active_users(web_events(spark, data_dir)), "active_users"))
-    write_table(states.hint("rebalance", "activity_date"), path, partition_by=["activity_date"])
+    write_table(states, path, partition_by=["activity_date"])
     return count_user_states(spark.read.schema(states.schema).parquet(path))
 
 
@@ -259,6 +268,44 @@ def experiment_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("conversion_rate", (F.col("converters") / F.col("users")).cast("double"))
 
 
+def experiment_daily_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The button experiment day by day: visitors and signups so far, and the effect with an interval.
+
+    A visitor enters with the first click on the signup page and converts by completing the signup on the same
+    UTC date.  The interval holds on all days together, so one may look daily and stop at any time.
+    """
+    path, day = url_path("url"), utc_date_of_event_time("event_time")
+    visits = (web_events(spark, data_dir).where(path.isin("/signup", "/signup_success") & F.col("ip").isNotNull())
+              .groupBy("ip", day.alias("date")).agg(F.bool_or(path == "/signup").alias("saw"),
+                                                    F.bool_or(path == "/signup_success").alias("converted"))
+              .where("date is not null and saw"))
+    entries = visits.groupBy("ip").agg(F.min(F.struct("date", "converted")).alias("entry")).select("ip", "entry.*")
+    return daily_readout(assign_variants(entries, "ip", PRETTY_BUTTON), "date", "converted",
+                         {"control": "control", "blue_button": "blue"})
+
+
+EXPERIMENT_DAILY_READOUT_SQL = """
+WITH e AS (
+  SELECT ip, split_part(url, '?', 1) AS page, event_time[:10]::DATE AS date FROM web_events
+  WHERE regexp_full_match(event_time, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{3})?Z')
+), u AS (SELECT ip, min(date) AS date FROM e WHERE page = '/signup' GROUP BY ip),
+i AS (SELECT ip, date, ('0x' || md5(ip)[:15])::UBIGINT AS visitor,
+        EXISTS (SELECT 1 FROM e WHERE e.ip = u.ip AND e.date = u.date AND page = '/signup_success') AS converted FROM u),
+a AS (SELECT date, converted, ('0x' || md5('pretty_button:' || visitor)[:15])::UBIGINT % 10000 >= 5000 AS blue FROM i),
+d AS (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM a),
+c AS (
+  SELECT d.date, count(*) FILTER (NOT blue) AS n0, count(*) FILTER (blue) AS n1,
+    count(*) FILTER (NOT blue AND converted) AS c0, count(*) FILTER (blue AND converted) AS c1
+  FROM d JOIN a ON a.date <= d.date GROUP BY d.date
+), r AS (SELECT *, c0 / nullif(n0, 0) AS p0, c1 / nullif(n1, 0) AS p1 FROM c),
+v AS (SELECT *, CASE WHEN p0 > 0 AND p0 < 1 AND p1 > 0 AND p1 < 1 THEN p0 * (1 - p0) / n0 + p1 * (1 - p1) / n1 END AS v FROM r),
+w AS (SELECT *, sqrt(v * (v + 0.001) / 0.001 * (2 * ln(20) + ln((v + 0.001) / v))) AS half FROM v)
+SELECT date, n0, n1, c0, c1, p1 - p0, p1 - p0 - half, p1 - p0 + half,
+  (n0 + n1) * ln(2) + lgamma(n0 + 1) + lgamma(n1 + 1) - lgamma(n0 + n1 + 2) > ln(1000)
+FROM w
+"""
+
+
 # --- ordering ----------------------------------------------------------------------------
 
 def events_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,6 +366,67 @@ def sessionize_ip_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+SESSION_SCHEMA = T.StructType([
+    T.StructField("ip", T.StringType()), T.StructField("host", T.StringType()),
+    T.StructField("session_start", T.TimestampType()), T.StructField("session_end", T.TimestampType()),
+    T.StructField("num_events", T.LongType())])
+
+
+def session_days(spark: SparkSession, path: str) -> StepTable:
+    """The lasting table of sessions to which ``add_session_day`` adds days."""
+    return StepTable(spark, path, SESSION_SCHEMA, "day", T.DateType())
+
+
+def add_session_day(table: StepTable, clicks: DataFrame, day: dt.date, is_first: bool = False) -> None:
+    """Add the sessions of one UTC day, from that day's clicks and the sessions still open at its start.
+
+    Every day after the first has to be added, also one without clicks.  A session is open if a click at midnight
+    would continue it.  Adding the latest day again replaces only what it added.
+    """
+    keys, gap = ["ip", "host"], 300
+    before = table.open_rows(None if is_first else day - dt.timedelta(days=1))
+    sessions = continue_sessions(before, sessionize(clicks, keys, "event_timestamp", gap), keys, gap)
+    midnight = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    is_open = F.unix_micros("session_end") >= F.lit(int(midnight.timestamp() - gap) * 1_000_000)
+    table.write(sessions, is_open, day.isoformat())
+
+
+def sessionize_daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sessions per (address, host), built by adding one day of clicks after another."""
+    folder = new_run_folder(spark, "sessionize_daily_increment")
+    clicks = parsed_events(spark, data_dir, "ip", "host").withColumn("event_date", _utc_day("event_timestamp"))
+    write_table(clicks, f"{folder}/clicks", partition_by=["event_date"])
+    landed = spark.read.schema(clicks.schema).parquet(f"{folder}/clicks")
+    first, last = landed.agg(F.min("event_date"), F.max("event_date")).first()
+    table = session_days(spark, f"{folder}/sessions")
+    if first is None:
+        return table.open_rows(None)
+    for number in range((last - first).days + 1):
+        day = first + dt.timedelta(days=number)
+        add_session_day(table, landed.where(F.col("event_date") == F.lit(day)), day, is_first=number == 0)
+    return table.read(last)
+
+
+def signup_funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits by the site that referred them, and how many reach the signup page and complete the signup.
+
+    A visit is a session; its source is the referring site of its first click.
+    """
+    clicks = parsed_events(spark, data_dir, "ip", "host", "url", "referrer")
+    site = F.nullif(F.lower(F.regexp_extract("referrer", "^.*?://([^/?#]*)", 1)), F.lit(""))
+    steps = clicks.select("ip", "host", F.unix_micros("event_timestamp").alias("at"), site.alias("site"), url_path("url").alias("page"))
+    visits = sessionize(clicks, ["ip", "host"], "event_timestamp").select(
+        "ip", "host", F.unix_micros("session_start").alias("begins"), F.unix_micros("session_end").alias("ends"))
+    located = interval_join(steps, "at", visits, "begins", "ends", width=900_000_000, on=["ip", "host"])
+    first = F.min(F.struct("at", F.col("site").isNull().alias("unknown"), "site"))
+    per_visit = located.groupBy("ip", "host", "begins").agg(
+        first.alias("first"), F.min(F.when(F.col("page") == "/signup", F.col("at"))).alias("signup"),
+        F.max(F.when(F.col("page") == "/signup_success", F.col("at"))).alias("success"))
+    return per_visit.groupBy(F.col("first.site").alias("source")).agg(
+        F.count(F.lit(1)).alias("visits"), F.count("signup").alias("signup_visits"),
+        F.count_if(F.col("success") >= F.col("signup")).alias("signups"))
+
+
 def session_stats_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, total events and mean events per session for each host."""
     return session_stats(ip_host_sessions(spark, data_dir), "host").select(
@@ -393,6 +501,17 @@ parsed AS (
          AS event_timestamp
   FROM web_events)"""
 
+SIGNUP_FUNNEL_BY_SOURCE_SQL = "WITH " + _PARSED_SQL + """,
+c AS (SELECT ip, host, event_timestamp AS t, split_part(url, '?', 1) AS page,
+        nullif(lower(regexp_extract(referrer, '^.*?://([^/?#]*)', 1)), '') AS site
+      FROM parsed WHERE event_timestamp IS NOT NULL),
+g AS (SELECT *, coalesce(t - lag(t) OVER w > INTERVAL 5 MINUTE, true)::INT AS new FROM c WINDOW w AS (PARTITION BY ip, host ORDER BY t)),
+n AS (SELECT *, sum(new) OVER (PARTITION BY ip, host ORDER BY t) AS visit FROM g),
+v AS (SELECT first(site ORDER BY t, site NULLS LAST) AS source, min(t) FILTER (page = '/signup') AS signup,
+        max(t) FILTER (page = '/signup_success') AS success FROM n GROUP BY ip, host, visit)
+SELECT source, count(*), count(signup), count(*) FILTER (success >= signup) FROM v GROUP BY source
+"""
+
 HOST_HITS_5MIN_SQL = "WITH " + _PARSED_SQL + """
 SELECT time_bucket(INTERVAL 5 MINUTE, event_timestamp) AS window_start, host, count(*) AS num_hits
 FROM parsed WHERE event_timestamp IS NOT NULL GROUP BY ALL

@@ -18,23 +18,32 @@ from pyspark.sql import functions as F
 
 
 def partitioned_write(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Write ``df`` partitioned by ``by`` (dynamic overwrite of the partitions present)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` partitioned by ``by`` (dynamic overwrite of the partitions present), each in a few files."""
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 
 def clustered_write(df: DataFrame, path: str, partition_by: str, sort_by: Sequence[str],
-                    files_per_partition: int = 4) -> None:
+                    files_per_partition: int = 4, sample_rows: int = 1000) -> None:
     """Write ``df`` partitioned by ``partition_by`` with at most ``files_per_partition`` files
-    per partition, each sorted by ``sort_by``.
+    per partition, each sorted by ``sort_by`` and holding a range of the sort keys of its own.
 
-    Rows are hash-distributed on (partition value, a slot in ``[0, files_per_partition)``
-    chosen from the sort keys together), so a partition value spreads over at most
-    that many tasks while the whole write still runs in parallel across values.
+    A filter on the leading sort keys thus skips whole files.  The ranges are cut at quantiles of a sample of
+    about ``sample_rows`` rows per partition value.  A common key is spread over several files by a hash of its
+    rows.  ``df`` is read three times.
     """
-    lead = [F.col(c) for c in sort_by if c != partition_by] or [F.lit(0)]
-    slot = F.pmod(F.xxhash64(*lead), F.lit(files_per_partition))
-    (df.repartition(F.col(partition_by), slot)
+    keys = [c for c in sort_by if c != partition_by]
+    place = F.struct(*keys, F.xxhash64(*df.columns).alias("__tie"))
+    chance = F.pmod(F.xxhash64(F.lit(0), *df.columns), F.lit(1 << 30)) / (1 << 30)
+    sizes = df.groupBy(partition_by).agg(F.count(F.lit(1)).alias("__rows"))
+    sample = df.join(sizes, partition_by).where(chance < F.lit(sample_rows) / F.col("__rows"))
+    ordered, size = F.col("__ordered"), F.size("__ordered")
+    cuts = sample.groupBy(partition_by).agg(F.array_sort(F.collect_list(place)).alias("__ordered")).select(
+        partition_by, F.array(*[F.get(ordered, F.floor(size * n / files_per_partition).cast("int"))
+                                for n in range(1, files_per_partition)]).alias("__cuts"))
+    slot = F.coalesce(F.size(F.filter("__cuts", lambda cut: cut <= place)), F.lit(0))
+    (df.join(cuts, partition_by, "left").withColumn("__slot", slot)
+     .repartitionByRange(partition_by, "__slot").select(*df.columns)
      .sortWithinPartitions(*sort_by)
      .write.mode("overwrite").partitionBy(partition_by).parquet(path))
 

@@ -31,7 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> None:
-    """Write a result table; with ``partition_by`` only the written partitions are replaced."""
+    """Write a result table; with ``partition_by`` only the written partitions are replaced.
+
+    Rows are first brought together by partition, so that one partition gets a few files of even
+    size instead of one from every task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")

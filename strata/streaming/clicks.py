@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.functions.json import json_field
 from strata.functions.time import format_seconds, parse_event_time
 from strata.operators.clickstream import RAW_EVENT_SCHEMA
+from strata.sources.tables import read_partition, write_partition
 
 ENRICHED_COLUMNS = ["ip", "event_timestamp", "referrer", "host", "url", "geodata"]
 
@@ -127,7 +128,7 @@ def deliver_enriched(raw: DataFrame, geo: DataFrame, json_sink: str, table_sink:
             try:
                 (enriched.withColumn("event_timestamp", format_seconds("event_timestamp"))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(*parts).json(json_sink))
+                 .partitionBy(*parts).option("ignoreNullFields", "false").json(json_sink))
                 (enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy(*parts).parquet(table_sink))
             finally:
@@ -162,6 +163,33 @@ def stream_sessions(events: DataFrame, keys: Sequence[str], gap: str = "5 minute
     return sessions.select(*keys, "session_start", "session_end", "num_events")
 
 
+def keep_totals(stream: DataFrame, keys: Sequence[str], sums: dict[str, str], path: str, checkpoint: str,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Keep a table of totals per ``keys`` up to date by adding each micro-batch once.
+
+    ``sums`` names each total and the SQL expression that it sums (``1`` to count rows).  A batch adds its own sums to
+    the totals behind the batch before it and stores the result as partition ``batch_id``.
+    A replayed batch does the same again, so a restart on the same checkpoint counts nothing twice.
+    """
+    names = [F.sum(name).alias(name) for name in sums]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy(*keys).agg(*[F.sum(F.expr(value)).alias(name) for name, value in sums.items()])
+        if batch_id > 0:
+            earlier = read_partition(batch.sparkSession, path, "batch_id", batch_id - 1, totals.schema).drop("batch_id")
+            totals = totals.unionByName(earlier).groupBy(*keys).agg(*names)
+        write_partition(totals, path, "batch_id", batch_id)
+
+    return (stream.writeStream.outputMode("append").foreachBatch(add).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def latest_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The totals behind the last batch that ``keep_totals`` added."""
+    totals = spark.read.parquet(path)
+    return totals.where(F.col("batch_id") == totals.select(F.max("batch_id")).scalar()).drop("batch_id")
+
+
 def append_to_table(stream: DataFrame, path: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Append finalized rows to a Parquet table sink (exactly once through the file sink log)."""

@@ -22,6 +22,9 @@ CASES = [
     (players.draft_position_outcomes, players.DRAFT_POSITION_OUTCOMES_SQL),
     (web.experiment_assignment, web.EXPERIMENT_ASSIGNMENT_SQL),
     (web.experiment_conversions, web.EXPERIMENT_CONVERSIONS_SQL),
+    (web.experiment_daily_readout, web.EXPERIMENT_DAILY_READOUT_SQL),
+    (web.signup_funnel_by_source, web.SIGNUP_FUNNEL_BY_SOURCE_SQL),
+    (web.sessionize_daily_increment, web.SESSIONIZE_IP_HOST_SQL),
     (web.events_sorted, web.EVENTS_SORTED_SQL),
     (web.host_hits_5min_backfill, web.HOST_HITS_5MIN_SQL),
     (web.host_referrer_hits_5min_backfill, web.HOST_REFERRER_HITS_5MIN_SQL),
@@ -41,6 +44,7 @@ CASES = [
     (players.players_recent_three, players.PLAYERS_RECENT_THREE_SQL),
     (players.player_season_over_season, players.PLAYER_SEASON_OVER_SEASON_SQL),
     (players.player_seasons_unnest, players.PLAYER_SEASONS_UNNEST_SQL),
+    (players.player_history_sql_report, players.PLAYER_HISTORY_BY_DRAFT_YEAR_SQL),
     (shop.stage_orders, shop.STAGE_ORDERS_SQL),
     (shop.stage_payments, shop.STAGE_PAYMENTS_SQL),
     (shop.customer_snapshot, shop.CUSTOMER_SNAPSHOT_SQL),
@@ -51,6 +55,8 @@ CASES = [
     (shop.agg_orders_daily, shop.AGG_ORDERS_DAILY_SQL),
     (shop.order_metrics_exact, shop.ORDER_METRICS_SQL),
     (shop.shop_warehouse_build, shop.AGG_ORDERS_DAILY_SQL),
+    (shop.order_backlog_daily, shop.ORDER_BACKLOG_DAILY_SQL),
+    (shop.shop_source_profile, shop.SHOP_SOURCE_PROFILE_SQL),
     (shop.raw_duplicate_check, shop.RAW_DUPLICATE_CHECK_SQL),
     (shop.customer_not_null_check, shop.CUSTOMER_NOT_NULL_CHECK_SQL),
     (shop.accepted_values_check, shop.ACCEPTED_VALUES_CHECK_SQL),
@@ -70,6 +76,7 @@ CASES = [
     (games.game_graph_build, games.GAME_GRAPH_SQL),
     (games.player_vertices, games.PLAYER_VERTICES_SQL),
     (games.game_vertices, games.GAME_VERTICES_SQL),
+    (actors.costar_distance, actors.COSTAR_DISTANCE_SQL),
     (actors.actors_backfill, actors.ACTORS_BACKFILL_SQL),
     (stocks.stock_row_count_audit, stocks.STOCK_ROW_COUNT_AUDIT_SQL),
 ]
