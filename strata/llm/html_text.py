@@ -1,11 +1,12 @@
 """Main text of web pages, with the template of their site removed.
 
 Every element of a page that has text is hashed with all it contains.  Spark counts the hashes
-over the pages of each host; an element that is the same on at least 3 pages of its host (menu,
-footer, notice) belongs to the template and is deleted, however many pages the host has.
+over the pages of each host; a container (``div``, list, whole table) that is the same on at least 3 pages
+of its host (menu, footer, notice) belongs to the template and is deleted, however many pages the host has.
+Headings, paragraphs, items and cells recur by chance ("Summary", "Yes") and are never deleted by themselves.
 Copies of a page count once.  Elements that hold no article text by their name (scripts, forms,
-``nav``, a ``div`` of class ``ad``, reader comments) are deleted as well, since their text may differ from page to page, but never one around the page's
-article.  What stands in an ``article`` element is kept even if other pages repeat it; ``main``
+``nav``, a ``div`` of class ``ad``, reader comments) are deleted as well, since their text may differ
+from page to page, but never one around the page's article.  What stands in an ``article`` element is kept even if other pages repeat it; ``main``
 often holds the whole page, so repeated elements in it are deleted.
 
 The text of each block has single spaces, blocks are joined by line ends, and character
@@ -28,10 +29,11 @@ from strata.llm.storage import stored
 
 LEAST_PAGES = 3
 
-# Elements whose content is not markup.
-_RAW = "script|style|noscript|template|iframe|textarea|svg|title"
-_TOKEN = re.compile(rf"""<!--.*?(?:-->|$)|<({_RAW})\b.*?(?:</\1\s*>|$)|<!?[?]?(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
-                    re.I | re.S)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<!?[?]?(/?)([a-z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""", re.I | re.S)
+# Elements whose content is not markup, and where each ends.
+_RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I)
+        for tag in "script style noscript template iframe textarea svg title".split()}
+_CONTAINERS = frozenset("div section ul ol dl table aside nav header footer form figure fieldset details center".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                     "strong sub sup time tt u var wbr img br".split())
@@ -48,9 +50,6 @@ _BOILERPLATE_NAMES = frozenset(
     "site-footer site-nav site-navigation social-links social-share".split())
 _NEVER_BY_NAME = frozenset(("html", "body", *_ARTICLE, "h1", "h2", "h3", "h4", "h5", "h6"))  # ids of headings say what follows
 _PAGE_PARTS = frozenset("nav header footer h1".split())
-_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|footer|menu|nav|navbar|"
-    r"navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsored|subscribe)(?:$|[\s_-])", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -72,14 +71,19 @@ def parse(html: str) -> list[Element]:
     """All elements of the page, each after the one it stands in; end tags may be missing or misplaced."""
     stack, at = [Element("html")], 0
     elements = stack[:]
-    for token in _TOKEN.finditer(html):
+    while token := _TOKEN.search(html, at):
         if token.start() > at:
             stack[-1].parts.append(unescape(html[at:token.start()]))
         at = token.end()
-        if token[3] is None:
+        if token[2] is None:
             continue
-        tag = token[3].lower()
-        if token[2]:
+        tag = token[2].lower()
+        if tag in _RAW and not token[1]:
+            if tag != "svg" or not token[3].endswith("/"):  # only elements of drawings may close themselves
+                end = _RAW[tag].search(html, at)
+                at = end.end() if end else len(html)
+            continue
+        if token[1]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
                     del stack[depth:]
@@ -93,7 +97,7 @@ def parse(html: str) -> list[Element]:
                     break
                 if stack[depth].tag not in _INLINE:
                     break
-        element = Element(tag, token[4])
+        element = Element(tag, token[3])
         stack[-1].parts.append(element)
         elements.append(element)
         if tag not in _VOID:
@@ -106,7 +110,8 @@ def parse(html: str) -> list[Element]:
 def element_hashes(elements: list[Element]) -> dict[int, int]:
     """A 64-bit hash of all an element contains, by its identity.
 
-    Left out are elements without text, elements within a line of text, articles with all they contain and stand in, ``main`` elements, and the page as a whole.
+    Left out are elements without text, all but containers, articles with all they contain and stand in,
+    ``main`` elements, and the page as a whole.
     """
     digests: dict[int, bytes] = {}
     kept: set[int] = set()
@@ -124,7 +129,7 @@ def element_hashes(elements: list[Element]) -> dict[int, int]:
                 kept.add(id(element))
         if element.tag in ("html", "body", *_ARTICLE):
             kept.add(id(element))
-        if element.tag in _INLINE:
+        if element.tag not in _CONTAINERS:
             inside.add(id(element))
         if has_text:
             digests[id(element)] = digest.digest()

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from strata.llm.chat_format import rotate_perspectives
 from strata.llm.decontamination import benchmark_matches, cut_matches, drop_contaminated, hit_words
 from strata.llm.html_text import extract_text, main_text, parse
@@ -72,6 +74,30 @@ def test_templates_within_main_are_deleted_and_articles_kept(spark):
     assert found == {n: f"Text {n}" if n < 3 else f"Same\n{n}" for n in range(6)}
 
 
+def test_headings_and_cells_that_recur_stay(spark):
+    page = lambda n: (f"<main><h2>Summary</h2><p>Text {n}</p><h2>References</h2><ul><li>Same</li><li>{n}</li></ul>"
+                      f"<table><tr><td>Yes</td><td>{n}</td></tr></table></main>")
+    rows = [(n, "https://a.example/x", page(n)) for n in range(4)]
+    result = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {row.page_id: row.text for row in result.collect()} == {
+        n: f"Summary\nText {n}\nReferences\nSame\n{n}\nYes\n{n}" for n in range(4)}
+
+
+@pytest.mark.parametrize("html,text", [
+    ("<p>a</p><svg-icon></svg-icon><title-bar>b</title-bar><p>c</p>", "a\nb\nc"),
+    ("<p>a <svg viewBox='0'/>b</p><svg><text>x</text></svg>c", "a b\nc"),
+    ("<p title=it's>a</p><p>it's b</p>", "a\nit's b"),
+    ('<div class="a"">b</div>c', "b\nc"),
+    ('<p title="x > y">a</p><p title = "z>">b', "a\nb"),
+    ("<script src=x />var a = 1</script >b", "b"),
+    ('<p title="never closed>a</p>b', "a\nb"),
+    ("a < b<p>" + "<a x='" * 2000, None),
+])
+def test_odd_markup(html, text):
+    found = main_text(parse(html), frozenset())
+    assert text is None or found == text
+
+
 def test_names_never_delete_the_article_or_its_sections():
     text = lambda html: main_text(parse(html), frozenset())
     article = "<article><h1>T</h1>one</article>"
