@@ -8,7 +8,7 @@ control byte and no branches.
 
 A folder of token files has two Parquet tables: ``ranks`` (rank, id) and ``blocks``, whose
 files follow one another in ascending document order.  A block holds some documents: their
-ids and token counts, the control bytes and the value bytes.
+ids and token counts, the number of tokens before them in the file, the control bytes and the value bytes.
 
 A null text counts as empty and is just the end id.  Document ids are integers; null ids
 come first.  An empty table gives files without documents.
@@ -114,8 +114,8 @@ def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     return np.bitwise_or.reduce(control, axis=1).astype(np.uint8).tobytes(), kept.tobytes()
 
 
-def unpack(control: np.ndarray, data: np.ndarray, n: int) -> tuple[np.ndarray, int]:
-    """The first ``n`` values, and how many value bytes they take."""
+def unpack(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` values that ``pack`` packed."""
     more = _LENGTHS[control].ravel()[:n]
     ends = np.cumsum(more + 1)
     starts = ends - more - 1
@@ -123,41 +123,33 @@ def unpack(control: np.ndarray, data: np.ndarray, n: int) -> tuple[np.ndarray, i
     for byte in (1, 2, 3):
         longer = np.flatnonzero(more >= byte)
         values[longer] |= data[starts[longer] + byte].astype(np.uint32) << np.uint32(8 * byte)
-    return values, int(ends[-1]) if n else 0
+    return values
 
 
-def _pack_documents(kind: str, rank_of: np.ndarray):
-    def to_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(kind: str, rank_of: np.ndarray):
+    """Pack documents that arrive in order in blocks of about BLOCK_TOKENS."""
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before, held, size = TaskContext.get().partitionId(), 0, [], 0
+
+        def block() -> pa.RecordBatch:
+            ids, tokens = zip(*held)
+            control, data = pack(rank_of[np.concatenate(tokens)])
+            return pa.RecordBatch.from_arrays([
+                pa.array([part], pa.int64()), pa.array([before], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
+                pa.array([[len(t) for t in tokens]], pa.list_(pa.int64())), pa.array([control], pa.binary()),
+                pa.array([data], pa.binary())], names=["part", "before", "ids", "counts", "control", "data"])
+
         for batch in batches:
-            tokens = [np.frombuffer(t.as_buffer(), kind) for t in batch["tokens"]]
-            packed = [pack(rank_of[t]) for t in tokens]
-            yield pa.RecordBatch.from_arrays([
-                batch["id"], pa.array([len(t) for t in tokens], pa.int64()),
-                pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())],
-                names=["id", "n_tokens", "control", "data"])
-    return to_ranks
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join documents that arrive in order to blocks of about BLOCK_TOKENS."""
-    part, block, held, tokens = TaskContext.get().partitionId(), 0, [], 0
-
-    def joined() -> pa.RecordBatch:
-        ids, counts, control, data = zip(*held)
-        return pa.RecordBatch.from_arrays([
-            pa.array([part], pa.int64()), pa.array([block], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
-            pa.array([counts], pa.list_(pa.int64())), pa.array([b"".join(control)], pa.binary()),
-            pa.array([b"".join(data)], pa.binary())], names=["part", "block", "ids", "counts", "control", "data"])
-
-    for batch in batches:
-        for row in zip(*(batch[name].to_pylist() for name in ("id", "n_tokens", "control", "data"))):
-            held.append(row)
-            tokens += row[1]
-            if tokens >= BLOCK_TOKENS:
-                yield joined()
-                block, held, tokens = block + 1, [], 0
-    if held:
-        yield joined()
+            for key, tokens in zip(batch["id"].to_pylist(), batch["tokens"]):
+                held.append((key, np.frombuffer(tokens.as_buffer(), kind)))
+                size += len(held[-1][1])
+                if size >= BLOCK_TOKENS:
+                    yield block()
+                    before, held, size = before + size, [], 0
+        if held:
+            yield block()
+
+    return packed
 
 
 def write_token_files(docs: DataFrame, vocabulary_file: str, id_column: str = "doc_id",
@@ -176,31 +168,29 @@ def write_token_files(docs: DataFrame, vocabulary_file: str, id_column: str = "d
     rank_of[by_use] = np.arange(len(by_use))
     folder = new_run_folder(spark, "token-files")
     spark.createDataFrame(list(enumerate(by_use)), "rank long, id long").write.parquet(f"{folder}/ranks")
-    ranked = encoded.mapInArrow(_pack_documents(kind, rank_of), "id long, n_tokens long, control binary, data binary")
-    (ranked.repartitionByRange("id").sortWithinPartitions("id")
-     .mapInArrow(_blocks, "part long, block long, ids array<long>, counts array<long>, control binary, data binary")
+    (encoded.repartitionByRange("id").sortWithinPartitions("id")
+     .mapInArrow(_blocks(kind, rank_of), "part long, before long, ids array<long>, counts array<long>, control binary, data binary")
      .write.option("compression", "zstd").parquet(f"{folder}/blocks"))
     return folder
 
 
 def _read_documents(id_of: np.ndarray):
-    schema = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("id", pa.int64()), ("before", pa.int64()),
-                        ("n_tokens", pa.int64()), ("tokens", pa.binary())])
+    schema = pa.schema([("part", pa.int64()), ("id", pa.int64()), ("before", pa.int64()), ("n_tokens", pa.int64()),
+                        ("tokens", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                part, block, ids, counts = (batch[name][row].as_py() for name in ("part", "block", "ids", "counts"))
+                ids, counts = batch["ids"][row].values, batch["counts"][row].values.to_numpy()
                 control, data = (np.frombuffer(batch[name][row].as_buffer(), np.uint8) for name in ("control", "data"))
-                tokens = []
-                for n in counts:
-                    ranks, used = unpack(control[:(n + 3) // 4], data, n)
-                    control, data = control[(n + 3) // 4:], data[used:]
-                    tokens.append(id_of[ranks].tobytes())
-                before = np.cumsum([0, *counts[:-1]])
-                yield pa.RecordBatch.from_arrays([pa.array([part] * len(ids)), pa.array([block] * len(ids)),
-                                                  pa.array(ids, pa.int64()), pa.array(before), pa.array(counts),
-                                                  pa.array(tokens, pa.binary())], schema=schema)
+                ends = np.cumsum(counts)
+                tokens = id_of[unpack(control, data, int(ends[-1]))]
+                # All documents' ids lie behind one another, so the column is made of one buffer and its offsets.
+                offsets = np.concatenate([[0], ends * tokens.itemsize]).astype(np.int32)
+                column = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(tokens)])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), batch["part"][row].as_py())), ids,
+                                                  pa.array(ends - counts + batch["before"][row].as_py()), pa.array(counts), column],
+                                                 schema=schema)
     return read
 
 
@@ -212,12 +202,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ranks = spark.read.parquet(f"{folder}/ranks").orderBy("rank").collect()  # one row for each id of the vocabulary
     id_of = np.array([row.id for row in ranks], "<u4")
     blocks = spark.read.parquet(f"{folder}/blocks")
-    sizes = blocks.select("part", "block", F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
+    sizes = blocks.select("part", F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
     files = sizes.groupBy("part").agg(F.sum("n").alias("n"))
-    earlier = files.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("in_files"))
-    in_order = Window.partitionBy("part").orderBy("block")
-    starts = (sizes.withColumn("in_file", F.sum("n").over(in_order) - F.col("n")).join(earlier, "part")
-              .select("part", "block", (F.col("in_file") + F.col("in_files")).alias("block_start")))
-    documents = blocks.mapInArrow(_read_documents(id_of), "part long, block long, id long, before long, n_tokens long, tokens binary")
-    return documents.join(F.broadcast(starts), ["part", "block"]).select(
-        "id", (F.col("block_start") + F.col("before")).alias("start"), "n_tokens", "tokens")
+    # One row for each file; stored, so that Spark knows how small it is and does not shuffle the documents.
+    earlier = stored(files.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("in_files")), "file-starts")
+    documents = blocks.mapInArrow(_read_documents(id_of), "part long, id long, before long, n_tokens long, tokens binary")
+    return documents.join(earlier, "part").select("id", (F.col("in_files") + F.col("before")).alias("start"), "n_tokens", "tokens")

@@ -44,5 +44,4 @@ def test_token_files_hold_all_ids_in_document_order(documents, texts, spark):
 def test_packed_values_of_every_length_come_back():
     values = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     control, data = (np.frombuffer(part, np.uint8) for part in pack(values))
-    back, used = unpack(control, data, len(values))
-    assert back.tolist() == values.tolist() and used == len(data) == 1 + 1 + 2 + 2 + 3 + 3 + 4 + 4 + 1
+    assert unpack(control, data, len(values)).tolist() == values.tolist() and len(data) == 1 + 1 + 2 + 2 + 3 + 3 + 4 + 4 + 1
