@@ -115,8 +115,12 @@ def fit(features: DataFrame, labels: DataFrame, id_column: str = "doc_id", label
     """Weights of the model; labels other than 1 only count for the class prior."""
     known = labels.select(F.col(id_column).alias("id"), (F.col(label_column) == 1).alias("good")).where("good is not null")
     prior = known.agg(F.avg(F.col("good").cast("double"))).first()[0]
-    trusted = (features.join(known.where("good").select("id").distinct(), "id").orderBy(F.xxhash64("id"))
-               .limit(MAX_TRUSTED).select("features").collect())
+    good = features.join(known.where("good").select("id").distinct(), "id")
+    # The documents with the smallest hashes.  All but about MAX_TRUSTED are left out where they lie, so that
+    # the rows that reach the driver do not grow with the number of partitions.
+    share = min(1.0, 1.2 * MAX_TRUSTED / max(1, good.select("id").count()))
+    highest = min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))
+    trusted = good.where(F.xxhash64("id") <= highest).orderBy(F.xxhash64("id")).limit(MAX_TRUSTED).select("features").collect()
     weights = np.zeros(WIDTH)
     if not trusted:
         return weights

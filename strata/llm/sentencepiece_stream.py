@@ -31,7 +31,8 @@ from strata.llm.word_arrays import text_slices
 from strata.llm.word_memo import WordMemo
 
 SPACE = "▁"
-KNOWN_PAIRS = 300_000  # pairs of pieces that are remembered before starting afresh
+SLICE_BYTES = 1 << 20  # text encoded at once
+KNOWN_PAIRS = 200_000  # pairs of pieces that are remembered before starting afresh
 STEP = 64  # positions between two looks for a common boundary
 
 
@@ -57,7 +58,7 @@ class PieceCodec:
             raise ValueError("pieces that go on behind a space are not supported")
         # No piece goes on behind a space, so a text has the ids of its words.
         self.words = WordMemo(self._encode_words, self.encode, first_differs=False)
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart: dict[str, bool] = {}
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces gives just these two pieces."""
@@ -101,12 +102,12 @@ class PieceCodec:
                     continue
                 if start == 0:
                     break
-                pair = (text[start - back[start]:start], piece)
+                pair = text[start - back[start]:end] + chr(end - start)  # one string takes less memory than two in a tuple
                 stay = apart.get(pair)
                 if stay is None:
                     if len(apart) > KNOWN_PAIRS:
                         apart.clear()
-                    stay = apart[pair] = self._stay_apart(*pair)
+                    stay = apart[pair] = self._stay_apart(text[start - back[start]:start], piece)
                 if stay:
                     break
             back.append(end - start)
@@ -160,7 +161,7 @@ def _encode(model: bytes, check: bool):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
         for batch in batches:
-            for rows in text_slices(batch):
+            for rows in text_slices(batch, size=SLICE_BYTES):
                 ids = codec.words.encode(rows["text"])
                 ends = np.cumsum([0, *map(len, ids)])
                 flat = np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32)

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from strata.llm.word_arrays import text_bytes, word_hashes
 
-KNOWN_WORDS = 600_000  # words remembered before starting afresh, about 130 bytes each
+KNOWN_WORDS = 1_000_000  # words remembered before starting afresh, about 35 bytes each
 _FIRST = np.uint64(0x5BD1E9955BD1E995)
 
 
@@ -27,16 +27,24 @@ class WordMemo:
         self._forget()
 
     def _forget(self) -> None:
-        self.slot_of: dict[int, int] = {}
+        # Sorted hashes with the slot of each, and where each slot's ids start in the pool.
+        self.hashes, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.starts, self.pool = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        return np.fromiter((self.slot_of.get(value, -1) for value in hashes.tolist()), np.int64, len(hashes))
+        if not len(self.hashes):
+            return np.full(len(hashes), -1)
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[place] == hashes, self.slots[place], -1)
 
     def _learn(self, hashes: np.ndarray, words: list[str], first: bool) -> None:
         """``encode_words`` returns the ids of all words behind one another, and each word's number of ids."""
         ids, sizes = self.encode_words(words, first)
-        self.slot_of.update(zip(hashes.tolist(), range(len(self.slot_of), len(self.slot_of) + len(words))))
+        order = np.argsort(hashes)
+        joined = np.concatenate([self.hashes, hashes[order]])
+        slots = np.concatenate([self.slots, (len(self.slots) + order).astype(np.int32)])
+        order = np.argsort(joined, kind="stable")  # quick, since both parts are sorted
+        self.hashes, self.slots = joined[order], slots[order]
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
         self.pool = np.concatenate([self.pool, ids.astype(np.uint32)])
 
@@ -48,7 +56,7 @@ class WordMemo:
         if self.first_differs:
             keys[heads] ^= _FIRST
         codes, distinct = pd.factorize(keys)
-        if len(self.slot_of) + len(distinct) > KNOWN_WORDS:
+        if len(self.slots) + len(distinct) > KNOWN_WORDS:
             self._forget()
         slots = self._slots(distinct)
         new = np.flatnonzero(slots < 0)
