@@ -69,7 +69,7 @@ class ByteLevelEncoder:
 
     def _encode_words(self, words: list[str], first: bool) -> tuple[np.ndarray, np.ndarray]:
         if first:
-            ids = [self._encode_text(word) for word in words]
+            ids = [found.ids for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
             return np.concatenate(ids), np.array([len(x) for x in ids])
         # Many words in one call: a token that starts with a space starts a word.
         ids = np.concatenate([self._encode_text(" " + " ".join(words[n:n + 1000])) for n in range(0, len(words), 1000)])

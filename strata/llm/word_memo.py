@@ -34,7 +34,10 @@ class WordMemo:
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
             return np.full(len(hashes), -1)
-        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        order = np.argsort(hashes)  # in order, the search stays in the processor's cache
+        place = np.empty(len(hashes), np.int64)
+        place[order] = np.searchsorted(self.hashes, hashes[order])
+        place = np.minimum(place, len(self.hashes) - 1)
         return np.where(self.hashes[place] == hashes, self.slots[place], -1)
 
     def _learn(self, hashes: np.ndarray, words: list[str], first: bool) -> None:
@@ -70,8 +73,8 @@ class WordMemo:
             for first, some in ((True, new[is_first]), (False, new[~is_first])):
                 spans = zip(words.starts[place[some]].tolist(), words.ends[place[some]].tolist())
                 if len(some):
+                    slots[some] = len(self.slots) + np.arange(len(some))
                     self._learn(distinct[some], [raw[i:j].decode() for i, j in spans], first)
-            slots = self._slots(distinct)
         used = slots[codes]
         begins, sizes = self.starts[used], self.starts[used + 1] - self.starts[used]
         ends = np.concatenate([[0], np.cumsum(sizes)])
