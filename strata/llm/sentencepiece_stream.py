@@ -31,7 +31,7 @@ from strata.llm.word_arrays import text_slices
 from strata.llm.word_memo import WordMemo
 
 SPACE = "▁"
-SLICE_BYTES = 1 << 20  # text encoded at once
+SLICE_BYTES = 1 << 19  # text encoded at once
 KNOWN_PAIRS = 200_000  # pairs of pieces that are remembered before starting afresh
 STEP = 64  # positions between two looks for a common boundary
 

@@ -6,6 +6,7 @@ vector operations and no Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -113,14 +114,26 @@ def windows_within(bounds: np.ndarray, n_words: int, width: int) -> np.ndarray:
     return within
 
 
+def give_back_memory() -> None:
+    """Return free memory to the system.  Spark keeps Python workers for later tasks, also while they have nothing to do."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # other C libraries do this by themselves
+    if trim:
+        trim(0)
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with about ``size`` bytes of text, to bound the memory of array work."""
+    """The batch in runs of rows with about ``size`` bytes of text, to bound the memory of array work.
+
+    Behind the last one, memory that the work took is given back.
+    """
     offsets = np.cumsum([0, *pc.fill_null(pc.binary_length(batch[column]), 0).to_pylist()])
     start = 0
     while start < len(batch):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
         yield batch.slice(start, end - start)
         start = end
+    give_back_memory()
 
 
 def packed_steps(values: np.ndarray) -> bytes:
