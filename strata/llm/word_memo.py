@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from strata.llm.word_arrays import text_bytes, word_hashes
 
-KNOWN_WORDS = 1_000_000  # words remembered before starting afresh, about 35 bytes each
+KNOWN_WORDS = 2_000_000  # words remembered before starting afresh, about 35 bytes each
 _FIRST = np.uint64(0x5BD1E9955BD1E995)
 
 
@@ -40,9 +40,8 @@ class WordMemo:
         place = np.minimum(place, len(self.hashes) - 1)
         return np.where(self.hashes[place] == hashes, self.slots[place], -1)
 
-    def _learn(self, hashes: np.ndarray, words: list[str], first: bool) -> None:
-        """``encode_words`` returns the ids of all words behind one another, and each word's number of ids."""
-        ids, sizes = self.encode_words(words, first)
+    def _learn(self, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Remember words by the ids of all behind one another, and each word's number of ids."""
         order = np.argsort(hashes)
         joined = np.concatenate([self.hashes, hashes[order]])
         slots = np.concatenate([self.slots, (len(self.slots) + order).astype(np.int32)])
@@ -70,11 +69,13 @@ class WordMemo:
             is_first = np.zeros(len(keys), bool)
             is_first[heads] = self.first_differs
             is_first = is_first[place[new]]
-            for first, some in ((True, new[is_first]), (False, new[~is_first])):
+            new, learnt = np.concatenate([new[is_first], new[~is_first]]), []
+            for first, some in ((True, new[:is_first.sum()]), (False, new[is_first.sum():])):
                 spans = zip(words.starts[place[some]].tolist(), words.ends[place[some]].tolist())
                 if len(some):
-                    slots[some] = len(self.slots) + np.arange(len(some))
-                    self._learn(distinct[some], [raw[i:j].decode() for i, j in spans], first)
+                    learnt.append(self.encode_words([raw[i:j].decode() for i, j in spans], first))
+            slots[new] = len(self.slots) + np.arange(len(new))
+            self._learn(distinct[new], *map(np.concatenate, zip(*learnt)))
         used = slots[codes]
         begins, sizes = self.starts[used], self.starts[used + 1] - self.starts[used]
         ends = np.concatenate([[0], np.cumsum(sizes)])
