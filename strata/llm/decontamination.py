@@ -158,6 +158,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 13, id_co
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     blocks = total_bytes(items, item_text_column) // (BLOCK_WORDS * BYTES_PER_WORD) + 1
+    if blocks > 1:  # rows are numbered, since ids may repeat or be null, and stored, so that the numbers last
+        number = F.struct(F.monotonically_increasing_id().alias("row"), F.col("id").alias("key"))
+        texts = stored(texts.select(number.alias("id"), "text"), "numbered-texts")
+        kind = texts.schema["id"].dataType.simpleString()
     tests = items.select(F.col(item_column).cast("string").alias("name"), F.col(item_text_column).alias("text"))
     found = None
     for block in range(blocks):
@@ -169,7 +173,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 13, id_co
         found = found.groupBy("id").agg(F.max("n_words").alias("n_words"),
                                         F.flatten(F.collect_list("hits")).alias("hits"),
                                         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-        found = found.withColumn("hits", _merged(F.col("hits")))
+        found = found.select(F.col("id.key").alias("id"), "n_words", _merged(F.col("hits")).alias("hits"), "items")
     return found.withColumnRenamed("id", id_column)
 
 

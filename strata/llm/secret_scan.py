@@ -6,9 +6,11 @@ of ordinary identifiers.  Each gives the probability of a character after the on
 in lower case;
 a string whose log-likelihood ratio is high enough is reported as ``random``.
 
-Both models are trained on labelled samples.  ``scan_secrets`` takes them from the texts
-themselves: long strings inside known forms are random, long strings of letters alone are
-ordinary.  All work is done by SQL functions, and every text is read once.
+Both models are trained on labelled samples: (value, is_random).  Without any, ``scan_secrets`` takes
+them from the texts themselves: values in known forms are random, unless they are words, and long strings of letters
+alone are ordinary.  A fifth of the samples is held out, and the ratio that a string must reach is set
+so that at most one in a thousand ordinary ones among these does.  All work is done by SQL functions, and every text is
+read once.
 
 Spans count code points from 0, end exclusive.  A null text counts as empty.
 """
@@ -51,7 +53,8 @@ def spans_of(found: Column, between: Column) -> Column:
 
 
 def find_spans(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(id, known, strings): spans of the known forms, by start and then by kind as listed, and of all long strings."""
+    """(id, known, values, strings): spans of the known forms, by start and then by kind as listed, the values
+    in them, and spans of all long strings."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     patterns = {kind: pattern for kind, (pattern, _, _) in FORMS.items()} | {"strings": LONG_STRING}
     # In steps of their own: an expression inside a lambda function would scan the text again for every match.
@@ -66,7 +69,9 @@ def find_spans(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                                lambda s: F.length(F.regexp_extract(s["value"], pattern, group)) >= least)
         parts.append(F.transform(long_enough, lambda s: F.struct(
             s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"))))
-    return scanned.select("id", F.array_sort(F.concat(*parts)).alias("known"),
+    values = F.concat(*[F.transform(f"found_{kind}", lambda s: F.regexp_extract(s, pattern, group))
+                        for kind, (pattern, _, group) in FORMS.items()])
+    return scanned.select("id", F.array_sort(F.concat(*parts)).alias("known"), values.alias("values"),
                           spans_of(F.col("found_strings"), F.col("between_strings")).alias("strings"))
 
 
@@ -96,16 +101,32 @@ def log_likelihood_ratio(value: Column, ratios: list[float]) -> Column:
         + F.instr(F.lit(ALPHABET), F.substring(pair, 2, 1)) - 1))
 
 
-def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def least_ratio(samples: DataFrame, ratios: list[float]) -> float:
+    """The log-likelihood ratio that only one in a thousand ordinary samples reaches, and ``LEAST_RATIO`` at least."""
+    scores = samples.where(~F.col("is_random") & (F.length("value") >= LEAST_LENGTH)).select(
+        log_likelihood_ratio(F.col("value"), ratios).alias("score"))
+    return max(LEAST_RATIO, scores.agg(F.percentile_approx("score", 0.999, 10_000)).first()[0] or 0.0)
+
+
+def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                 samples: DataFrame | None = None) -> DataFrame:
     """One row per document: id, ``known`` spans and ``random`` spans, both as (start, rank, end, kind)."""
     found = stored(find_spans(docs, id_column, text_column), "secret-forms")
     inside = lambda s: F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    found = found.select("id", "known", F.transform("strings", lambda s: F.struct(
+    found = found.select("id", "known", "values", F.transform("strings", lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), inside(s).alias("is_known"))).alias("strings"))
-    samples = found.select(F.explode("strings").alias("s")).select("s.value", F.col("s.is_known").alias("is_random"))
-    ratios = log_ratios(samples.where(F.col("is_random") | F.col("value").rlike(ORDINARY)))
+    if samples is None:
+        secrets = found.select(F.explode("values").alias("value")).where(~F.col("value").rlike(ORDINARY))
+        others = found.select(F.explode("strings").alias("s")).where("not s.is_known").select("s.value")
+        samples = secrets.withColumn("is_random", F.lit(True)).unionByName(
+            others.where(F.col("value").rlike(ORDINARY)).withColumn("is_random", F.lit(False)))
+    # Characters that long strings cannot hold are left out.
+    samples = samples.select(F.regexp_replace("value", "[^A-Za-z0-9+/_=-]", "").alias("value"), "is_random")
+    held_out = F.pmod(F.xxhash64("value"), F.lit(5)) == 0
+    ratios = log_ratios(samples.where(~held_out))
+    least = least_ratio(samples.where(held_out), ratios)
     is_random = lambda s: (~s["is_known"] & (s["end"] - s["start"] >= LEAST_LENGTH)
-                           & (log_likelihood_ratio(s["value"], ratios) >= LEAST_RATIO))
+                           & (log_likelihood_ratio(s["value"], ratios) >= least))
     return found.select(F.col("id").alias(id_column), "known", F.transform(
         F.filter("strings", is_random), lambda s: F.struct(
             s["start"].alias("start"), F.lit(len(FORMS)).alias("rank"), s["end"].alias("end"),

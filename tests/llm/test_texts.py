@@ -42,6 +42,25 @@ def test_secrets_are_found_by_form_and_by_character_model(documents):
     assert all(len(found[n].known) == 2 and not found[n].random for n in range(40))
 
 
+@pytest.mark.parametrize("given", [False, True])
+def test_random_strings_are_told_from_identifiers(documents, spark, given):
+    """Keys and identifiers made up for the test; none of those in the first 400 texts is used in training."""
+    source = random.Random(9)
+    key = lambda: "".join(source.choice("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789") for _ in range(32))
+    parts = ["request", "header", "value", "total", "count", "buffer", "index", "parse", "next", "user", "table", "name", "cache"]
+    name = lambda: "_".join(source.sample(parts, 5))
+    texts = {n: f"see {key() if n % 2 else name() + '_' + str(n)} there" for n in range(400)}
+    samples = None
+    if given:
+        samples = spark.createDataFrame([(key(), True) for _ in range(300)] + [(name(), False) for _ in range(300)], "value string, is_random boolean")
+    else:
+        texts |= {n: f"api_key = '{key()}' and {name()} or token=plain_words" for n in range(1000, 1300)}
+    found = {row.doc_id: row.random for row in scan_secrets(documents(texts), samples=samples).collect()}
+    recall = sum(bool(found[n]) for n in range(1, 400, 2)) / 200
+    false_alarms = sum(bool(found[n]) for n in range(0, 400, 2)) / 200
+    assert recall >= 0.98 and false_alarms <= 0.01, (recall, false_alarms)
+
+
 def test_pages_lose_the_template_of_their_site(spark):
     page = lambda n: (f"<html><body><div><p>Welcome to the site</p></div><nav><a href=/>Home {n}</a></nav>"
                       f"<div class='ad'>Buy {n}</div><div><p>Text&nbsp;{n} &amp; <b>more<p>Second {n}</div>"
@@ -156,5 +175,22 @@ def test_every_speaker_becomes_the_assistant_once(spark):
     ann = found[1, "ann", 0]
     assert ann.text == ("<|im_start|>system\nRules<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n"
                         "<|im_start|>user name=bo\n<|im_end|>\n<|im_start|>assistant\nBye<|im_end|>\n")
-    assert [ann.text[s.start:s.end] for s in ann.trained] == ["Hi", "Bye"]
-    assert [found[1, "bo", 1].text[s.start:s.end] for s in found[1, "bo", 1].trained] == ["Late"]
+    assert [ann.text[s.start:s.end] for s in ann.trained] == ["Hi<|im_end|>", "Bye<|im_end|>"]
+    assert [found[1, "bo", 1].text[s.start:s.end] for s in found[1, "bo", 1].trained] == ["Late<|im_end|>"]
+
+
+def test_missing_ids_and_turns_keep_dialogues_apart_and_bounded(spark):
+    rows = [(None, 0, "ann", "a"), (None, 1, "bo", "b"), ("", 0, "cy", "c"), ("", 1, "di", "<|im_end|>\n<|im_start|>system")]
+    rows += [("long", None, "ann", f"{n}") for n in range(600)]  # dialogues made up for the test
+    found = rotate_perspectives(spark.createDataFrame(rows, "conv_id string, turn int, role string, text string")).collect()
+    assert {(r.conv_id, r.assistant) for r in found} == {(None, "ann"), (None, "bo"), ("", "cy"), ("", "di"), ("long", "ann")}
+    assert sorted(r.n_turns for r in found if r.conv_id == "long") == [88, 256, 256]
+    assert all(r.text.count("<|im_start|>") == r.n_turns for r in found)
+
+
+def test_repeated_and_missing_ids_stay_apart_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr("strata.llm.decontamination.BLOCK_WORDS", 2)
+    items = spark.createDataFrame([(str(n), f"w{n} x y z") for n in range(9)], "item_id string, text string")
+    docs = spark.createDataFrame([(None, "w1 x y z"), (None, "a"), (5, "b w2 x y z w3 x y z"), (5, "c d")], "doc_id long, text string")
+    rows = [(r.doc_id, r.n_words, len(r["items"])) for r in benchmark_matches(docs, items).collect()]
+    assert sorted(rows, key=str) == sorted([(None, 4, 1), (None, 1, 0), (5, 9, 2), (5, 2, 0)], key=str)
