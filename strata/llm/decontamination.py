@@ -7,10 +7,13 @@ matched words are hit.  A document is contaminated if its hit words reach a shar
 words.
 
 Words are runs of letters, digits and characters beyond ASCII, with A-Z lower-cased.  Items are
-put into automata of about ``BLOCK_WORDS`` words, each of which goes over all documents, so
-memory does not depend on the number of items.  Null texts have no words, items without words
-match nothing, and a document table or an item table may be empty.  Ids are expected to be
-unique.
+put into automata of about ``BLOCK_WORDS`` words, so memory does not depend on the number of
+items.  A single automaton goes over all documents.  If there are several, the documents are read
+once to find those that share the hash of a window with an item, and each automaton goes over the
+documents that share one with its own items.
+
+Null texts have no words, items without words match nothing, and a document table or an item table
+may be empty.  Documents with the same id, or none, are matched each by itself.
 """
 
 from __future__ import annotations
@@ -18,11 +21,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.bloom import PAGE, filter_pages, half_size, mark_found
 from strata.llm.storage import stored, total_bytes
+from strata.llm.word_arrays import Words, mix, text_bytes, text_slices, window_hashes, windows_within, word_hashes
 
 BLOCK_WORDS = 100_000
 BYTES_PER_WORD = 6
@@ -30,6 +36,7 @@ MATCHES = "id {}, n_words long, hits array<struct<start: long, end: long>>, item
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 # Lower-cases A-Z and turns every other ASCII character but letters and digits into a space.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+_BETWEEN_WORDS = bytes(c for c in range(128) if not chr(c).isalnum())
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -138,9 +145,10 @@ class ItemAutomaton:
 
 def _scan(items: list[tuple[str, str]], window: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = ItemAutomaton([(name, words_of(text)) for name, text in items], window)
+        automaton = None
         kinds = [pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.list_(pa.string())]
         for batch in batches:
+            automaton = automaton or ItemAutomaton([(name, words_of(text)) for name, text in items], window)
             rows = []
             for text in batch["text"]:
                 words = words_of(text.as_py())
@@ -151,29 +159,116 @@ def _scan(items: list[tuple[str, str]], window: int):
     return scan
 
 
+def _windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every run of ``width`` words within a text: the number of the text, and a hash."""
+    starts = np.flatnonzero(windows_within(words.bounds, len(words.hashes), width))
+    hashes = window_hashes(words.hashes, width)[starts]
+    return np.searchsorted(words.bounds, starts, "right") - 1, mix(hashes + np.uint64(width))
+
+
+def _item_windows(window: int):
+    """Hashes of the windows of each item; an item that is shorter is one window."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for items in text_slices(batch):
+                words = word_hashes(*text_bytes(items["text"]), fold_case=True, separators=_BETWEEN_WORDS)
+                lengths, blocks = np.diff(words.bounds), items["block"].to_numpy()
+                for width in range(1, window + 1):
+                    owners, hashes = _windows(words, width)
+                    whole = (lengths[owners] == width) | (width == window)
+                    yield pa.record_batch([pa.array(blocks[owners[whole]]), pa.array(np.full(whole.sum(), width)),
+                                           pa.array(hashes[whole].view(np.int64))], names=["block", "width", "hash"])
+    return hashed
+
+
+def _window_filter(windows: DataFrame) -> np.ndarray:
+    """A Bloom filter of the hashes as bytes, 32 MB at most: each sets one bit in each half, by its first and its last bits."""
+    half = half_size(windows.count())
+    slots = windows.select(F.explode(F.array(F.shiftrightunsigned("hash", 65 - half.bit_length()),
+                                             F.col("hash").bitwiseAND(half - 1) + half)).alias("slot"))
+    pages = slots.groupBy(F.floor(F.col("slot") / PAGE).alias("page")).agg(
+        F.bitmap_construct_agg(F.col("slot") % PAGE).alias("bits"))
+    found = np.zeros((2 * half // PAGE, PAGE // 8), np.uint8)
+    for row in pages.toLocalIterator():
+        found[row.page] = np.frombuffer(row.bits, np.uint8)
+    return found.ravel()
+
+
+def _possible_windows(known: np.ndarray, widths: list[int]):
+    """Number of words of each document, and those of its window hashes that the filter of the items' windows holds."""
+    half = len(known) * 4
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch):
+                words = word_hashes(*text_bytes(texts["text"]), fold_case=True, separators=_BETWEEN_WORDS)
+                owners, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+                for width in widths:
+                    owner, found = _windows(words, width)
+                    for first_half in (True, False):
+                        slots = found >> np.uint64(65 - half.bit_length()) if first_half else (found & np.uint64(half - 1)) + np.uint64(half)
+                        held = known[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 == 1
+                        owner, found = owner[held], found[held]
+                    owners.append(owner)
+                    hashes.append(found)
+                owner = np.concatenate(owners)
+                order = np.argsort(owner, kind="stable")
+                cuts = np.searchsorted(owner[order], np.arange(len(texts) + 1))
+                yield pa.record_batch([
+                    texts["row"], pa.array(np.diff(words.bounds)), pa.ListArray.from_arrays(
+                        pa.array(cuts, pa.int32()), pa.array(np.concatenate(hashes)[order].view(np.int64)))],
+                    names=["row", "n_words", "hashes"])
+    return look_up
+
+
+def _matches_in_blocks(texts: DataFrame, tests: DataFrame, blocks: int, window: int) -> DataFrame:
+    """Matches with several automata, each of which only reads documents that share a window with its items."""
+    # Rows are numbered, since ids may repeat or be null, and stored, so that the numbers last.
+    texts = stored(texts.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
+    tests = stored(tests.withColumn("block", F.pmod(F.xxhash64("name", "text"), F.lit(blocks)).cast("long"))
+                   .repartitionByRange("block").sortWithinPartitions("block"), "item-blocks")
+    windows = stored(tests.select("block", "text").mapInArrow(
+        _item_windows(window), "block long, width long, hash long").distinct(), "item-windows")
+    widths = [row.width for row in windows.select("width").distinct().collect()]  # at most ``window``
+    read = stored(texts.select("row", "text").mapInArrow(
+        _possible_windows(_window_filter(windows), widths), "row long, n_words long, hashes array<long>"), "possible-windows")
+    shared = stored(read.select("row", F.explode(F.array_distinct("hashes")).alias("hash"))
+                    .join(windows.select("hash", "block"), "hash").select("row", "block").distinct(), "shared-windows")
+    # Only texts that share a window are shuffled.
+    half = half_size(shared.count())
+    wanted = mark_found(texts, "row", stored(filter_pages(shared, "row", half), "row-slots"), half, "is_wanted")
+    wanted = stored(wanted.where("is_wanted").select("row", "text").join(shared, "row")
+                    .sortWithinPartitions("block"), "matching-texts")
+    found = None
+    for block in sorted(row.block for row in shared.select("block").distinct().collect()):
+        rows = [(row.name or "", row.text) for row in tests.where(F.col("block") == block).collect()]  # about BLOCK_WORDS words
+        part = wanted.where(F.col("block") == block).select(F.col("row").alias("id"), "text").mapInArrow(
+            _scan(rows, window), MATCHES.format("long"))
+        found = part if found is None else found.unionByName(part)
+    documents = texts.select("row", "id").join(read.select("row", "n_words"), "row")
+    if found is None:
+        nothing = [F.array().cast(kind) for kind in ("array<struct<start: long, end: long>>", "array<string>")]
+        return documents.select("id", "n_words", nothing[0].alias("hits"), nothing[1].alias("items"))
+    found = stored(found.groupBy(F.col("id").alias("row")).agg(
+        F.flatten(F.collect_list("hits")).alias("hits"),
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")), "block-matches")
+    return documents.join(found, "row", "left").select(
+        "id", "n_words", _merged(F.coalesce("hits", F.array().cast(found.schema["hits"].dataType))).alias("hits"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 13, id_column: str = "doc_id",
                       text_column: str = "text", item_column: str = "item_id",
                       item_text_column: str = "text") -> DataFrame:
     """One row per document: id, ``n_words``, ``hits`` (word intervals, end exclusive) and ``items`` that occur."""
-    kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    blocks = total_bytes(items, item_text_column) // (BLOCK_WORDS * BYTES_PER_WORD) + 1
-    if blocks > 1:  # rows are numbered, since ids may repeat or be null, and stored, so that the numbers last
-        number = F.struct(F.monotonically_increasing_id().alias("row"), F.col("id").alias("key"))
-        texts = stored(texts.select(number.alias("id"), "text"), "numbered-texts")
-        kind = texts.schema["id"].dataType.simpleString()
     tests = items.select(F.col(item_column).cast("string").alias("name"), F.col(item_text_column).alias("text"))
-    found = None
-    for block in range(blocks):
-        some = tests.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == block)
-        rows = [(row.name or "", row.text) for row in some.select("name", "text").collect()]  # about BLOCK_WORDS words
-        part = texts.mapInArrow(_scan(rows, window), MATCHES.format(kind))
-        found = part if found is None else found.unionByName(part)
+    blocks = total_bytes(items, item_text_column) // (BLOCK_WORDS * BYTES_PER_WORD) + 1
     if blocks > 1:
-        found = found.groupBy("id").agg(F.max("n_words").alias("n_words"),
-                                        F.flatten(F.collect_list("hits")).alias("hits"),
-                                        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-        found = found.select(F.col("id.key").alias("id"), "n_words", _merged(F.col("hits")).alias("hits"), "items")
+        found = _matches_in_blocks(texts, tests, blocks, window)
+    else:
+        rows = [(row.name or "", row.text) for row in tests.collect()]  # at most BLOCK_WORDS words
+        found = texts.mapInArrow(_scan(rows, window), MATCHES.format(texts.schema["id"].dataType.simpleString()))
     return found.withColumnRenamed("id", id_column)
 
 

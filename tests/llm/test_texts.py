@@ -194,3 +194,6 @@ def test_repeated_and_missing_ids_stay_apart_in_many_blocks(spark, monkeypatch):
     docs = spark.createDataFrame([(None, "w1 x y z"), (None, "a"), (5, "b w2 x y z w3 x y z"), (5, "c d")], "doc_id long, text string")
     rows = [(r.doc_id, r.n_words, len(r["items"])) for r in benchmark_matches(docs, items).collect()]
     assert sorted(rows, key=str) == sorted([(None, 4, 1), (None, 1, 0), (5, 9, 2), (5, 2, 0)], key=str)
+    unlike = docs.where("text in ('a', 'c d')")
+    assert sorted((r.n_words, r.hits, r["items"]) for r in benchmark_matches(unlike, items).collect()) == [(1, [], []), (2, [], [])]
+    assert benchmark_matches(docs.limit(0), items).count() == 0
