@@ -56,7 +56,7 @@ def sessionize_ip_host_stream(spark: SparkSession, data_dir: str, files_per_batc
                             "sessionize_ip_host_stream")
 
 
-def host_session_stats_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def host_session_stats_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Sessions and mean events per session for each host, from the sessions that the live stream closed.
 
     Each micro-batch adds the sessions it closed to the hosts' totals; no session is read again.

@@ -31,20 +31,22 @@ from strata.operators.clickstream import RAW_EVENT_SCHEMA
 from strata.sources.tables import read_partition, write_partition
 
 ENRICHED_COLUMNS = ["ip", "event_timestamp", "referrer", "host", "url", "geodata"]
+BATCH_BYTES = 512 << 20  # of files in a micro-batch
 
 
-def click_source(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def click_source(spark: SparkSession, path: str, files_per_batch: int | None = None,
+                 batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Raw click records from the Parquet files that ``path`` (a glob pattern) names, in file order.
 
-    Each match is a file or a folder of part files.  ``files_per_batch`` sets the size of a
-    micro-batch; raise it with the size of the cluster.
+    Each match is a file or a folder of part files.  A micro-batch takes files of ``batch_bytes`` together, one at
+    least: each batch commits all state and sinks anew, so their number must not follow the number of files.  Raise
+    it with the size of the cluster.  ``files_per_batch`` counts files instead.
     """
-    return (spark.readStream.schema(RAW_EVENT_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+    limit = ("maxBytesPerTrigger", batch_bytes) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(RAW_EVENT_SCHEMA).option(*limit).parquet(path)
 
 
-def click_table(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def click_table(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The ``web_events`` table of a data folder as a stream, stored as one file or as a folder of files."""
     # A stream source takes a folder or a pattern; the pattern also matches a table that is a single file.
     return click_source(spark, f"{data_dir.rstrip('/')}/web_events.parque[t]", files_per_batch)

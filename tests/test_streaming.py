@@ -1,13 +1,16 @@
 """Streaming jobs: stream equals batch, late rows are dropped, a restart does not recount."""
 
 import datetime as dt
+import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.clickstream import RAW_EVENT_SCHEMA
 from strata.plans import streams, web
+from strata.session import work_root
 from strata.streaming.clicks import (append_to_table, click_source, deliver_enriched,
                                      parsed_clicks, windowed_counts)
 
@@ -150,3 +153,27 @@ def test_a_new_checkpoint_keeps_what_was_delivered(spark, test_data_dir, scratch
                          f"{scratch}/{checkpoint}").awaitTermination()
         counts.append(spark.read.parquet(f"{scratch}/table").count())
     assert counts[0] > 0 and counts[1:] == [2 * counts[0], 2 * counts[0]]
+
+
+@pytest.mark.parametrize("job", [
+    "host_session_stats_stream",
+])
+def test_small_files_share_a_micro_batch(spark, scratch, job):
+    for i in range(5):
+        _raw(spark, [_event(f"2024-03-01T0{i}:00:00Z")]).coalesce(1).write.mode("append").parquet(f"{scratch}/web_events.parquet")
+    spark.createDataFrame([("1.1.1.1", "CA", "ON", "Town")], "ip string, country string, state string, city string").write.parquet(
+        f"{scratch}/ip_geo.parquet")
+    pattern = f"{work_root(spark).removeprefix('file:')}/strata-runs/{job}-*"
+    earlier = set(glob.glob(pattern))
+    assert getattr(streams, job)(spark, scratch).count() > 0
+    folder, = set(glob.glob(pattern)) - earlier
+    assert len(glob.glob(f"{folder}/checkpoint/offsets/[0-9]*")) <= 2  # one with rows, and one that closes windows
+
+
+def test_batch_bytes_split_the_input(spark, scratch):
+    for i in range(3):
+        _raw(spark, [_event(f"2024-03-01T0{i}:00:00Z")]).coalesce(1).write.parquet(f"{scratch}/in/part{i}")
+    query = append_to_table(click_source(spark, f"{scratch}/in/*", batch_bytes=1), f"{scratch}/out", f"{scratch}/ckpt")
+    query.awaitTermination()
+    assert len(glob.glob(f"{scratch}/ckpt/offsets/[0-9]*")) == 3
+    assert spark.read.parquet(f"{scratch}/out").count() == 3
