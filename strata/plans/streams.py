@@ -42,7 +42,7 @@ def host_hits_5min_stream(spark: SparkSession, data_dir: str, files_per_batch: i
     return _stream_to_table(spark, windowed_counts(clicks, ["host"]), "host_hits_5min_stream")
 
 
-def host_referrer_hits_5min_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def host_referrer_hits_5min_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Hits per host and referrer in 5-minute event-time windows, appended as windows close."""
     clicks = parsed_clicks(click_table(spark, data_dir, files_per_batch), "15 seconds")
     return _stream_to_table(spark, windowed_counts(clicks, ["host", "referrer"]),
