@@ -19,7 +19,7 @@ from strata.streaming.clicks import (ENRICHED_COLUMNS, append_to_table, click_ta
                                      stream_sessions, windowed_counts)
 
 
-def click_enrich_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def click_enrich_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Enrich the click stream once and deliver it to a JSON folder sink and a table sink."""
     folder = new_run_folder(spark, "click_enrich_stream")
     query = deliver_enriched(click_table(spark, data_dir, files_per_batch), read_table(spark, data_dir, "ip_geo"),
