@@ -36,7 +36,7 @@ def _stream_to_table(spark: SparkSession, stream: DataFrame, job: str) -> DataFr
     return spark.read.parquet(f"{folder}/table")
 
 
-def host_hits_5min_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def host_hits_5min_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Hits per host in 5-minute event-time windows, appended as each window closes."""
     clicks = parsed_clicks(click_table(spark, data_dir, files_per_batch), "15 seconds")
     return _stream_to_table(spark, windowed_counts(clicks, ["host"]), "host_hits_5min_stream")
