@@ -49,7 +49,7 @@ def host_referrer_hits_5min_stream(spark: SparkSession, data_dir: str, files_per
                             "host_referrer_hits_5min_stream")
 
 
-def sessionize_ip_host_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def sessionize_ip_host_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Sessions per (address, host) with a 5-minute gap, emitted as the watermark closes them."""
     clicks = parsed_clicks(click_table(spark, data_dir, files_per_batch), "15 seconds")
     return _stream_to_table(spark, stream_sessions(clicks, ["ip", "host"], "5 minutes"),

@@ -160,6 +160,7 @@ def test_a_new_checkpoint_keeps_what_was_delivered(spark, test_data_dir, scratch
     "host_referrer_hits_5min_stream",
     "click_enrich_stream",
     "host_hits_5min_stream",
+    "sessionize_ip_host_stream",
 ])
 def test_small_files_share_a_micro_batch(spark, scratch, job):
     for i in range(5):
