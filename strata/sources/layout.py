@@ -65,13 +65,17 @@ def bucketed_write(df: DataFrame, table: str, path: str, key: str, buckets: int,
     Rows are hash-partitioned on ``key`` into ``buckets * tasks_per_bucket``
     tasks.  Because that count is a multiple of ``buckets`` and uses the same
     hash, every task holds rows of exactly one bucket and writes one file per
-    bucket and partition, while the write still runs on as many tasks as the
+    bucket, while the write still runs on as many tasks as the
     shuffle allows (``tasks_per_bucket`` defaults to shuffle partitions / buckets).
+
+    With ``partition_by`` the tasks share out the pairs of bucket and partition instead, so that each pair is
+    one file however many tasks write.
     """
     spark = df.sparkSession
     if tasks_per_bucket is None:
         tasks_per_bucket = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
-    writer = (df.repartition(buckets * tasks_per_bucket, F.col(key)).write.mode("overwrite")
+    together = [F.pmod(F.hash(key), F.lit(buckets)), *partition_by] if partition_by else [F.col(key)]
+    writer = (df.repartition(buckets * tasks_per_bucket, *together).write.mode("overwrite")
               .bucketBy(buckets, key).sortBy(key).option("path", path))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

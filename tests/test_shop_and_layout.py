@@ -103,3 +103,14 @@ def test_warehouse_records_every_test(spark, test_data_dir):
     assert ("dim_customers", "unique_current_id") in results
     assert results[("dim_customers", "unique_current_id")].passed
     assert not results[("stg_orders", "accepted_values_status")].passed
+
+
+def test_a_bucket_has_one_file_in_each_partition(spark, scratch):
+    from strata.session import new_table_name
+    from strata.sources.layout import bucketed_write
+
+    rows = spark.range(4000).selectExpr("id", "id % 3 AS day")
+    table = bucketed_write(rows, new_table_name("bucketed"), f"{scratch}/table", "id", 4, partition_by=["day"], tasks_per_bucket=5)
+    stored = spark.table(table)
+    assert stored.count() == 4000 and stored.distinct().count() == 4000
+    assert len(stored.inputFiles()) == 3 * 4
