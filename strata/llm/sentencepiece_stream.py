@@ -18,7 +18,6 @@ Decoding gives the text back, apart from U+2581, which the vocabulary uses for t
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from strata.llm.word_arrays import text_slices
+from strata.llm.word_arrays import kept_in_stage, text_slices
 from strata.llm.word_memo import WordMemo
 
 SPACE = "▁"
@@ -152,9 +151,8 @@ class PieceCodec:
         return b"".join(map(self.text_of.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
 def _codec(model: bytes) -> PieceCodec:
-    return PieceCodec(model)  # kept from task to task
+    return kept_in_stage(model, lambda: PieceCodec(model))
 
 
 def _encode(model: bytes, check: bool):

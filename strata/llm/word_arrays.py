@@ -7,13 +7,14 @@ vector operations and no Python object is made per word.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 HASH_BLOCK = 1 << 18
@@ -114,6 +115,29 @@ def windows_within(bounds: np.ndarray, n_words: int, width: int) -> np.ndarray:
     return within
 
 
+_kept: dict[tuple, object] = {}  # by stage and key
+
+
+def _stage() -> int | None:
+    task = TaskContext.get()
+    return task.stageId() if task else None
+
+
+def _let_go() -> None:
+    """Drop what tasks of other stages kept: Spark reuses Python workers from stage to stage."""
+    for place in [place for place in _kept if place[0] != _stage()]:
+        del _kept[place]
+
+
+def kept_in_stage(key: Hashable, make: Callable[[], object]) -> object:
+    """What ``make`` gives, kept in this worker for later tasks of the same stage."""
+    _let_go()
+    place = (_stage(), key)
+    if place not in _kept:
+        _kept[place] = make()
+    return _kept[place]
+
+
 def give_back_memory() -> None:
     """Return free memory to the system.  Spark keeps Python workers for later tasks, also while they have nothing to do."""
     pa.default_memory_pool().release_unused()
@@ -127,6 +151,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = 2 << 20
 
     Behind the last one, memory that the work took is given back.
     """
+    _let_go()
     offsets = np.cumsum([0, *pc.fill_null(pc.binary_length(batch[column]), 0).to_pylist()])
     start = 0
     while start < len(batch):

@@ -4,10 +4,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from strata.llm import word_arrays
 from strata.llm.sentencepiece_stream import decode_ids, encode_texts
 from strata.llm.token_files import pack, read_token_files, unpack, write_token_files
 
@@ -45,3 +47,15 @@ def test_packed_values_of_every_length_come_back():
     values = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     control, data = (np.frombuffer(part, np.uint8) for part in pack(values))
     assert unpack(control, data, len(values)).tolist() == values.tolist() and len(data) == 1 + 1 + 2 + 2 + 3 + 3 + 4 + 4 + 1
+
+
+def test_a_worker_lets_go_of_what_another_stage_kept(monkeypatch):
+    made = []
+    stage = 1
+    monkeypatch.setattr(word_arrays, "_stage", lambda: stage)
+    for _ in range(2):
+        word_arrays.kept_in_stage("codec", lambda: made.append(stage) or "codec")
+    assert made == [1] and word_arrays._kept
+    stage = 2
+    list(word_arrays.text_slices(pa.record_batch({"text": ["any"]})))
+    assert not word_arrays._kept
