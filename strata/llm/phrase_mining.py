@@ -9,6 +9,9 @@ their numbers of occurrences, and Spark adds these up across shards.
 
 Pairs of words are counted first.  Longer phrases are listed only where all their pairs are
 frequent in the whole corpus, which loses none: a phrase is never more frequent than its parts.
+The frequent pairs themselves are listed once, with the count they already have, and not by each
+shard that holds them.  So a word starts at most two listed phrases, one of three and one of four.
+Words and pairs are known by hashes of 64 bits.
 
 Languages are kept apart; a null language counts as ``und``, a null text as empty.  Repeated rows
 count each time.  An empty table gives an empty result.
@@ -185,19 +188,45 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                 "n": intervals.sizes().astype(np.int32)})
 
 
+def _listed(keys: np.ndarray, phrases: list[np.ndarray], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    words = [keys[word].view(np.int64) for word in phrases] + [np.zeros(len(counts), np.int64)] * (LONGEST - len(phrases))
+    yield from _in_batches({f"w{n}": word for n, word in enumerate(words)}
+                           | {"length": np.full(len(counts), len(phrases), np.int32), "n": counts})
+
+
 def _list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row, intervals, keys in _shards(batches):
         intervals.extend()
-        pairs = _pair_keys(keys, intervals.phrases(2))
+        words = intervals.phrases(2)
+        pairs = _pair_keys(keys, words)
+        counted, totals = (column.to_numpy() for column in row["counted"].values.flatten())
+        order = np.argsort(pairs)
+        places = order[np.searchsorted(pairs, counted, sorter=order)]
+        yield from _listed(keys, [word[places] for word in words], totals)
         intervals.allowed[intervals.allowed] = np.isin(pairs, row["frequent"].values.to_numpy())
-        for length in range(2, LONGEST + 1):
-            words = [keys[word].view(np.int64) for word in intervals.phrases(length)]
-            sizes = intervals.sizes()
-            words += [np.zeros(len(sizes), np.int64)] * (LONGEST - length)
-            yield from _in_batches({f"w{n}": word for n, word in enumerate(words)}
-                                   | {"length": np.full(len(sizes), length, np.int32), "n": sizes})
-            if length < LONGEST:
-                intervals.extend()
+        for length in range(3, LONGEST + 1):
+            intervals.extend()
+            yield from _listed(keys, intervals.phrases(length), intervals.sizes())
+
+
+def index_shards(docs: DataFrame, lang_column: str = "lang", text_column: str = "text", shard_words: int = SHARD_WORDS) -> DataFrame:
+    """The corpus in shards, each with its transform and its words."""
+    texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
+    return stored(texts.mapInArrow(_build(shard_words), INDEX), "phrase-index", "zstd")
+
+
+def list_phrases(index: DataFrame, least: int) -> DataFrame:
+    """Phrases as (w0, w1, w2, w3, length, n): each pair found ``least`` times once, longer ones made of such pairs once for each shard."""
+    shards = index.select("shard", "transform", F.col("words.key").alias("keys"))
+    everywhere = Window.partitionBy("pair")
+    pairs = (shards.mapInArrow(_count_pairs, "pair long, shard long, n int")
+             .select("pair", "shard", F.sum("n").over(everywhere).alias("total"), F.min("shard").over(everywhere).alias("lister"))
+             .where(F.col("total") >= least))
+    frequent = pairs.groupBy("shard").agg(
+        F.collect_list("pair").alias("frequent"),
+        F.collect_list(F.when(F.col("shard") == F.col("lister"), F.struct("pair", "total"))).alias("counted"))
+    return shards.join(frequent, "shard").mapInArrow(
+        _list_phrases, "".join(f"w{n} long, " for n in range(LONGEST)) + "length int, n long")
 
 
 def count_phrases(docs: DataFrame, least: int, lang_column: str = "lang", text_column: str = "text",
@@ -206,17 +235,10 @@ def count_phrases(docs: DataFrame, least: int, lang_column: str = "lang", text_c
 
     ``words`` of a phrase are the keys of its words.
     """
-    texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
-    index = stored(texts.mapInArrow(_build(shard_words), INDEX), "phrase-index", "zstd")
+    index = index_shards(docs, lang_column, text_column, shard_words)
     words = (index.select(F.inline("words")).groupBy("key", "lang", "word").agg(F.sum("n").alias("n")))
-    shards = index.select("shard", "transform", F.col("words.key").alias("keys"))
-    pairs = shards.mapInArrow(_count_pairs, "pair long, shard long, n int")
-    frequent = (pairs.withColumn("total", F.sum("n").over(Window.partitionBy("pair"))).where(F.col("total") >= least)
-                .groupBy("shard").agg(F.collect_list("pair").alias("frequent")))
     columns = [f"w{n}" for n in range(LONGEST)]
-    listed = shards.join(frequent, "shard").mapInArrow(
-        _list_phrases, ", ".join(f"{c} long" for c in columns) + ", length int, n long")
-    phrases = listed.groupBy(*columns, "length").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    phrases = list_phrases(index, least).groupBy(*columns, "length").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return (stored(words, "phrase-words"),
             stored(phrases.select(F.slice(F.array(*columns), F.lit(1), F.col("length")).alias("words"), "n"), "phrases"))
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from strata.llm.license_scan import Notice, scan_licenses
-from strata.llm.phrase_mining import mine_phrases
+from strata.llm.phrase_mining import index_shards, list_phrases, mine_phrases
 from strata.llm.spelling_variants import group_spellings, near_words, plan_filters
 
 
@@ -54,6 +54,14 @@ def test_phrases_over_few_and_many_shards(spark, rows, shard_words):
     assert len(found) == len(set(found)) and set(found) == phrases_of(rows, 5, 7)
 
 
+def test_a_pair_is_listed_once_however_many_shards_hold_it(spark):
+    docs = spark.createDataFrame([("en", "a b c d. a b")] * 40 + [("de", "a b")] * 9, "lang string, text string").repartition(6)
+    index = index_shards(docs)
+    assert index.count() == 6
+    listed = Counter((row.length, row.n) for row in list_phrases(index, least=10).where("length = 2").collect())
+    assert listed == {(2, 80): 1, (2, 40): 2}
+
+
 def test_phrases_of_an_empty_table(spark):
     assert mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
 
