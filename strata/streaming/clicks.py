click_enrich_stream: store each micro-batch once

Symptom: Every micro-batch was stored twice, first as raw clicks with all headers and then as enriched clicks, and the sinks read both copies.
Evidence: Over 73 MB of clicks (1,010,095 rows) the last of four runs in one session read 1025 MB of stored rows in 64 tasks; the raw copy alone was 446 MB, read twice.
Fix: Enrich the whole batch and store only that. A click whose time does not parse keeps its raw record beside it for the quarantine table, and is not looked up, so it stays one row.
Effect: at 1 GB of input CPU 552 -> 423 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.99 -> 3.29 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2497 -> 1708 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 66.60 -> 19.85 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 587 -> 414 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.28 -> 3.29 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -89,20 +89,23 @@ def geodata_json(country: str, state: str, city: str, matched: str) -> F.Column:
     return F.when(F.col(matched).isNotNull(), obj).otherwise(F.lit("{}"))
 
 
-def enrich_clicks(events: DataFrame, geo: DataFrame) -> DataFrame:
+def enrich_clicks(events: DataFrame, geo: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Enriched clicks: forwarded address, parsed time, request fields and geolocation JSON.
 
     The address is the whole ``x-forwarded-for`` header value (a chain is not
     split); it is NULL when the header is absent or the headers are not JSON.
+    A click without a parsed time is not looked up, so it stays one row.  ``keep``
+    names further columns of ``events`` to pass on.
     """
     clicks = events.select(
         json_field("headers", "x-forwarded-for").alias("ip"),
-        "event_timestamp", "referrer", "host", "url")
+        "event_timestamp", "referrer", "host", "url", *keep)
     lookup = geo.select(F.col("ip").alias("__geo_ip"), F.col("country").alias("__country"),
                         F.col("state").alias("__state"), F.col("city").alias("__city"))
-    joined = clicks.join(lookup, clicks["ip"] == lookup["__geo_ip"], "left")
-    return joined.select("ip", "event_timestamp", "referrer", "host", "url",
-                         geodata_json("__country", "__state", "__city", "__geo_ip").alias("geodata"))
+    is_match = (clicks["ip"] == lookup["__geo_ip"]) & clicks["event_timestamp"].isNotNull()
+    return clicks.join(lookup, is_match, "left").select(
+        "ip", "event_timestamp", "referrer", "host", "url",
+        geodata_json("__country", "__state", "__city", "__geo_ip").alias("geodata"), *keep)
 
 
 def deliver_enriched(raw: DataFrame, geo: DataFrame, json_sink: str, table_sink: str,
@@ -121,26 +124,23 @@ def deliver_enriched(raw: DataFrame, geo: DataFrame, json_sink: str, table_sink:
     stamped = raw.withColumn("event_timestamp", parse_event_time("event_time"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # The raw click is kept only where the quarantine needs it, so that one stored frame serves all three tables.
+        is_bad = F.col("event_timestamp").isNull()
+        clicks = batch.withColumn("rejected", F.when(is_bad, F.struct(*raw.columns)))
+        enriched = enrich_clicks(clicks, geo, keep=["rejected"]).withColumns(
+            {"run_id": F.lit(run), "batch_id": F.lit(batch_id)}).persist()
         try:
-            good = batch.where(F.col("event_timestamp").isNotNull())
-            bad = batch.where(F.col("event_timestamp").isNull())
-            enriched = enrich_clicks(good, geo).withColumns(
-                {"run_id": F.lit(run), "batch_id": F.lit(batch_id)}).persist()
-            try:
-                (enriched.withColumn("event_timestamp", format_seconds("event_timestamp"))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(*parts).option("ignoreNullFields", "false").json(json_sink))
-                (enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(*parts).parquet(table_sink))
-            finally:
-                enriched.unpersist()
-            (bad.drop("event_timestamp").withColumn("reason", F.lit("event_time"))
-             .withColumns({"run_id": F.lit(run), "batch_id": F.lit(batch_id)})
+            good = enriched.where(~is_bad).drop("rejected")
+            (good.withColumn("event_timestamp", format_seconds("event_timestamp"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*parts).option("ignoreNullFields", "false").json(json_sink))
+            (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*parts).parquet(table_sink))
+            (enriched.where(is_bad).select("rejected.*", F.lit("event_time").alias("reason"), *parts)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*parts).parquet(quarantine))
         finally:
-            batch.unpersist()
+            enriched.unpersist()
 
     writer = (stamped.withWatermark("event_timestamp", watermark).writeStream
               .foreachBatch(write_batch).option("checkpointLocation", checkpoint))

@@ -58,6 +58,27 @@ def test_enrichment_fields_and_both_sinks(spark, scratch):
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
 
 
+def test_a_batch_is_stored_once_for_all_sinks(spark, scratch, monkeypatch):
+    stored = []
+    frame = type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: stored.append(self.columns) or persist(self, *level))
+    rows = [_event("2024-03-01T00:00:01Z"), _event("2024-03-01 00:00:02"), _event(None), (None,) * len(RAW_EVENT_SCHEMA)]
+    _raw(spark, rows).coalesce(1).write.parquet(f"{scratch}/in/part0")
+    # The address is listed twice: a click with a time matches both, a rejected one stays as it came.
+    geo = spark.createDataFrame([("1.1.1.1", "CA", "ON", "Town"), ("1.1.1.1", "CA", "ON", "City"), (None, "US", "NY", "Town")],
+                                "ip string, country string, state string, city string")
+    deliver_enriched(click_source(spark, f"{scratch}/in/*"), geo, f"{scratch}/json", f"{scratch}/table",
+                     f"{scratch}/quarantine", f"{scratch}/ckpt").awaitTermination()
+    assert len(stored) == 1
+    for sink in (spark.read.json(f"{scratch}/json"), spark.read.parquet(f"{scratch}/table")):
+        assert sorted(json.loads(r.geodata)["city"] for r in sink.collect()) == ["City", "Town"]
+        assert set(sink.columns) == {"ip", "event_timestamp", "referrer", "host", "url", "geodata", "run_id", "batch_id"}
+    rejected = spark.read.parquet(f"{scratch}/quarantine")
+    assert rejected.columns == [*RAW_EVENT_SCHEMA.names, "reason", "run_id", "batch_id"]
+    assert sorted(map(repr, (tuple(r)[:-3] for r in rejected.collect()))) == sorted(map(repr, rows[1:]))
+
+
 def test_late_rows_dropped_and_restart_resumes(spark, scratch):
     files = [
         [_event("2024-03-01T00:00:10Z"), _event("2024-03-01T00:06:00Z")],
